@@ -1,24 +1,27 @@
-"""Every analysis as a function of ``(spark, data_dir)``.
+"""Every analysis and job as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the nine marketplace tables as ``<name>.parquet``. Each function
-reads them lazily and returns the analysis as a DataFrame with default parameters;
+reads them lazily and returns its result as a DataFrame with default parameters;
 nothing is collected. Jobs that write outputs put them in a fresh folder under the
-session's checkpoint folder and return their status table.
+session's checkpoint folder (shared storage on a cluster) and return their status
+table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import revenue
-from .sources.tables import read_marketplace
+from .plans import (catalog, customers, dashboards, delivery, jobs, marts, profiling, quality, revenue,
+                    sellers)
+from .session import work_dir
+from .sources.tables import Marketplace, read_marketplace
 
 
-def _m(spark: SparkSession, data_dir: str):
+def _m(spark: SparkSession, data_dir: str) -> Marketplace:
     return read_marketplace(spark, data_dir)
 
 
-# Revenue
+# Revenue ---------------------------------------------------------------------------------
 def monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_gmv(_m(spark, data_dir))
 
@@ -27,10 +30,6 @@ def monthly_gmv_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_gmv_dedup(_m(spark, data_dir))
 
 
-def report_monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.report_monthly_gmv(_m(spark, data_dir))
-
-
 def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_revenue(_m(spark, data_dir))
 
@@ -39,13 +38,266 @@ def category_revenue_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.category_revenue_dedup(_m(spark, data_dir))
 
 
+def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.freight_by_state(_m(spark, data_dir))
+
+
+# Delivery --------------------------------------------------------------------------------
+def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delivery_by_state(_m(spark, data_dir))
+
+
+def review_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.review_vs_delay(_m(spark, data_dir))
+
+
+def one_star_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.one_star_lift(_m(spark, data_dir))
+
+
+def delay_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delay_heatmap(_m(spark, data_dir))
+
+
+def delay_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.delay_heatmap_wide(_m(spark, data_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.approx_delivery_quantiles(_m(spark, data_dir))
+
+
+# Sellers ---------------------------------------------------------------------------------
+def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.seller_ranking(_m(spark, data_dir))
+
+
+def seller_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.seller_concentration(_m(spark, data_dir))
+
+
+# Customers -------------------------------------------------------------------------------
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_scores(_m(spark, data_dir))
+
+
+def rfm_scores_conventional(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.rfm_scores_conventional(_m(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_retention(_m(spark, data_dir))
+
+
+def approx_unique_buyers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.approx_unique_buyers_by_month(_m(spark, data_dir))
+
+
+# Marts -----------------------------------------------------------------------------------
+def orders_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.orders_full(_m(spark, data_dir))
+
+
+def seller_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.seller_metrics(_m(spark, data_dir))
+
+
+def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.category_performance(_m(spark, data_dir))
+
+
+def geo_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.geo_orders(_m(spark, data_dir))
+
+
+def geo_orders_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.geo_orders_centroid(_m(spark, data_dir))
+
+
+def zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.zip_centroids(_m(spark, data_dir).geolocation)
+
+
+# Dashboards ------------------------------------------------------------------------------
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.executive_kpis(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def monthly_gmv_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.monthly_gmv_line(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def state_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.state_map(marts.geo_orders(_m(spark, data_dir)))
+
+
+def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.top_categories(marts.category_performance_frame(_m(spark, data_dir)))
+
+
+def on_time_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.on_time_by_state(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def review_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.review_histogram(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def delay_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.delay_score_trend(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.category_scores(marts.category_performance_frame(_m(spark, data_dir)))
+
+
+def seller_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.seller_quadrants(marts.seller_metrics_frame(_m(spark, data_dir)))
+
+
+def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.top_sellers(marts.seller_metrics_frame(_m(spark, data_dir)))
+
+
+def state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.state_concentration(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.delivery_trend(marts.orders_full_frame(_m(spark, data_dir)))
+
+
+def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.sellers_by_state(marts.seller_metrics_frame(_m(spark, data_dir)))
+
+
+# Quality and profiling -------------------------------------------------------------------
+def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_keys(_m(spark, data_dir))
+
+
+def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_columns(_m(spark, data_dir))
+
+
+def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_references(_m(spark, data_dir))
+
+
+def validate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_row_counts(spark, quality.marketplace_tables(_m(spark, data_dir)))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.null_profile_all(_m(spark, data_dir))
+
+
+def order_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.order_status_summary(_m(spark, data_dir))
+
+
+def date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.date_coverage(_m(spark, data_dir))
+
+
+def customer_id_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.customer_id_analysis(_m(spark, data_dir))
+
+
+def order_frequency_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.order_frequency_distribution(_m(spark, data_dir))
+
+
+def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.payment_analysis(_m(spark, data_dir))
+
+
+def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.top_states(_m(spark, data_dir))
+
+
+# Report datasets -------------------------------------------------------------------------
+def report_monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.report_monthly_gmv(_m(spark, data_dir))
+
+
 def report_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.report_category_revenue(_m(spark, data_dir))
 
 
-def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return revenue.freight_by_state(_m(spark, data_dir))
+def report_delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.report_delivery_by_state(_m(spark, data_dir))
+
+
+def report_review_vs_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.report_review_vs_delay(_m(spark, data_dir))
+
+
+def report_review_vs_delay_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.report_review_vs_delay_plain(_m(spark, data_dir))
+
+
+def report_seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sellers.report_seller_performance(_m(spark, data_dir))
+
+
+def report_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.report_rfm_segments(_m(spark, data_dir))
+
+
+def report_rfm_segments_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.report_rfm_segments_days(_m(spark, data_dir))
+
+
+def report_customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.report_customer_retention(_m(spark, data_dir))
 
 
 def report_freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.report_freight_by_state(_m(spark, data_dir))
+
+
+# Jobs that write -------------------------------------------------------------------------
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored tables as sources into a fresh target folder."""
+    return jobs.load_dataset(spark, data_dir, work_dir(spark, "load_dataset"), fmt="parquet")
+
+
+def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.export_report(_m(spark, data_dir), work_dir(spark, "export_report"))
+
+
+def export_report_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.export_report(_m(spark, data_dir), work_dir(spark, "export_report_compact"), compact=True)
+
+
+def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_analyses(_m(spark, data_dir), work_dir(spark, "run_analyses"))
+
+
+def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.profile_dataset(_m(spark, data_dir), work_dir(spark, "profile_dataset"))
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.dashboard_extract(_m(spark, data_dir), work_dir(spark, "dashboard_extract"))
+
+
+def snapshot_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.snapshot_marts(_m(spark, data_dir), work_dir(spark, "snapshot_marts"))
+
+
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.publish_marts(_m(spark, data_dir))
+
+
+STATUS_BY_MONTH_SQL = """
+SELECT date_trunc('month', order_purchase_timestamp) AS month, order_status, count(*) AS orders
+FROM market_orders GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the tables and run a caller-style SQL statement over them."""
+    catalog.register_tables(_m(spark, data_dir))
+    return catalog.run_sql(spark, STATUS_BY_MONTH_SQL)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import ODD, SF, assert_matches_sql
+from compare import ODD, SF, assert_matches_sql
 from marketlens.plans import dashboards as d
 from marketlens.plans import delivery, marts
 from marketlens.sources.tables import read_marketplace

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ODD, SF, assert_matches_sql, assert_rows_equal
+from compare import ODD, SF, assert_matches_sql, assert_rows_equal
 from marketlens.plans import customers, profiling, quality
 from marketlens.sources.tables import read_marketplace
 
