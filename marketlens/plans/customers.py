@@ -191,17 +191,23 @@ def order_frequency_distribution(m) -> DataFrame:
     ).orderBy("order_count")
 
 
-def approx_unique_buyers_by_month(m, rsd: float = 0.01) -> DataFrame:
-    """Per purchase month: exact distinct orders and a HyperLogLog++ estimate of
-    distinct people (relative standard deviation ``rsd``); sketches merge map-side."""
+def approx_unique_buyers_by_month(m, lg_k: int = 14) -> DataFrame:
+    """Per purchase month: exact distinct orders and a HyperLogLog estimate of
+    distinct people. The sketch has 2^lg_k registers (relative standard error about
+    1.04 / sqrt(2^lg_k), 0.8% at the default); sketches merge map-side, so no
+    month's people are gathered in one place."""
     orders = (m.orders.where(is_active() & F.col("order_purchase_timestamp").isNotNull())
               .select("order_id", "customer_id", month_start().alias("order_month")))
     people = m.customers.select("customer_id", "customer_unique_id")
-    g = orders.join(people, "customer_id").groupBy("order_month").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("approx_buyers"))
-    return g.select("order_month", F.col("orders").cast("long"),
-                    F.col("approx_buyers").cast("double")).orderBy("order_month")
+    j = orders.join(people, "customer_id")
+    # Two aggregations: next to an exact distinct count, Spark would carry one HLL
+    # buffer (kilobytes) per (month, order) group. Both read the same join exchange.
+    exact = j.groupBy("order_month").agg(F.countDistinct("order_id").alias("orders"))
+    sketch = j.groupBy("order_month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k)).alias("approx_buyers"))
+    return (exact.join(sketch, "order_month")
+            .select("order_month", F.col("orders").cast("long"), F.col("approx_buyers").cast("double"))
+            .orderBy("order_month"))
 
 
 # --------------------------------------------------------------------------- SQL statements
