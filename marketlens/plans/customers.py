@@ -52,7 +52,7 @@ def rfm_people(m, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     g = (orders.join(paid, "order_id").join(people, "customer_id")
          .groupBy("customer_unique_id").agg(
              F.max("order_purchase_timestamp").alias("last_purchase"),
-             F.countDistinct("order_id").alias("frequency"),
+             F.count(F.lit(1)).alias("frequency"),  # one row per order: order ids are keys
              dec(F.sum("pay_total"), 30, 2).alias("monetary_x")))
     as_of_date = F.lit(dt.date.fromisoformat(as_of))
     return g.withColumn("recency_days", F.datediff(as_of_date, F.to_date("last_purchase")))
@@ -144,8 +144,9 @@ def orders_per_person(m) -> DataFrame:
     """customer_unique_id, n: distinct active orders per person with a customer record."""
     orders = m.orders.where(is_active()).select("order_id", "customer_id")
     people = m.customers.select("customer_id", "customer_unique_id")
+    # Order ids and customer ids are keys, so each joined row is a distinct order.
     return (orders.join(people, "customer_id").groupBy("customer_unique_id")
-            .agg(F.countDistinct("order_id").alias("n")))
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def _retention_totals(m) -> DataFrame:
@@ -199,14 +200,12 @@ def approx_unique_buyers_by_month(m, lg_k: int = 14) -> DataFrame:
     orders = (m.orders.where(is_active() & F.col("order_purchase_timestamp").isNotNull())
               .select("order_id", "customer_id", month_start().alias("order_month")))
     people = m.customers.select("customer_id", "customer_unique_id")
-    j = orders.join(people, "customer_id")
-    # Two aggregations: next to an exact distinct count, Spark would carry one HLL
-    # buffer (kilobytes) per (month, order) group. Both read the same join exchange.
-    exact = j.groupBy("order_month").agg(F.countDistinct("order_id").alias("orders"))
-    sketch = j.groupBy("order_month").agg(
+    # Order ids and customer ids are keys: each joined row is one order, so the
+    # exact order count needs no distinct aggregation next to the sketch.
+    g = orders.join(people, "customer_id").groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", lg_k)).alias("approx_buyers"))
-    return (exact.join(sketch, "order_month")
-            .select("order_month", F.col("orders").cast("long"), F.col("approx_buyers").cast("double"))
+    return (g.select("order_month", F.col("orders").cast("long"), F.col("approx_buyers").cast("double"))
             .orderBy("order_month"))
 
 

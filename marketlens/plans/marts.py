@@ -190,8 +190,9 @@ def geo_orders(m) -> DataFrame:
     P = F.col("pay_rows")
     rows = P * R * G
     t = F.col("delay_us")
+    # One row per order (order ids are keys): a row count is the order count.
     g = j.groupBy("customer_state").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         dec(F.sum(F.col("pay_total") * R * G), 30, 2).alias("gmv"),
         F.sum(rows).alias("rows"),
         F.sum(F.coalesce(F.col("score_sum"), F.lit(0)) * P * G).alias("score_sum"),
@@ -228,7 +229,7 @@ def geo_orders_centroid(m) -> DataFrame:
          .join(zips, "zip", "left"))
     t = F.col("delay_us")
     g = j.groupBy("customer_state").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),  # one row per order
         dec(F.sum("pay_total"), 30, 2).alias("gmv"),
         F.sum("review_mean").alias("score_sum"), F.count("review_mean").alias("score_n"),
         F.sum(dec(t, 20, 0)).alias("delay_sum"), F.count(t).alias("delay_n"),

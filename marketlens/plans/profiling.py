@@ -100,7 +100,7 @@ def top_states(m: Marketplace, n: int = 10) -> DataFrame:
     paid = payments_by_order(m.order_payments).select("order_id", "pay_rows", "pay_total")
     g = (orders.join(paid, "order_id").join(people, "customer_id")
          .groupBy("customer_state").agg(
-             F.countDistinct("order_id").alias("total_orders"),
+             F.count(F.lit(1)).alias("total_orders"),  # one row per order
              F.countDistinct("customer_unique_id").alias("unique_customers"),
              dec(F.sum("pay_total"), 30, 2).alias("gmv"), F.sum("pay_rows").alias("rows")))
     return (g.orderBy(F.col("total_orders").desc(), "customer_state").limit(n)

@@ -37,8 +37,9 @@ def _gmv_orders(m: Marketplace) -> DataFrame:
 def _monthly_pair_totals(m: Marketplace) -> DataFrame:
     """Per month, sums over the (payment row, item line) pairs of each order."""
     j = _gmv_orders(m)
+    # One row per order (order ids are keys), so counting rows counts orders.
     return j.groupBy("order_month").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.countDistinct("customer_id").alias("unique_customers"),
         dec(F.sum(F.col("pay_total") * F.col("item_rows")), 30, 2).alias("gmv_x"),
         F.sum(F.col("pay_rows") * F.col("item_rows")).alias("pairs"),
@@ -97,7 +98,7 @@ def monthly_gmv_dedup(m: Marketplace, rolling: int = 3) -> DataFrame:
     """Monthly GMV counting each payment row and each item line once."""
     j = _gmv_orders(m)
     g = j.groupBy("order_month").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.countDistinct("customer_id").alias("unique_customers"),
         dec(F.sum("pay_total"), 30, 2).alias("gmv_x"),
         dec(F.sum("item_freight"), 30, 2).alias("freight_x"),
@@ -374,7 +375,7 @@ def _freight_by_state(m: Marketplace, bands: tuple[float, float]) -> DataFrame:
     customers = m.customers.select("customer_id", "customer_state")
     g = (per_order.join(orders, "order_id").join(customers, "customer_id")
          .groupBy("customer_state").agg(
-             F.countDistinct("order_id").alias("total_orders"),
+             F.count(F.lit(1)).alias("total_orders"),  # one row per order
              F.sum("n").alias("n"),
              dec(F.sum("price_sum"), 30, 2).alias("price_sum"),
              dec(F.sum("freight_sum"), 30, 2).alias("freight_sum"),

@@ -48,8 +48,9 @@ def seller_review_grain(m, with_people: bool = False) -> DataFrame:
     w = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
     rows = F.col("lines") * w
     f = F.col("fulfil_us")
+    # One row per (seller, order), so counting rows counts the seller's orders.
     g = per_order.groupBy("seller_id").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.countDistinct("buyer").alias("unique_customers"),
         dec(F.sum(F.col("price_sum") * w), 30, 2).alias("revenue"),
         F.sum(rows).alias("rows"),

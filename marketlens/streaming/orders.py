@@ -79,7 +79,7 @@ def _month_totals(orders: DataFrame, per_order: DataFrame) -> DataFrame:
     eligible = (orders.where(is_active() & F.col("order_purchase_timestamp").isNotNull())
                 .select("order_id", "customer_id", month_start().alias("order_month")))
     return eligible.join(per_order, "order_id").groupBy("order_month").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),  # stored orders are unique by id
         F.countDistinct("customer_id").alias("unique_customers"),
         dec(F.sum("pay_total"), 30, 2).alias("gmv_x"))
 
