@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.tables import SPECS_BY_NAME, Marketplace
+from ..sources.tables import SPECS_BY_NAME, TABLE_SPECS, Marketplace
 
 
 def register_tables(m: Marketplace) -> list[str]:
@@ -31,3 +31,18 @@ def list_views(spark: SparkSession) -> DataFrame:
 def run_sql(spark: SparkSession, text: str) -> DataFrame:
     """Run caller-supplied Spark SQL text over the registered views."""
     return spark.sql(text)
+
+
+def create_tables(spark: SparkSession, database: str, location: str) -> list[str]:
+    """Create ``database`` if needed and (re)create the nine tables in it as empty
+    Parquet tables with the declared schemas, stored under ``location``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for spec in TABLE_SPECS:
+        name = f"{database}.{spec.source}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        path = f"{location.rstrip('/')}/{spec.source}"
+        spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+        spark.catalog.createTable(name, path=path, source="parquet", schema=spec.schema)
+        names.append(name)
+    return names

@@ -58,11 +58,12 @@ def orders_full_frame(m) -> DataFrame:
     reviews = reviews_by_order(m.order_reviews).select(
         "order_id", F.try_divide(dec(F.col("score_sum"), 20, 0), dec(F.col("score_n"), 20, 0))
         .alias("_review_mean"))
-    j = (orders
+    # Customers first (the inner join that can drop rows, on narrow rows); then the
+    # three roll-ups, all hash-partitioned on order_id, join without reshuffling.
+    j = (orders.join(people, "customer_id")
          .join(payments_by_order(m.order_payments), "order_id", "left")
          .join(items_by_order(m.order_items), "order_id", "left")
-         .join(reviews, "order_id", "left")
-         .join(people, "customer_id"))
+         .join(reviews, "order_id", "left"))
     mean_score = F.col("_review_mean")
     label = F.when(mean_score == F.floor(mean_score), F.floor(mean_score).cast("int"))
     label_col = F.lit(None).cast("string")

@@ -71,3 +71,18 @@ def test_run_analyses_and_profile(market):
     assert len(status) == 8 and all(r.status == "ok" for r in status)
     sections = jobs.profile_dataset(market, tempfile.mkdtemp(prefix="ml-prof-")).collect()
     assert len(sections) == 6 and all(r.rows is not None for r in sections)
+
+
+def test_create_tables_and_run_sql(spark):
+    from marketlens.plans import catalog
+    from marketlens.sources.tables import TABLE_SPECS
+    location = tempfile.mkdtemp(prefix="ml-tables-")
+    names = catalog.create_tables(spark, "ml_test_db", location)
+    assert len(names) == 9
+    for spec in TABLE_SPECS:
+        table = spark.table(f"ml_test_db.{spec.source}")
+        assert table.count() == 0 and table.schema.names == spec.schema.names
+    views = catalog.register_tables(read_marketplace(spark, SF))
+    assert "market_orders" in views
+    got = catalog.run_sql(spark, "SELECT count(*) AS n FROM market_orders").collect()[0].n
+    assert got == spark.read.parquet(f"{SF}/market_orders.parquet").count()
