@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exact import dec, mean, mean_days, pct, rounded
+from ..functions.exact import dec, mean_days, pct, rounded
 from ..functions.orders import is_active, is_delivered
-from ..functions.sqltext import rdays, rdiv, rint, rmoney, rpct
+from ..functions.sqltext import rdays, rdiv, rint, rpct
 from ..operators.ranking import small_rank, small_total
 from .marts import CATEGORY_PERFORMANCE_SQL, GEO_ORDERS_SQL
 from .sellers import _seller_rows_sql

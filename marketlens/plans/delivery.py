@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.exact import (MICROS_PER_DAY, count_where, dec, max_days, mean, mean_days, pct,
-                               quotient, rounded)
+from ..functions.exact import MICROS_PER_DAY, count_where, dec, max_days, mean, mean_days, pct, rounded
 from ..functions.orders import (delay_micros, delivery_micros, is_dated, is_delivered)
 from ..functions.sqltext import micros, rdays, rdiv, rpct
 from ..operators.ranking import small_total
@@ -47,7 +46,7 @@ def _lines_with_seller(m) -> DataFrame:
 
 # --------------------------------------------------------------------------- by state
 
-def _state_delivery_totals(rows: DataFrame, weight: Column) -> DataFrame:
+def _state_delivery_totals(rows: DataFrame, weight: Column, severe_days: int = 7) -> DataFrame:
     d, t = F.col("delivery_us"), F.col("delay_us")
     w = weight
     return rows.groupBy("customer_state").agg(
@@ -58,7 +57,7 @@ def _state_delivery_totals(rows: DataFrame, weight: Column) -> DataFrame:
         F.sum(F.when(t <= 0, w).otherwise(0)).alias("on_time"),
         F.sum(F.when(t > 0, w).otherwise(0)).alias("late"),
         F.sum(F.when(t < 0, w).otherwise(0)).alias("early"),
-        F.sum(F.when(t > 7 * DAY, w).otherwise(0)).alias("severe"),
+        F.sum(F.when(t > severe_days * DAY, w).otherwise(0)).alias("severe"),
         F.max("delay_us").alias("worst_us"),
     )
 
@@ -69,9 +68,7 @@ def delivery_by_state(m, severe_days: int = 7) -> DataFrame:
     orders = _delivered_dated(m).join(m.customers.select("customer_id", "customer_state"), "customer_id")
     lines = _lines_with_seller(m).groupBy("order_id").agg(F.sum("lines").alias("lines"))
     rows = orders.join(lines, "order_id")
-    g = _state_delivery_totals(rows, F.col("lines"))
-    if severe_days != 7:
-        raise ValueError("severe_days other than 7 is not supported")
+    g = _state_delivery_totals(rows, F.col("lines"), severe_days)
     out = g.select(
         "customer_state",
         F.col("n").cast("long").alias("total_delivered"),

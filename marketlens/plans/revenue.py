@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exact import count_where, dec, dquotient, mean, pct, quotient, ratio, rounded
+from ..functions.exact import dec, dquotient, mean, pct, quotient, rounded
 from ..functions.orders import category_name, is_active, month_start
 from ..functions.sqltext import cents, rdiv, rint, rmoney, rpct
 from ..operators.ranking import small_rank, small_total

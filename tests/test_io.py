@@ -4,8 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from compare import SF
 from marketlens.functions.orders import parse_raw_timestamp
 from marketlens.plans import jobs
