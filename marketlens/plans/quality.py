@@ -166,3 +166,8 @@ FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {parent_col} FROM {p}
 
 
 CHECK_REFERENCES_SQL = _references_sql()
+
+
+VALIDATE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {want} AS expected, count(*) AS actual, count(*) = {want} AS ok FROM {name}"
+    for name, want in DEFAULT_EXPECTED_ROWS.items())
