@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 INACTIVE_STATUSES = ("canceled", "unavailable")
 DELIVERED = "delivered"
@@ -27,10 +28,16 @@ def is_dated() -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """end - start in microseconds; NULL if either side is NULL."""
+    """end - start in microseconds of wall-clock time; NULL if either side is NULL.
+
+    Subtracting two zone-less timestamps gives an interval computed without any
+    time zone; ``timestamp_diff`` would pass through the session zone and lose or
+    gain an hour around daylight-saving gaps (a midnight that does not exist).
+    """
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", start, end)
+    seconds = (end - start).cast("interval second").cast(DecimalType(24, 6))
+    return (seconds * 1_000_000).cast("long")
 
 
 def delivery_micros() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from builders import customer, d, item, make_market, order, payment, product, review, seller
+from marketlens.functions.orders import micros_between
 from marketlens.plans import customers, dashboards, delivery, marts, revenue, sellers
 
 
@@ -57,8 +58,7 @@ def test_lateness_bucket_edges(spark):
              ("2018-02-04 00:00:00", "Slightly late (1-3 days)"), ("2018-02-04 00:00:01", "Late (4-7 days)"),
              ("2018-02-08 00:00:00", "Late (4-7 days)"), ("2018-02-08 00:00:01", "Very late (>7 days)")]
     df = spark.createDataFrame([(i, dt) for i, (dt, _) in enumerate(cases)], "i int, delivered string")
-    delay = F.timestamp_diff("MICROSECOND", F.lit(est).cast("timestamp_ntz"),
-                             F.col("delivered").cast("timestamp_ntz"))
+    delay = micros_between(F.lit(est).cast("timestamp_ntz"), F.col("delivered").cast("timestamp_ntz"))
     got = [r[0] for r in df.orderBy("i").select(delivery.lateness_bucket(delay)).collect()]
     assert got == [label for _, label in cases]
 
