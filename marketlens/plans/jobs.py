@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.files import read_source, write_table
@@ -178,6 +179,12 @@ def publish_marts(m: Marketplace) -> DataFrame:
     return m.spark.createDataFrame([(n,) for n in names], "view_name string").orderBy("view_name")
 
 
+def list_marts(spark: SparkSession) -> DataFrame:
+    """The published marts that are currently registered, by name."""
+    views = spark.sql("SHOW VIEWS").select(F.col("viewName").alias("view_name"))
+    return views.where(F.col("view_name").isin(*MART_VIEWS)).orderBy("view_name")
+
+
 def snapshot_marts(m: Marketplace, target: str) -> DataFrame:
     """Freeze the four marts under ``target``; the order mart is partitioned by
     order year (orders without a purchase time land in the NULL partition).

@@ -27,12 +27,13 @@ AT_RISK = "At Risk"
 AVERAGE = "Average"
 
 
-def seller_review_grain(m, with_people: bool = False) -> DataFrame:
+def seller_review_grain(m, with_people: bool = False, fanout: bool = True) -> DataFrame:
     """Per seller: totals over its item lines of delivered orders, each line
     repeated per review of the order (once if the order has none).
 
     With ``with_people`` the order's customer must exist and distinct people
     (``customer_unique_id``) are counted; otherwise distinct ``customer_id``.
+    With ``fanout=False`` each line counts once and carries its order's mean score.
     """
     orders = m.orders.where(is_delivered()).select(
         "order_id", "customer_id", fulfilment_micros().alias("fulfil_us"))
@@ -45,7 +46,15 @@ def seller_review_grain(m, with_people: bool = False) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"))
         .join(orders, "order_id")
         .join(reviews_by_order(m.order_reviews), "order_id", "left"))
-    w = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
+    if fanout:
+        w = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
+        score_sum = F.col("lines") * F.coalesce(F.col("score_sum"), F.lit(0))
+        score_n = F.col("lines") * F.coalesce(F.col("score_n"), F.lit(0))
+    else:
+        w = F.lit(1)
+        order_mean = F.try_divide(dec(F.col("score_sum"), 20, 0), dec(F.col("score_n"), 20, 0))
+        score_sum = F.col("lines") * order_mean
+        score_n = F.when(order_mean.isNotNull(), F.col("lines")).otherwise(0)
     rows = F.col("lines") * w
     f = F.col("fulfil_us")
     # One row per (seller, order), so counting rows counts the seller's orders.
@@ -54,8 +63,8 @@ def seller_review_grain(m, with_people: bool = False) -> DataFrame:
         F.countDistinct("buyer").alias("unique_customers"),
         dec(F.sum(F.col("price_sum") * w), 30, 2).alias("revenue"),
         F.sum(rows).alias("rows"),
-        F.sum(F.col("lines") * F.coalesce(F.col("score_sum"), F.lit(0))).alias("score_sum"),
-        F.sum(F.col("lines") * F.coalesce(F.col("score_n"), F.lit(0))).alias("score_n"),
+        F.sum(score_sum).alias("score_sum"),
+        F.sum(score_n).alias("score_n"),
         F.sum(F.col("lines") * F.coalesce(F.col("review_rows"), F.lit(0))).alias("review_count"),
         F.sum(F.when(f.isNotNull(), dec(f, 20, 0) * rows)).alias("fulfil_sum"),
         F.sum(F.when(f.isNotNull(), rows)).alias("fulfil_n"),
@@ -71,11 +80,12 @@ def _seller_figures(g: DataFrame, score_places: int = 3) -> DataFrame:
         F.col("unique_customers").cast("long"),
         rounded(F.col("revenue"), 2).alias("gross_revenue"),
         mean(F.col("revenue"), F.col("rows"), 2, scale=2).alias("avg_item_price"),
-        mean(F.col("score_sum"), F.col("score_n"), score_places).alias("avg_review_score"),
+        rounded(F.try_divide(dec(F.col("score_sum"), 38, 18), dec(F.col("score_n"), 20, 0)), score_places)
+        .alias("avg_review_score"),
         mean_days(F.col("fulfil_sum"), F.col("fulfil_n"), 1).alias("avg_fulfillment_days"),
         F.col("review_count").cast("long"),
         F.col("revenue").alias("_revenue"),
-        F.try_divide(dec(F.col("score_sum"), 20, 0), dec(F.col("score_n"), 20, 0)).alias("_score"),
+        F.try_divide(dec(F.col("score_sum"), 38, 18), dec(F.col("score_n"), 20, 0)).alias("_score"),
     )
 
 
@@ -87,7 +97,7 @@ def _segment(rq, qq):
             .otherwise(AVERAGE))
 
 
-def seller_ranking(m, min_orders: int = 10, limit: int = 50) -> DataFrame:
+def seller_ranking(m, min_orders: int = 10, limit: int = 50, fanout: bool = True) -> DataFrame:
     """Top sellers by revenue among those with ``min_orders`` delivered orders,
     segmented by revenue and review-score quartiles (1 is best).
 
@@ -95,7 +105,7 @@ def seller_ranking(m, min_orders: int = 10, limit: int = 50) -> DataFrame:
     The revenue rank is computed on the top ``limit`` rows only: every seller with
     more revenue than a listed one is itself listed, so the rank is the global one.
     """
-    s = _seller_figures(seller_review_grain(m)).where(F.col("total_orders") >= min_orders)
+    s = _seller_figures(seller_review_grain(m, fanout=fanout)).where(F.col("total_orders") >= min_orders)
     s = with_ntile(s, 4, [F.col("gross_revenue").desc(), F.col("seller_id")], "revenue_quartile")
     s = with_ntile(s, 4, [F.col("avg_review_score").desc_nulls_first(), F.col("seller_id")],
                    "quality_quartile")

@@ -29,6 +29,13 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().lower() for c in df.columns])
 
 
+def coerce_timestamps(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Turn the listed text columns into zone-less timestamps; values that do not
+    parse become NULL and listed columns that are absent are ignored."""
+    present = set(df.columns)
+    return df.withColumns({c: F.col(c).try_cast(T.TimestampNTZType()) for c in columns if c in present})
+
+
 def _typed(col, dtype: T.DataType):
     if isinstance(dtype, T.StringType):
         return col.cast("string")

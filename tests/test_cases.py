@@ -182,3 +182,20 @@ def test_quadrants_use_mart_means(spark):
            .withColumn("_score3", F.col("avg_review_score").cast("decimal(30,3)"))
     got = {r.seller_id: r.quadrant for r in dashboards.seller_quadrants(v2).collect()}
     assert got == {"a": "Champion", "b": "High Revenue, Low Quality", "c": "Rising Star", "d": "At Risk"}
+
+
+def test_seller_figures_without_fanout(spark):
+    # Order a: one line priced 100 with reviews 4 and 5; order b: two lines with one review of 3.
+    orders = [order(f"o{k}", "c1") for k in range(10)]
+    items = [item("o0", 1, price=100), item("o1", 1, price=10), item("o1", 2, price=10)]
+    items += [item(f"o{k}", 1, price=1) for k in range(2, 10)]
+    reviews = [review("r1", "o0", 4), review("r2", "o0", 5), review("r3", "o1", 3)]
+    m = make_market(spark, customers=[customer("c1")], sellers=[seller("sel-1")], orders=orders,
+                    order_items=items, order_reviews=reviews)
+    with_fanout = sellers.seller_ranking(m).collect()[0]
+    without = sellers.seller_ranking(m, fanout=False).collect()[0]
+    assert with_fanout.gross_revenue == 228.0 and without.gross_revenue == 128.0
+    # Review rows: (4 + 5) for one line, 3 for each of two lines -> 15 / 4.
+    assert with_fanout.avg_review_score == 3.75
+    # Each line once with its order's mean: (4.5 + 3 + 3) / 3.
+    assert without.avg_review_score == 3.5
