@@ -340,7 +340,7 @@ WITH r AS (SELECT c.customer_state, o.order_id, {cents('pay.payment_value')} AS
 SELECT customer_state, count(DISTINCT order_id) AS total_orders, CAST(sum(pay_c) AS DOUBLE) / 100 AS total_gmv,
        {rmoney('sum(pay_c)', 'count(*)', 2)} AS avg_order_value, {rdiv('sum(score)', 'count(score)', 3)} AS avg_review_score,
        {rdays('sum(dl)', 'count(dl)', 1)} AS avg_delay_days,
-       CAST(avg(lat) AS DOUBLE) AS state_lat, CAST(avg(lng) AS DOUBLE) AS state_lng
+       CAST(sum(lat) AS DOUBLE) / count(lat) AS state_lat, CAST(sum(lng) AS DOUBLE) / count(lng) AS state_lng
 FROM r GROUP BY customer_state
 """
 
@@ -370,7 +370,8 @@ WITH s AS (SELECT geolocation_zip_code_prefix AS zip, geolocation_state AS state
 top AS (SELECT zip, arg_min(state, (-n, state)) AS state FROM s GROUP BY zip)
 SELECT g.geolocation_zip_code_prefix, count(*) AS points,
        count(DISTINCT (g.geolocation_lat, g.geolocation_lng)) AS distinct_points,
-       CAST(avg(g.geolocation_lat) AS DOUBLE) AS centroid_lat, CAST(avg(g.geolocation_lng) AS DOUBLE) AS centroid_lng,
+       CAST(sum(g.geolocation_lat) AS DOUBLE) / count(g.geolocation_lat) AS centroid_lat,
+       CAST(sum(g.geolocation_lng) AS DOUBLE) / count(g.geolocation_lng) AS centroid_lng,
        any_value(top.state) AS state
 FROM geolocation g JOIN top ON top.zip = g.geolocation_zip_code_prefix
 GROUP BY g.geolocation_zip_code_prefix
