@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# Order statuses that do not count as active, and the delivered status.
 INACTIVE_STATUSES = ("canceled", "unavailable")
 DELIVERED = "delivered"
 

@@ -34,6 +34,7 @@ from ..operators.rollups import payments_by_order
 
 DEFAULT_AS_OF = "2018-10-17"
 
+# RFM segment labels, in rule order.
 CHAMPIONS = "Champions"
 LOYAL = "Loyal Customers"
 RECENT = "Recent Customers"

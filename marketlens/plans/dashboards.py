@@ -107,6 +107,7 @@ def category_scores(v3: DataFrame, min_orders: int = 500) -> DataFrame:
             .orderBy(F.col("avg_review_score").asc_nulls_last(), "category_english"))
 
 
+# Seller quadrant labels against the mart means.
 CHAMPION = "Champion"
 HIGH_REVENUE_LOW_QUALITY = "High Revenue, Low Quality"
 RISING_STAR = "Rising Star"

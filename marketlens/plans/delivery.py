@@ -19,6 +19,7 @@ from ..operators.ranking import small_total
 
 DAY = MICROS_PER_DAY
 
+# Lateness bucket labels, earliest first.
 ON_TIME = "On time or early"
 SLIGHTLY_LATE = "Slightly late (1-3 days)"
 LATE = "Late (4-7 days)"

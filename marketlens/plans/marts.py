@@ -27,6 +27,7 @@ from ..operators.rollups import (items_by_order, order_mean_review, payments_by_
 from .revenue import category_review_grain
 from .sellers import _seller_figures, seller_review_grain
 
+# Labels of a whole mean review score, 5 down to 1.
 REVIEW_LABELS = {5: "Very Satisfied", 4: "Satisfied", 3: "Neutral", 2: "Dissatisfied",
                  1: "Very Dissatisfied"}
 

@@ -182,6 +182,7 @@ FROM w ORDER BY order_month
 
 # --------------------------------------------------------------------------- categories
 
+# Category segment labels, by revenue and volume rank.
 STAR = "Star (high revenue + high volume)"
 PREMIUM = "Premium (high revenue, lower volume)"
 MASS = "Mass (high volume, lower revenue)"
@@ -355,6 +356,7 @@ FROM g ORDER BY rev_c DESC, category LIMIT 30
 
 # --------------------------------------------------------------------------- freight
 
+# Freight burden bands, highest first.
 HIGH_FREIGHT = "High freight burden (>25% of price)"
 MODERATE_FREIGHT = "Moderate freight burden"
 EFFICIENT_FREIGHT = "Efficient freight (<15% of price)"

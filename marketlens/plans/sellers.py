@@ -20,6 +20,7 @@ from ..functions.sqltext import cents, micros, rdays, rdiv, rmoney, rpct
 from ..operators.ranking import small_rank, small_total, with_ntile
 from ..operators.rollups import reviews_by_order
 
+# Seller segment labels by (revenue, quality) quartile.
 CHAMPION = "Champion"
 HIGH_REV_LOW_QUALITY = "High Revenue Low Quality"
 RISING_STAR = "Rising Star"
