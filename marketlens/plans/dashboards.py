@@ -117,17 +117,18 @@ AT_RISK = "At Risk"
 def seller_quadrants(v2: DataFrame) -> DataFrame:
     """Label each seller against the means over all sellers in the mart: revenue
     above the mean and score at least the mean is a Champion, and so on."""
+    # Two exact means from one distributed aggregation; only these scalars reach
+    # the driver, and they enter the plan as literals (no join with the sellers).
     means = v2.agg(
-        F.try_divide(F.sum("_revenue2"), dec(F.count("_revenue2"), 22, 0)).alias("_mean_revenue"),
-        F.try_divide(F.sum("_score3"), dec(F.count("_score3"), 22, 0)).alias("_mean_score"),
-    ).withColumn("_k", F.lit(1))
-    # The means are a single row: broadcasting it is bounded by construction.
-    j = v2.withColumn("_k", F.lit(1)).join(F.broadcast(means), "_k")
-    rich = F.col("_revenue2") > F.col("_mean_revenue")
-    good = F.coalesce(F.col("_score3") >= F.col("_mean_score"), F.lit(False))
+        F.try_divide(F.sum("_revenue2"), dec(F.count("_revenue2"), 22, 0)).alias("revenue"),
+        F.try_divide(F.sum("_score3"), dec(F.count("_score3"), 22, 0)).alias("score"),
+    ).first()
+    rich = F.col("_revenue2") > F.lit(means.revenue) if means.revenue is not None else F.lit(False)
+    good = (F.coalesce(F.col("_score3") >= F.lit(means.score), F.lit(False))
+            if means.score is not None else F.lit(False))
     quadrant = (F.when(rich & good, CHAMPION).when(rich, HIGH_REVENUE_LOW_QUALITY)
                 .when(good, RISING_STAR).otherwise(AT_RISK))
-    return j.select("seller_id", "gross_revenue", "avg_review_score", quadrant.alias("quadrant"))
+    return v2.select("seller_id", "gross_revenue", "avg_review_score", quadrant.alias("quadrant"))
 
 
 def top_sellers(v2: DataFrame, n: int = 20) -> DataFrame:

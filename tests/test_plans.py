@@ -9,7 +9,8 @@ from marketlens import queries as q
 
 ANALYSES = [q.monthly_gmv, q.category_revenue, q.delivery_by_state, q.review_vs_delay, q.freight_by_state,
             q.orders_full, q.geo_orders, q.geo_orders_centroid, q.delay_heatmap, q.check_references,
-            q.customer_retention, q.top_states]
+            q.customer_retention, q.top_states, q.seller_quadrants, q.rfm_scores, q.seller_ranking,
+            q.delay_score_trend, q.state_concentration]
 
 
 def plan_of(df) -> str:
@@ -21,6 +22,7 @@ def test_no_python_in_plan(spark, fn):
     from compare import SF
     plan = plan_of(fn(spark, SF))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_filters_reach_the_scan(spark):
