@@ -191,10 +191,16 @@ def table_path(base: str, spec: TableSpec) -> str:
     return f"{base.rstrip('/')}/{spec.source}.parquet"
 
 
-def read_marketplace(spark: SparkSession, base: str) -> Marketplace:
+def read_marketplace(spark: SparkSession, base: str, declared_schema: bool = True) -> Marketplace:
     """Read the nine Parquet tables stored under ``base`` as ``<source>.parquet``.
 
+    By default each table is read with its declared schema (the model is the
+    contract), which also spares the footer scan that schema discovery costs on
+    every read; ``declared_schema=False`` discovers the schema from the files.
     Reading is lazy; scans prune columns and take pushed-down filters per query.
     """
-    frames = {spec.name: spark.read.parquet(table_path(base, spec)) for spec in TABLE_SPECS}
-    return Marketplace(**frames)
+    def read(spec):
+        reader = spark.read.schema(spec.schema) if declared_schema else spark.read
+        return reader.parquet(table_path(base, spec))
+
+    return Marketplace(**{spec.name: read(spec) for spec in TABLE_SPECS})

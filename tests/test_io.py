@@ -80,3 +80,13 @@ def test_load_dataset_round_trip_and_missing_source(spark):
     again = {r.table_name: (r.rows, r.status) for r in
              jobs.load_dataset(spark, source, target, fmt="parquet").collect()}
     assert again == status
+
+
+def test_declared_schema_matches_stored_tables(spark):
+    from marketlens.sources.tables import read_marketplace
+    declared = read_marketplace(spark, SF)
+    discovered = read_marketplace(spark, SF, declared_schema=False)
+    for name, df in declared.tables().items():
+        other = getattr(discovered, name)
+        assert df.dtypes == other.dtypes, name
+        assert df.count() == other.count()
