@@ -114,11 +114,19 @@ SELLER_METRICS_COLUMNS = [
     "revenue_quartile", "quality_quartile"]
 
 
-def seller_metrics_frame(m, min_orders: int = 5) -> DataFrame:
-    """The seller mart with exact rounded revenue ``_revenue2`` and score ``_score3``."""
+def seller_metrics_frame(m, min_orders: int = 5, quartiles: bool = True) -> DataFrame:
+    """The seller mart with exact rounded revenue ``_revenue2`` and score ``_score3``.
+
+    Quartiles need a global ordering of sellers (a range sort and a checkpoint
+    each, run when the frame is built); readers that do not use them pass
+    ``quartiles=False`` and get NULL quartile columns instead.
+    """
     s = _seller_figures(seller_review_grain(m, with_people=True)).where(F.col("total_orders") >= min_orders)
-    s = with_ntile(s, 4, [F.col("_revenue").desc(), F.col("seller_id")], "revenue_quartile")
-    s = with_ntile(s, 4, [F.col("_score").desc_nulls_first(), F.col("seller_id")], "quality_quartile")
+    if quartiles:
+        s = with_ntile(s, 4, [F.col("_revenue").desc(), F.col("seller_id")], "revenue_quartile")
+        s = with_ntile(s, 4, [F.col("_score").desc_nulls_first(), F.col("seller_id")], "quality_quartile")
+    else:
+        s = s.withColumns({"revenue_quartile": F.lit(None).cast("int"), "quality_quartile": F.lit(None).cast("int")})
     return s.select(*SELLER_METRICS_COLUMNS,
                     F.round(F.col("_revenue"), 2).alias("_revenue2"),
                     F.round(F.col("_score"), 3).alias("_score3"))

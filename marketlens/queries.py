@@ -152,11 +152,11 @@ def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.seller_quadrants(marts.seller_metrics_frame(_m(spark, data_dir)))
+    return dashboards.seller_quadrants(marts.seller_metrics_frame(_m(spark, data_dir), quartiles=False))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.top_sellers(marts.seller_metrics_frame(_m(spark, data_dir)))
+    return dashboards.top_sellers(marts.seller_metrics_frame(_m(spark, data_dir), quartiles=False))
 
 
 def state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.sellers_by_state(marts.seller_metrics_frame(_m(spark, data_dir)))
+    return dashboards.sellers_by_state(marts.seller_metrics_frame(_m(spark, data_dir), quartiles=False))
 
 
 # Quality and profiling -------------------------------------------------------------------
