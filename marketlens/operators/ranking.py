@@ -9,6 +9,9 @@ range bounds come from sampling, so a recomputation after a lost executor could
 cut the ranges differently; the checkpoint freezes one numbering. Per-partition
 row counts (one row per partition, a bound set by the partition count) are then
 turned into offsets and broadcast back.
+
+``with_ntiles`` puts a size check in front: inputs whose exact row count is within
+a configured bound are tiled with plain windows, larger ones distributed.
 """
 
 from __future__ import annotations
@@ -88,3 +91,29 @@ def small_rank(order: Sequence[Column]) -> Column:
 def small_total(col: Column) -> Column:
     """Sum over the whole of a small grouped result."""
     return F.sum(col).over(Window.partitionBy())
+
+
+# Session setting: the largest row count tiled inside one task (see ``with_ntiles``).
+SINGLE_TASK_ROWS_CONF = "marketlens.tiles.singleTaskMaxRows"
+
+
+def single_task_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(SMALL_WINDOW_ROWS)))
+
+
+def with_ntiles(df: DataFrame, tiles: Sequence[tuple[str, int, Sequence[Column]]]) -> DataFrame:
+    """Add several ``ntile`` columns, each ``(name, k, order)`` over a total order.
+
+    The input is checkpointed once (it is usually an aggregate, and every tile
+    reads it) and counted exactly. Up to the session's single-task limit
+    (``marketlens.tiles.singleTaskMaxRows``, default 100,000 rows) the tiles are
+    plain windows: a proven bound on what one task sorts. Beyond it each tile is
+    computed by the distributed range-sort numbering of ``with_ntile``.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    if base.count() <= single_task_limit(base):
+        return base.withColumns({name: F.ntile(k).over(Window.orderBy(*order)) for name, k, order in tiles})
+    for name, k, order in tiles:
+        base = with_ntile(base, k, order, name)
+    return base

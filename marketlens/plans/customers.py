@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from ..functions.exact import dec, mean, pct, rounded, sum_where
 from ..functions.orders import is_active, month_start
 from ..functions.sqltext import cents, rdiv, rmoney, rpct
-from ..operators.ranking import small_total, with_ntile
+from ..operators.ranking import small_total, with_ntiles
 from ..operators.rollups import payments_by_order
 
 DEFAULT_AS_OF = "2018-10-17"
@@ -88,10 +88,8 @@ def _orders_for(scoring: str):
 def scored_people(m, as_of: str = DEFAULT_AS_OF, scoring: str = "analysis") -> DataFrame:
     """People with r, f and m quintile scores and a segment."""
     r_order, f_order, m_order = _orders_for(scoring)
-    p = rfm_people(m, as_of)
-    p = with_ntile(p, 5, r_order, "r_score")
-    p = with_ntile(p, 5, f_order, "f_score")
-    p = with_ntile(p, 5, m_order, "m_score")
+    p = with_ntiles(rfm_people(m, as_of), [("r_score", 5, r_order), ("f_score", 5, f_order),
+                                           ("m_score", 5, m_order)])
     return p.withColumn("rfm_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score")))
 
 

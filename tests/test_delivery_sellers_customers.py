@@ -32,3 +32,19 @@ CASES = [
 @pytest.mark.parametrize("op,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, folder, op, sql):
     assert_matches_sql(op(read_marketplace(spark, folder)), sql, folder)
+
+
+@pytest.mark.parametrize("op,sql", [(customers.rfm_scores, customers.RFM_SCORES_SQL),
+                                    (customers.report_rfm_segments_days, customers.REPORT_RFM_SEGMENTS_DAYS_SQL),
+                                    (sellers.seller_ranking, sellers.SELLER_RANKING_SQL),
+                                    (sellers.seller_metrics, sellers.SELLER_METRICS_SQL),
+                                    (sellers.seller_concentration, sellers.SELLER_CONCENTRATION_SQL)],
+                         ids=["rfm_scores", "rfm_segments_days", "seller_ranking", "seller_metrics",
+                              "seller_concentration"])
+def test_distributed_tiles_match_sql(spark, op, sql):
+    from marketlens.operators.ranking import SINGLE_TASK_ROWS_CONF
+    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")  # force the distributed numbering
+    try:
+        assert_matches_sql(op(read_marketplace(spark, ODD)), sql, ODD)
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS_CONF)

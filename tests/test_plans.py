@@ -40,7 +40,12 @@ def _window_lines(plan: str) -> list[str]:
                          ids=["rfm_scores", "seller_metrics", "seller_concentration"])
 def test_no_single_task_window_over_entities(spark, fn):
     from compare import SF
-    plan = plan_of(fn(spark, SF))
+    from marketlens.operators.ranking import SINGLE_TASK_ROWS_CONF
+    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")  # as on large data: always distributed
+    try:
+        plan = plan_of(fn(spark, SF))
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
     for line in _window_lines(plan):
         # Allowed windows run over per-partition counts or tiles, never over people or sellers.
         assert "customer_unique_id" not in line and "seller_id" not in line, line

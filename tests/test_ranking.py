@@ -42,3 +42,19 @@ def test_tile_formula_sizes(spark, n, k):
     rows = spark.range(0, n).select(tile_of(F.col("id"), F.lit(n), k).alias("t")).orderBy("id").collect() \
         if n else []
     assert [row.t for row in rows] == expected[:n]
+
+
+@pytest.mark.parametrize("limit", ["0", "100000"], ids=["distributed", "single_task"])
+def test_with_ntiles_paths_agree(spark, limit):
+    from marketlens.operators.ranking import SINGLE_TASK_ROWS_CONF, with_ntiles
+    df = spark.range(0, 211).select(F.col("id"), (F.col("id") % 5).alias("v"), (F.col("id") % 3).alias("w"))
+    spec = [("a", 4, [F.col("v").desc(), F.col("id")]), ("b", 5, [F.col("w"), F.col("id").desc()])]
+    spark.conf.set(SINGLE_TASK_ROWS_CONF, limit)
+    try:
+        got = {r.id: (r.a, r.b) for r in with_ntiles(df, spec).collect()}
+    finally:
+        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
+    want = {r.id: (r.a, r.b) for r in df.select(
+        "id", F.ntile(4).over(Window.orderBy(F.col("v").desc(), F.col("id"))).alias("a"),
+        F.ntile(5).over(Window.orderBy(F.col("w"), F.col("id").desc())).alias("b")).collect()}
+    assert got == want
