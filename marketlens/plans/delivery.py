@@ -307,14 +307,31 @@ def delay_heatmap(m) -> DataFrame:
                     mean_days(F.col("delay_sum"), F.col("delay_n"), 1).alias("avg_delay_days"))
 
 
+def _unique_names(names: list[str]) -> list[str]:
+    """Column names that stay distinct when compared without case: a later name
+    that clashes gets ``_1``, ``_2``, ... appended."""
+    seen, out = set(), []
+    for name in names:
+        candidate, n = name, 0
+        while candidate.lower() in seen:
+            n += 1
+            candidate = f"{name}_{n}"
+        seen.add(candidate.lower())
+        out.append(candidate)
+    return out
+
+
 def delay_heatmap_wide(m) -> DataFrame:
     """The delay heatmap as a matrix: one row per seller state, one column per
-    customer state (a NULL state is the column ``null``)."""
+    customer state as stored (a NULL state is the column ``null``; states that
+    differ only in case get a numeric suffix, so the table can be written)."""
     long = delay_heatmap(m)
     # States are a small bounded set; naming them up front spares pivot a second job.
     states = sorted({r[0] for r in long.select("customer_state").distinct().collect()},
                     key=lambda s: (s is None, s or ""))
-    return long.groupBy("seller_state").pivot("customer_state", states).agg(F.first("avg_delay_days"))
+    wide = long.groupBy("seller_state").pivot("customer_state", states).agg(F.first("avg_delay_days"))
+    labels = ["null" if s is None else s for s in states]
+    return wide.toDF("seller_state", *_unique_names(labels))
 
 
 DELAY_HEATMAP_SQL = f"""
@@ -327,6 +344,11 @@ SELECT seller_state, customer_state, {rdays('sum(dl)', 'count(dl)', 1)} AS avg_d
 FROM r GROUP BY seller_state, customer_state
 """
 
+# DuckDB's PIVOT also orders the new columns by value and suffixes case clashes.
+DELAY_HEATMAP_WIDE_SQL = f"""
+PIVOT ({DELAY_HEATMAP_SQL.strip()}) ON customer_state USING first(avg_delay_days) GROUP BY seller_state
+"""
+
 
 # --------------------------------------------------------------------------- quantiles
 

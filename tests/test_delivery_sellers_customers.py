@@ -48,3 +48,9 @@ def test_distributed_tiles_match_sql(spark, op, sql):
         assert_matches_sql(op(read_marketplace(spark, ODD)), sql, ODD)
     finally:
         spark.conf.unset(SINGLE_TASK_ROWS_CONF)
+
+
+@pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
+def test_heatmap_wide_matches_pivot_sql(spark, folder):
+    assert_matches_sql(delivery.delay_heatmap_wide(read_marketplace(spark, folder)),
+                       delivery.DELAY_HEATMAP_WIDE_SQL, folder)

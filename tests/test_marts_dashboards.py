@@ -57,9 +57,9 @@ def test_heatmap_wide_matches_long(market):
     long = {(r.seller_state, r.customer_state): r.avg_delay_days
             for r in delivery.delay_heatmap(market).collect()}
     wide = delivery.delay_heatmap_wide(market)
+    states = sorted({k[1] for k in long}, key=lambda s: (s is None, s or ""))
     for row in wide.collect():
-        values = row.asDict()
-        seller = values.pop("seller_state")
-        for customer, value in values.items():
-            key = (seller, None if customer == "null" else customer)
-            assert long.get(key) == value
+        values = list(row)
+        seller = values[0]
+        for customer, value in zip(states, values[1:]):
+            assert long.get((seller, customer)) == value
