@@ -190,11 +190,22 @@ LONG_TAIL = "Long tail"
 
 
 def category_items(m: Marketplace) -> DataFrame:
-    """Item lines of active orders with a known product, their category names and
-    the review roll-up of their order (NULL counts when the order has no review)."""
+    """Item lines of active orders with a known product, rolled up per (order,
+    product, seller) into ``lines``, ``price_sum`` and ``freight_sum``, with their
+    category names and the review roll-up of their order (NULL counts when the
+    order has no review).
+
+    The roll-up runs right after the join on ``order_id``, whose partitioning
+    already groups each (order, product, seller), so it costs no shuffle and
+    shrinks the rows that the product join then shuffles.
+    """
     active = m.orders.where(is_active()).select("order_id")
     lines = (m.order_items.select("order_id", "product_id", "seller_id", "price", "freight_value")
              .join(active, "order_id")
+             .groupBy("order_id", "product_id", "seller_id").agg(
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum("price").alias("price_sum"),
+                 F.sum("freight_value").alias("freight_sum"))
              .join(reviews_by_order(m.order_reviews), "order_id", "left"))
     products = m.products.select("product_id", "product_category_name")
     # The translation table has one row per category name (tens of rows): broadcast.
@@ -208,14 +219,15 @@ def category_review_grain(m: Marketplace, keys: list) -> DataFrame:
     """Per-group totals at the item x review grain (an order with k reviews repeats
     each of its lines k times; an unreviewed order counts each line once)."""
     weight = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
+    lines = F.col("lines")
     return category_items(m).groupBy(*keys).agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.countDistinct("seller_id").alias("unique_sellers"),
-        dec(F.sum(F.col("price") * weight), 30, 2).alias("revenue"),
-        dec(F.sum(F.col("freight_value") * weight), 30, 2).alias("freight"),
-        F.sum(weight).alias("rows"),
-        F.sum("score_sum").alias("score_sum"),
-        F.sum("score_n").alias("score_n"),
+        dec(F.sum(F.col("price_sum") * weight), 30, 2).alias("revenue"),
+        dec(F.sum(F.col("freight_sum") * weight), 30, 2).alias("freight"),
+        F.sum(lines * weight).alias("rows"),
+        F.sum(lines * F.col("score_sum")).alias("score_sum"),
+        F.sum(lines * F.col("score_n")).alias("score_n"),
     )
 
 
@@ -267,8 +279,8 @@ def category_revenue_dedup(m: Marketplace, top_rank: int = 10, limit: int = 30)
     g = items.groupBy("category").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.countDistinct("seller_id").alias("unique_sellers"),
-        dec(F.sum("price"), 30, 2).alias("revenue"),
-        F.count(F.lit(1)).alias("rows"),
+        dec(F.sum("price_sum"), 30, 2).alias("revenue"),
+        F.sum("lines").alias("rows"),
     ).join(scores, "category", "left")
     score = rounded(F.try_divide(F.col("score_total"), dec(F.col("scored_orders"), 22, 0)), 2)
     return _ranked_categories(g, top_rank, limit, score)
