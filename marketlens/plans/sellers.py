@@ -43,10 +43,13 @@ def seller_review_grain(m, with_people: bool = False, fanout: bool = True) -> Da
                   .withColumnRenamed("customer_unique_id", "buyer"))
     else:
         orders = orders.withColumn("buyer", F.col("customer_id"))
-    per_order = (m.order_items.groupBy("seller_id", "order_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"))
-        .join(orders, "order_id")
-        .join(reviews_by_order(m.order_reviews), "order_id", "left"))
+    # Join on order_id first: the roll-up per (order, seller) then reuses that
+    # partitioning (no shuffle of its own), and so does the review roll-up join.
+    per_order = (m.order_items.select("order_id", "seller_id", "price")
+                 .join(orders, "order_id")
+                 .groupBy("order_id", "seller_id", "buyer", "fulfil_us").agg(
+                     F.count(F.lit(1)).alias("lines"), F.sum("price").alias("price_sum"))
+                 .join(reviews_by_order(m.order_reviews), "order_id", "left"))
     if fanout:
         w = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
         score_sum = F.col("lines") * F.coalesce(F.col("score_sum"), F.lit(0))
