@@ -37,12 +37,18 @@ def _delivered_dated(m, dated: bool = True) -> DataFrame:
         delay_micros().alias("delay_us"))
 
 
-def _lines_with_seller(m) -> DataFrame:
-    """Item lines whose seller exists, counted per (order, seller state)."""
-    sellers = m.sellers.select("seller_id", "seller_state")
-    return (m.order_items.select("order_id", "seller_id")
-            .join(sellers, "seller_id")
-            .groupBy("order_id", "seller_state").agg(F.count(F.lit(1)).alias("lines")))
+def _order_lines_by_seller(m, orders: DataFrame) -> DataFrame:
+    """The given orders' item lines whose seller exists, counted per (order,
+    seller) with the seller's state and the order's columns.
+
+    Lines meet their order first (partitioned by order_id, where the count per
+    (order, seller) needs no shuffle of its own); only those per-seller counts
+    then move for the seller join.
+    """
+    keys = orders.columns + ["seller_id"]
+    counted = (m.order_items.select("order_id", "seller_id").join(orders, "order_id")
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")))
+    return counted.join(m.sellers.select("seller_id", "seller_state"), "seller_id")
 
 
 # --------------------------------------------------------------------------- by state
@@ -67,8 +73,7 @@ def delivery_by_state(m, severe_days: int = 7) -> DataFrame:
     """Delivery speed and punctuality per customer state over item lines of
     delivered, dated orders whose customer and sellers exist."""
     orders = _delivered_dated(m).join(m.customers.select("customer_id", "customer_state"), "customer_id")
-    lines = _lines_with_seller(m).groupBy("order_id").agg(F.sum("lines").alias("lines"))
-    rows = orders.join(lines, "order_id")
+    rows = _order_lines_by_seller(m, orders)
     g = _state_delivery_totals(rows, F.col("lines"), severe_days)
     out = g.select(
         "customer_state",
@@ -298,7 +303,7 @@ def delay_heatmap(m) -> DataFrame:
     orders with a delivery date; lines without an estimate do not enter the mean."""
     orders = (_delivered_dated(m, dated=False)
               .join(m.customers.select("customer_id", "customer_state"), "customer_id"))
-    rows = orders.join(_lines_with_seller(m), "order_id")
+    rows = _order_lines_by_seller(m, orders)
     t, w = F.col("delay_us"), F.col("lines")
     g = rows.groupBy("seller_state", "customer_state").agg(
         F.sum(F.when(t.isNotNull(), dec(t, 20, 0) * w)).alias("delay_sum"),
