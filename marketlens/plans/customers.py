@@ -1,10 +1,10 @@
 """Customer analyses: RFM scoring, retention and purchase frequency.
 
 People are ``customer_unique_id``; ``customer_id`` is issued per order. RFM tiles
-rank every person, so they use the distributed tile operator (a range sort and a
-checkpoint per ordering) rather than a window that would pull all people into one
-task. The score direction of each tile is a preset, because the project's reports
-disagree on which end is best:
+rank every person, so beyond a checked size they use the distributed tile operator
+(a range sort and a checkpoint per ordering) rather than a window that would pull
+all people into one task. The score direction of each tile is a preset, because
+the analysis and the two report forms each rank a different end first:
 
 ========================  ==============================  ==========  ==========
 scoring                   recency tiles order             frequency   monetary

@@ -81,7 +81,7 @@ def load_dataset(spark: SparkSession, source_dir: str, target_dir: str, fmt: str
 # --------------------------------------------------------------------------- analyses
 
 def analysis_datasets(m: Marketplace, as_of: str = customers.DEFAULT_AS_OF):
-    """The eight core analyses, in the order the analysis script runs them."""
+    """The eight core analyses, in their customary order."""
     return [
         ("monthly_gmv", lambda: revenue.monthly_gmv(m)),
         ("category_revenue", lambda: revenue.category_revenue(m)),
@@ -103,7 +103,7 @@ def run_analyses(m: Marketplace, target: str, as_of: str = customers.DEFAULT_AS_
 # --------------------------------------------------------------------------- reports
 
 def report_datasets(m: Marketplace, compact: bool = False):
-    """Sheet name and builder of each report dataset, in workbook order."""
+    """Dataset name and builder of each report dataset, in report order."""
     if compact:
         return [
             ("1_Monthly_GMV", lambda: revenue.report_monthly_gmv(m)),
