@@ -199,3 +199,20 @@ def test_seller_figures_without_fanout(spark):
     assert with_fanout.avg_review_score == 3.75
     # Each line once with its order's mean: (4.5 + 3 + 3) / 3.
     assert without.avg_review_score == 3.5
+
+
+def test_planted_constraint_violations(spark):
+    from marketlens.plans import quality
+    # Made-up rows: a duplicated order key, an item of an unknown order, a score of 6, a NULL price.
+    o1 = order("o1", "c1")
+    bad_item = ("o-missing", 1, "prod-1", "sel-1", None, None, d(1))
+    m = make_market(spark, customers=[customer("c1")], sellers=[seller("sel-1")], products=[product("prod-1")],
+                    orders=[o1, o1], order_items=[item("o1", 1), bad_item],
+                    order_reviews=[review("r1", "o1", 6)])
+    keys = {r.table_name: r for r in quality.check_keys(m).collect()}
+    assert (keys["market_orders"].duplicated_values, keys["market_orders"].extra_rows) == (1, 1)
+    refs = {(r.child_table, r.child_column): r.orphan_rows for r in quality.check_references(m).collect()}
+    assert refs[("order_items", "order_id")] == 1
+    cols = {(r.table_name, r.column_name, r.rule): r.violations for r in quality.check_columns(m).collect()}
+    assert cols[("order_reviews", "review_score", "range")] == 1
+    assert cols[("order_items", "price", "not_null")] == 1
