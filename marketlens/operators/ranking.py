@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +43,15 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """
     ensure_checkpoint_dir(df.sparkSession)
     n = _range_partitions(df)
-    numbered = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    sorted_rows = (df.repartitionByRange(n, *order)
+                   .sortWithinPartitions(*order)
+                   .withColumn("_part", F.spark_partition_id())
+                   .withColumn("_mono", F.monotonically_increasing_id())
+                   # Kept while the checkpoint is written, so that each range is
+                   # sorted once, not again by the job that writes the files.
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+    numbered = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
