@@ -90,3 +90,11 @@ def test_declared_schema_matches_stored_tables(spark):
         other = getattr(discovered, name)
         assert df.dtypes == other.dtypes, name
         assert df.count() == other.count()
+
+
+def test_coerce_timestamps_ignores_absent_columns(spark):
+    from marketlens.sources.files import coerce_timestamps
+    df = spark.createDataFrame([("2018-01-02 03:04:05", "x"), ("bad", "y")], "a string, b string")
+    out = coerce_timestamps(df, ["a", "missing"])
+    assert dict(out.dtypes)["a"] == "timestamp_ntz" and "missing" not in out.columns
+    assert [r.a for r in out.orderBy("b").collect()] == [dt.datetime(2018, 1, 2, 3, 4, 5), None]
