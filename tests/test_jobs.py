@@ -53,6 +53,7 @@ def test_snapshot_partitions_orders_by_year(market):
 def test_publish_marts_registers_views(market):
     names = [r.view_name for r in jobs.publish_marts(market).collect()]
     assert names == sorted(["v_orders_full", "v_seller_metrics", "v_category_performance", "v_geo_orders"])
+    assert [r.view_name for r in jobs.list_marts(market.spark).collect()] == names
     assert_matches_sql(market.spark.sql("SELECT * FROM v_geo_orders"), marts.GEO_ORDERS_SQL)
 
 
