@@ -71,3 +71,20 @@ def test_geo_mart_joins_zip_rollups_not_points(spark):
         chain = _ancestors(logical, i)
         first_join = next(k for k, ln in enumerate(chain) if ln.startswith("Join"))
         assert any(ln.startswith("Aggregate") for ln in chain[:first_join])
+
+
+@pytest.mark.parametrize("fn,keys", [(q.category_revenue, "order_id#\\d+, product_id#\\d+, seller_id#\\d+"),
+                                     (q.report_seller_performance, "order_id#\\d+, seller_id#\\d+")],
+                         ids=["category_lines", "seller_lines"])
+def test_line_rollups_reuse_the_order_partitioning(spark, fn, keys):
+    from compare import SF
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # plan as for large tables
+    try:
+        lines = plan_of(fn(spark, SF)).split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    partial = [i for i, ln in enumerate(lines)
+               if re.search(r"HashAggregate\(keys=\[" + keys, ln) and "partial_count" in ln]
+    assert partial
+    below = lines[partial[0] + 1].lstrip(" :+-")
+    assert below.startswith(("SortMergeJoin", "Project", "ShuffledHashJoin")), below
