@@ -30,8 +30,13 @@ SMALL_WINDOW_ROWS = 100_000
 
 
 def _range_partitions(df: DataFrame) -> int:
+    """The shuffle partition count, or the default parallelism when the setting
+    is not a number (some deployments use ``auto``)."""
     spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    if setting.isdigit():
+        return max(1, int(setting))
+    return max(1, spark.sparkContext.defaultParallelism)
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
