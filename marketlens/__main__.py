@@ -11,6 +11,7 @@ defaults. Examples::
     python -m marketlens dashboards --data /tables --target /out/dashboards
     python -m marketlens snapshot --data /tables --target /out/marts
     python -m marketlens query monthly_gmv --data /tables [--target /out/monthly_gmv]
+    python -m marketlens sql "SELECT * FROM v_geo_orders" --data /tables [--target /out/result]
 """
 
 from __future__ import annotations
@@ -46,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     q.add_argument("name", choices=QUERY_NAMES)
     q.add_argument("--data", required=True)
     q.add_argument("--target", default=None)
+    text = sub.add_parser("sql", help="run SQL text over the tables and marts and show or write the result")
+    text.add_argument("text")
+    text.add_argument("--data", required=True)
+    text.add_argument("--target", default=None)
     return p
 
 
@@ -54,8 +59,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master) if args.master else build_session()
     if args.command == "load":
         status = jobs.load_dataset(spark, args.source, args.target, fmt=args.format)
-    elif args.command == "query":
-        df = getattr(queries, args.name)(spark, args.data)
+    elif args.command in ("query", "sql"):
+        df = (queries.run_sql(spark, args.data, args.text) if args.command == "sql"
+              else getattr(queries, args.name)(spark, args.data))
         if args.target:
             df.write.mode("overwrite").parquet(args.target)
             return 0

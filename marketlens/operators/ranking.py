@@ -1,78 +1,39 @@
-"""Global positions, tiles and ranks without funnelling rows into one task.
+"""Tiles and ranks without funnelling rows into one task.
 
 ``Window.orderBy`` with no partition key moves every row to a single task. That is
 fine for a few hundred months, states or categories, and wrong for people or
-sellers. Here the rows are range-partitioned on a total order (the sort key plus an
-entity key that breaks ties), sorted inside each partition, and numbered locally.
-The numbered rows are checkpointed to the session's reliable checkpoint folder:
-range bounds come from sampling, so a recomputation after a lost executor could
-cut the ranges differently; the checkpoint freezes one numbering. Per-partition
-row counts (one row per partition, a bound set by the partition count) are then
-turned into offsets and broadcast back.
-
-``with_ntiles`` puts a size check in front: inputs whose exact row count is within
-a configured bound are tiled with plain windows, larger ones distributed.
+sellers. ``with_ntiles`` counts instead: rows are counted per cell of equal sort
+value and equal start of the key, the cells' counts are added up in order, and
+each row is numbered within its own cell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from ..session import ensure_checkpoint_dir
+SORT_VALUE = DecimalType(38, 18)
+# Splits each doubling of a sort value into so many bands.
+BANDS_PER_DOUBLING = 1024
+# Rows with equal sort values are split by so many first characters of the key.
+KEY_START = 3
 
-# Largest row count that may be ordered inside a single window task. Groups of
-# months, states, categories or tiles stay far below it.
-SMALL_WINDOW_ROWS = 100_000
 
+def rising(value: Column, nulls_first: bool = True) -> Column:
+    """A sort value that puts small values first."""
+    far = F.lit(("-" if nulls_first else "") + "9" * 19).cast(SORT_VALUE)
+    return F.coalesce(value.cast(SORT_VALUE), far)
 
-def _range_partitions(df: DataFrame) -> int:
-    """The shuffle partition count, or the default parallelism when the setting
-    is not a number (some deployments use ``auto``)."""
-    spark = df.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
-    if setting.isdigit():
-        return max(1, int(setting))
-    return max(1, spark.sparkContext.defaultParallelism)
 
+def falling(value: Column, nulls_first: bool = False) -> Column:
+    """A sort value that puts large values first."""
+    return rising(-value.cast(SORT_VALUE), nulls_first)
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position",
-                  total: str | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ``order``.
 
-    ``order`` must be a total order (end it with a unique key); ties would make
-    the numbering arbitrary. With ``total`` the row count is added too.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    n = _range_partitions(df)
-    sorted_rows = (df.repartitionByRange(n, *order)
-                   .sortWithinPartitions(*order)
-                   .withColumn("_part", F.spark_partition_id())
-                   .withColumn("_mono", F.monotonically_increasing_id())
-                   # Kept while the checkpoint is written, so that each range is
-                   # sorted once, not again by the job that writes the files.
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-    numbered = sorted_rows.checkpoint(eager=True)
-    sorted_rows.unpersist()
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    every = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(every) - F.col("_n")).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"))
-    # One row per partition: a proven bound, so broadcast.
-    out = numbered.join(F.broadcast(offsets), "_part")
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    out = out.withColumn(name, F.col("_offset") + local)
-    if total:
-        out = out.withColumn(total, F.col("_total"))
-    return out.drop("_part", "_mono", "_offset", "_total")
-
-
-def tile_of(position: Column, total: Column, k: int) -> Column:
+def tile_of(position: Column, total: Column, k: int | Column) -> Column:
     """``ntile(k)`` from a 0-based position among ``total`` rows.
 
     Tiles differ in size by at most one and earlier tiles are the larger ones.
@@ -85,12 +46,36 @@ def tile_of(position: Column, total: Column, k: int) -> Column:
         .otherwise(r + F.floor((position - big) / safe_q) + 1).cast("int")
 
 
-def with_ntile(df: DataFrame, k: int, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``ntile(k)`` over ``order`` (a total order) computed in parallel."""
-    pos = f"_{name}_pos"
-    tot = f"_{name}_total"
-    out = with_position(df, order, pos, total=tot)
-    return out.withColumn(name, tile_of(F.col(pos), F.col(tot), k)).drop(pos, tot)
+def with_ntiles(df: DataFrame, key: str, tiles: Sequence[tuple[str, int, Column]]) -> DataFrame:
+    """Add several ``ntile`` columns, each ``(name, k, sort value)``; ties go by ``key``.
+
+    ``key`` is a unique string column; sort values come from ``rising`` or ``falling``.
+    Everything stays lazy. Bands follow the order of sort values and their number does
+    not grow with the rows, so only their totals are added up in one task.
+    """
+    values = F.array(*(F.struct(F.lit(i).alias("_tile"), value.alias("_value")) for i, (_, _, value) in enumerate(tiles)))
+    size = F.log2(F.abs("_value").cast("double") + 1)
+    rows = (df.select(F.col(key).alias("_key"), F.inline(values))
+            .withColumns({"_band": F.signum("_value") * F.floor(size * BANDS_PER_DOUBLING),
+                          "_start": F.coalesce(F.substring("_key", 1, KEY_START), F.lit(""))}))
+    cells = rows.groupBy("_tile", "_band", "_value", "_start").agg(F.count(F.lit(1)).alias("_n"))
+    bands = cells.groupBy("_tile", "_band").agg(F.sum("_n").alias("_n"))
+    one_tile = Window.partitionBy("_tile")
+    bands = bands.select(
+        F.col("_tile").alias("_band_tile"), F.col("_band").alias("_band_of"),
+        (F.sum("_n").over(one_tile.orderBy("_band")) - F.col("_n")).alias("_before_band"),
+        F.sum("_n").over(one_tile).alias("_total"))
+    in_band = Window.partitionBy("_tile", "_band").orderBy("_value", "_start")
+    offsets = (cells.withColumn("_before_cell", F.sum("_n").over(in_band) - F.col("_n"))
+               .join(bands, (F.col("_tile") == F.col("_band_tile")) & (F.col("_band") == F.col("_band_of")))
+               .select("_tile", "_value", "_start", (F.col("_before_band") + F.col("_before_cell")).alias("_offset"), "_total"))
+    in_cell = Window.partitionBy("_tile", "_value", "_start").orderBy("_key")
+    position = F.col("_offset") + F.row_number().over(in_cell) - 1
+    k = F.array(*(F.lit(k) for _, k, _ in tiles))[F.col("_tile")]
+    numbered = rows.join(offsets, ["_tile", "_value", "_start"]).select("_key", "_tile", tile_of(position, F.col("_total"), k).alias("_t"))
+    found = numbered.groupBy("_key").agg(
+        *(F.max(F.when(F.col("_tile") == i, F.col("_t"))).alias(name) for i, (name, _, _) in enumerate(tiles)))
+    return df.join(found, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
 
 
 def small_rank(order: Sequence[Column]) -> Column:
@@ -101,29 +86,3 @@ def small_rank(order: Sequence[Column]) -> Column:
 def small_total(col: Column) -> Column:
     """Sum over the whole of a small grouped result."""
     return F.sum(col).over(Window.partitionBy())
-
-
-# Session setting: the largest row count tiled inside one task (see ``with_ntiles``).
-SINGLE_TASK_ROWS_CONF = "marketlens.tiles.singleTaskMaxRows"
-
-
-def single_task_limit(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get(SINGLE_TASK_ROWS_CONF, str(SMALL_WINDOW_ROWS)))
-
-
-def with_ntiles(df: DataFrame, tiles: Sequence[tuple[str, int, Sequence[Column]]]) -> DataFrame:
-    """Add several ``ntile`` columns, each ``(name, k, order)`` over a total order.
-
-    The input is checkpointed once (it is usually an aggregate, and every tile
-    reads it) and counted exactly. Up to the session's single-task limit
-    (``marketlens.tiles.singleTaskMaxRows``, default 100,000 rows) the tiles are
-    plain windows: a proven bound on what one task sorts. Beyond it each tile is
-    computed by the distributed range-sort numbering of ``with_ntile``.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    if base.count() <= single_task_limit(base):
-        return base.withColumns({name: F.ntile(k).over(Window.orderBy(*order)) for name, k, order in tiles})
-    for name, k, order in tiles:
-        base = with_ntile(base, k, order, name)
-    return base

@@ -27,9 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exact import dec, mean, pct, rounded, sum_where
-from ..functions.orders import is_active, month_start
+from ..functions.orders import is_active, micros_between, month_start
 from ..functions.sqltext import cents, rdiv, rmoney, rpct
-from ..operators.ranking import small_total, with_ntiles
+from ..operators.ranking import falling, rising, small_total, with_ntiles
 from ..operators.rollups import payments_by_order
 
 DEFAULT_AS_OF = "2018-10-17"
@@ -69,27 +69,26 @@ def segment(r: Column, f: Column, mo: Column) -> Column:
             .otherwise(POTENTIAL))
 
 
-def _orders_for(scoring: str):
-    pid = F.col("customer_unique_id")
-    last, freq = F.col("last_purchase"), F.col("frequency")
-    money = F.round(F.col("monetary_x"), 2)
+def _sort_values(scoring: str) -> tuple[Column, Column, Column]:
+    """What recency, frequency and monetary tiles sort by."""
+    last = micros_between(F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), "last_purchase")
+    freq, money = F.col("frequency"), F.round(F.col("monetary_x"), 2)
     if scoring == "analysis":
-        return [last.desc_nulls_first(), pid], [freq.asc(), pid], [money.asc(), pid]
+        return falling(last, nulls_first=True), rising(freq), rising(money)
     if scoring == "conventional":
-        return [last.asc_nulls_first(), pid], [freq.asc(), pid], [money.asc(), pid]
+        return rising(last), rising(freq), rising(money)
     if scoring == "report":
-        return ([last.desc_nulls_first(), pid], [freq.desc(), pid],
-                [F.col("monetary_x").desc(), pid])
+        return falling(last, nulls_first=True), falling(freq), falling(F.col("monetary_x"))
     if scoring == "report_days":
-        return [F.col("recency_days").asc_nulls_last(), pid], [freq.desc(), pid], [money.desc(), pid]
+        return rising(F.col("recency_days"), nulls_first=False), falling(freq), falling(money)
     raise ValueError(f"unknown scoring {scoring!r}; choose one of {SCORINGS}")
 
 
 def scored_people(m, as_of: str = DEFAULT_AS_OF, scoring: str = "analysis") -> DataFrame:
     """People with r, f and m quintile scores and a segment."""
-    r_order, f_order, m_order = _orders_for(scoring)
-    p = with_ntiles(rfm_people(m, as_of), [("r_score", 5, r_order), ("f_score", 5, f_order),
-                                           ("m_score", 5, m_order)])
+    recency, frequency, monetary = _sort_values(scoring)
+    p = with_ntiles(rfm_people(m, as_of), "customer_unique_id",
+                    [("r_score", 5, recency), ("f_score", 5, frequency), ("m_score", 5, monetary)])
     return p.withColumn("rfm_segment", segment(F.col("r_score"), F.col("f_score"), F.col("m_score")))
 
 

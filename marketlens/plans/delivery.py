@@ -182,13 +182,13 @@ def review_vs_delay(m, edges: tuple[int, int] = (3, 7)) -> DataFrame:
     g = _bucket_totals(m, True, edges=edges)
     # Four bucket rows: the overall mean comes from their sums, not a second scan.
     total_s, total_n = small_total(F.col("s")), small_total(F.col("sn"))
-    diff_num = dec(F.col("s"), 20, 0) * dec(total_n, 20, 0) - dec(total_s, 20, 0) * dec(F.col("sn"), 20, 0)
-    diff_den = dec(F.col("sn"), 20, 0) * dec(total_n, 20, 0)
+    own_mean, overall_mean = (F.try_divide(dec(s, 20, 0), dec(n, 20, 0))
+                              for s, n in ((F.col("s"), F.col("sn")), (total_s, total_n)))
     return g.select(
         "delivery_bucket",
         F.col("n").cast("long").alias("order_count"),
         mean(F.col("s"), F.col("sn"), 3).alias("avg_review_score"),
-        rounded(F.try_divide(dec(diff_num, 30, 0), dec(diff_den, 22, 0)), 3).alias("score_vs_overall_avg"),
+        rounded(own_mean - overall_mean, 3).alias("score_vs_overall_avg"),
         pct(F.col("ones"), F.col("n"), 1).alias("pct_1_star"),
         pct(F.col("fives"), F.col("n"), 1).alias("pct_5_star"),
     ).orderBy(F.col("avg_review_score").desc_nulls_last())

@@ -21,7 +21,7 @@ from ..functions.exact import dec, mean, mean_days, pct, rounded
 from ..functions.orders import (category_name, day_of_week_sunday0, delay_micros, delivery_micros,
                                 is_active, month_start, promised_micros, week_start)
 from ..functions.sqltext import cents, micros, rdays, rdiv, rint, rmoney, rpct
-from ..operators.ranking import small_total, with_ntiles
+from ..operators.ranking import falling, small_total, with_ntiles
 from ..operators.rollups import (items_by_order, order_mean_review, payments_by_order, points_by_zip,
                                  reviews_by_order)
 from .revenue import category_review_grain
@@ -117,14 +117,13 @@ SELLER_METRICS_COLUMNS = [
 def seller_metrics_frame(m, min_orders: int = 5, quartiles: bool = True) -> DataFrame:
     """The seller mart with exact rounded revenue ``_revenue2`` and score ``_score3``.
 
-    Quartiles need a global ordering of sellers (a range sort and a checkpoint
-    each, run when the frame is built); readers that do not use them pass
+    Quartiles need a global ordering of sellers; readers that do not use them pass
     ``quartiles=False`` and get NULL quartile columns instead.
     """
     s = _seller_figures(seller_review_grain(m, with_people=True)).where(F.col("total_orders") >= min_orders)
     if quartiles:
-        s = with_ntiles(s, [("revenue_quartile", 4, [F.col("_revenue").desc(), F.col("seller_id")]),
-                            ("quality_quartile", 4, [F.col("_score").desc_nulls_first(), F.col("seller_id")])])
+        s = with_ntiles(s, "seller_id", [("revenue_quartile", 4, falling(F.col("_revenue"))),
+                                         ("quality_quartile", 4, falling(F.col("_score"), nulls_first=True))])
     else:
         s = s.withColumns({"revenue_quartile": F.lit(None).cast("int"), "quality_quartile": F.lit(None).cast("int")})
     return s.select(*SELLER_METRICS_COLUMNS,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.exact import dec, mean, mean_days, pct, rounded
 from ..functions.orders import fulfilment_micros, is_delivered
 from ..functions.sqltext import cents, micros, rdays, rdiv, rmoney, rpct
-from ..operators.ranking import small_rank, small_total, with_ntiles
+from ..operators.ranking import falling, small_rank, small_total, with_ntiles
 from ..operators.rollups import reviews_by_order
 
 # Seller segment labels by (revenue, quality) quartile.
@@ -110,8 +110,8 @@ def seller_ranking(m, min_orders: int = 10, limit: int = 50, fanout: bool = True
     more revenue than a listed one is itself listed, so the rank is the global one.
     """
     s = _seller_figures(seller_review_grain(m, fanout=fanout)).where(F.col("total_orders") >= min_orders)
-    s = with_ntiles(s, [("revenue_quartile", 4, [F.col("gross_revenue").desc(), F.col("seller_id")]),
-                        ("quality_quartile", 4, [F.col("avg_review_score").desc_nulls_first(), F.col("seller_id")])])
+    s = with_ntiles(s, "seller_id", [("revenue_quartile", 4, falling(F.col("gross_revenue"))),
+                                     ("quality_quartile", 4, falling(F.col("avg_review_score"), nulls_first=True))])
     top = s.orderBy(F.col("gross_revenue").desc(), "seller_id").limit(limit)
     out = top.select(
         small_rank([F.col("gross_revenue").desc()]).alias("revenue_rank"),
@@ -132,18 +132,6 @@ def report_seller_performance(m, min_orders: int = 10, limit: int = 50) -> DataF
                     "avg_review_score", "avg_fulfillment_days"))
 
 
-def seller_metrics(m, min_orders: int = 5) -> DataFrame:
-    """The seller mart: figures over delivered orders whose customer exists, for
-    sellers with at least ``min_orders`` orders, with quartiles on unrounded
-    revenue and score (a missing score first, ties by seller id)."""
-    s = _seller_figures(seller_review_grain(m, with_people=True)).where(F.col("total_orders") >= min_orders)
-    s = with_ntiles(s, [("revenue_quartile", 4, [F.col("_revenue").desc(), F.col("seller_id")]),
-                        ("quality_quartile", 4, [F.col("_score").desc_nulls_first(), F.col("seller_id")])])
-    return s.select("seller_id", "seller_state", "seller_city", "total_orders", "unique_customers",
-                    "gross_revenue", "avg_item_price", "avg_review_score", "avg_fulfillment_days",
-                    "revenue_quartile", "quality_quartile")
-
-
 def seller_concentration(m, tiles: int = 10) -> DataFrame:
     """Share of delivered item revenue held by each revenue tile of sellers
     (tile 1 holds the top sellers)."""
@@ -151,7 +139,7 @@ def seller_concentration(m, tiles: int = 10) -> DataFrame:
     per_seller = (m.order_items.select("order_id", "seller_id", "price")
                   .join(delivered, "order_id")
                   .groupBy("seller_id").agg(dec(F.sum("price"), 30, 2).alias("revenue")))
-    tiled = with_ntiles(per_seller, [("tile", tiles, [F.col("revenue").desc(), F.col("seller_id")])])
+    tiled = with_ntiles(per_seller, "seller_id", [("tile", tiles, falling(F.col("revenue")))])
     g = tiled.groupBy("tile").agg(F.count(F.lit(1)).alias("sellers"),
                                   dec(F.sum("revenue"), 30, 2).alias("revenue"))
     # One row per tile: small windows.

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .plans import (catalog, customers, dashboards, delivery, jobs, marts, profiling, quality, revenue,
                     sellers)
 from .session import work_dir
-from .sources.tables import Marketplace, read_marketplace
+from .sources.tables import Marketplace, read_marketplace, read_present_tables
 
 
 def _m(spark: SparkSession, data_dir: str) -> Marketplace:
@@ -185,7 +185,7 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.validate_row_counts(spark, quality.marketplace_tables(_m(spark, data_dir)))
+    return quality.validate_row_counts(spark, read_present_tables(spark, data_dir))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +297,9 @@ FROM market_orders GROUP BY 1, 2 ORDER BY 1, 2
 """
 
 
-def run_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the tables and run a caller-style SQL statement over them."""
-    catalog.register_tables(_m(spark, data_dir))
-    return catalog.run_sql(spark, STATUS_BY_MONTH_SQL)
+def run_sql(spark: SparkSession, data_dir: str, text: str = STATUS_BY_MONTH_SQL) -> DataFrame:
+    """Register the tables and marts and run the caller's SQL text over them."""
+    m = _m(spark, data_dir)
+    catalog.register_tables(m)
+    jobs.publish_marts(m)
+    return catalog.run_sql(spark, text)

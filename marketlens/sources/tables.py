@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -204,3 +205,16 @@ def read_marketplace(spark: SparkSession, base: str, declared_schema: bool = Tru
         return reader.parquet(table_path(base, spec))
 
     return Marketplace(**{spec.name: read(spec) for spec in TABLE_SPECS})
+
+
+def read_present_tables(spark: SparkSession, base: str) -> dict[str, DataFrame | None]:
+    """The tables stored under ``base`` by stored name; None for one that is absent."""
+    found: dict[str, DataFrame | None] = {}
+    for spec in TABLE_SPECS:
+        try:
+            found[spec.source] = spark.read.schema(spec.schema).parquet(table_path(base, spec))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            found[spec.source] = None
+    return found

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import ODD, SF, assert_matches_sql
-from marketlens.plans import customers, delivery, sellers
+from marketlens.plans import customers, delivery, sellers, marts
 from marketlens.sources.tables import read_marketplace
 
 CASES = [
@@ -16,7 +16,7 @@ CASES = [
     (delivery.delay_heatmap, delivery.DELAY_HEATMAP_SQL),
     (sellers.seller_ranking, sellers.SELLER_RANKING_SQL),
     (sellers.report_seller_performance, sellers.REPORT_SELLER_PERFORMANCE_SQL),
-    (sellers.seller_metrics, sellers.SELLER_METRICS_SQL),
+    (marts.seller_metrics, sellers.SELLER_METRICS_SQL),
     (sellers.seller_concentration, sellers.SELLER_CONCENTRATION_SQL),
     (customers.rfm_scores, customers.RFM_SCORES_SQL),
     (customers.rfm_scores_conventional, customers.RFM_SCORES_CONVENTIONAL_SQL),
@@ -34,22 +34,6 @@ def test_matches_sql(spark, folder, op, sql):
     assert_matches_sql(op(read_marketplace(spark, folder)), sql, folder)
 
 
-@pytest.mark.parametrize("op,sql", [(customers.rfm_scores, customers.RFM_SCORES_SQL),
-                                    (customers.report_rfm_segments_days, customers.REPORT_RFM_SEGMENTS_DAYS_SQL),
-                                    (sellers.seller_ranking, sellers.SELLER_RANKING_SQL),
-                                    (sellers.seller_metrics, sellers.SELLER_METRICS_SQL),
-                                    (sellers.seller_concentration, sellers.SELLER_CONCENTRATION_SQL)],
-                         ids=["rfm_scores", "rfm_segments_days", "seller_ranking", "seller_metrics",
-                              "seller_concentration"])
-def test_distributed_tiles_match_sql(spark, op, sql):
-    from marketlens.operators.ranking import SINGLE_TASK_ROWS_CONF
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")  # force the distributed numbering
-    try:
-        assert_matches_sql(op(read_marketplace(spark, ODD)), sql, ODD)
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
-
-
 @pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
 def test_heatmap_wide_matches_pivot_sql(spark, folder):
     assert_matches_sql(delivery.delay_heatmap_wide(read_marketplace(spark, folder)),

@@ -24,10 +24,10 @@ def test_independent_of_session_time_zone(spark, op):
 
 def test_independent_of_partitioning(spark):
     m = read_marketplace(spark, ODD)
-    base = [tuple(r) for r in sellers.seller_metrics(m).collect()]
+    base = [tuple(r) for r in marts.seller_metrics(m).collect()]
     spark.conf.set("spark.sql.shuffle.partitions", "11")
     try:
-        other = [tuple(r) for r in sellers.seller_metrics(m).collect()]
+        other = [tuple(r) for r in marts.seller_metrics(m).collect()]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert_rows_equal(other, base)

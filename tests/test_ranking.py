@@ -6,29 +6,21 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.ranking import tile_of, with_ntile, with_position
+from marketlens.operators.ranking import falling, rising, tile_of, with_ntiles
 
 
-@pytest.mark.parametrize("k", [4, 5, 10])
-@pytest.mark.parametrize("parts", [1, 3, 7])
-def test_ntile_matches_window(spark, k, parts):
-    df = spark.range(0, 103).select(F.col("id"), (F.col("id") % 7).alias("v")).repartition(parts)
-    order = [F.col("v").desc(), F.col("id")]
-    ours = {r.id: r.t for r in with_ntile(df, k, order, "t").collect()}
-    ref = {r.id: r.t for r in df.select("id", F.ntile(k).over(Window.orderBy(*order)).alias("t")).collect()}
-    assert ours == ref
-
-
-def test_positions_are_a_permutation(spark):
-    df = spark.range(0, 57).repartition(5)
-    pos = sorted(r.p for r in with_position(df, [F.col("id").desc()], "p").collect())
-    assert pos == list(range(57))
-
-
-def test_ten_in_four_tiles(spark):
-    df = spark.range(0, 10)
-    sizes = with_ntile(df, 4, [F.col("id")], "t").groupBy("t").count().orderBy("t").collect()
-    assert [r["count"] for r in sizes] == [3, 3, 2, 2]
+@pytest.mark.parametrize("rows", [0, 1, 10, 211])
+@pytest.mark.parametrize("k", [4, 5])
+def test_tiles_match_window(spark, rows, k):
+    df = spark.range(0, rows).repartition(3).select(
+        F.lpad(F.col("id").cast("string"), 5, "0").alias("key"),
+        F.when(F.col("id") % 11 > 0, (F.col("id") % 7 - 3) * 1.25).alias("v"), F.lit(1).alias("same"))
+    ours = with_ntiles(df, "key", [("a", k, falling(F.col("v"), nulls_first=True)), ("b", 4, rising(F.col("v"))),
+                                   ("c", k, rising(F.col("same")))])
+    want = df.select("key", F.ntile(k).over(Window.orderBy(F.col("v").desc_nulls_first(), "key")).alias("a"),
+                     F.ntile(4).over(Window.orderBy(F.col("v").asc_nulls_first(), "key")).alias("b"),
+                     F.ntile(k).over(Window.orderBy("key")).alias("c"))
+    assert sorted(ours.select("key", "a", "b", "c").collect()) == sorted(want.collect())
 
 
 @settings(max_examples=40, deadline=None)
@@ -42,19 +34,3 @@ def test_tile_formula_sizes(spark, n, k):
     rows = spark.range(0, n).select(tile_of(F.col("id"), F.lit(n), k).alias("t")).orderBy("id").collect() \
         if n else []
     assert [row.t for row in rows] == expected[:n]
-
-
-@pytest.mark.parametrize("limit", ["0", "100000"], ids=["distributed", "single_task"])
-def test_with_ntiles_paths_agree(spark, limit):
-    from marketlens.operators.ranking import SINGLE_TASK_ROWS_CONF, with_ntiles
-    df = spark.range(0, 211).select(F.col("id"), (F.col("id") % 5).alias("v"), (F.col("id") % 3).alias("w"))
-    spec = [("a", 4, [F.col("v").desc(), F.col("id")]), ("b", 5, [F.col("w"), F.col("id").desc()])]
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, limit)
-    try:
-        got = {r.id: (r.a, r.b) for r in with_ntiles(df, spec).collect()}
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
-    want = {r.id: (r.a, r.b) for r in df.select(
-        "id", F.ntile(4).over(Window.orderBy(F.col("v").desc(), F.col("id"))).alias("a"),
-        F.ntile(5).over(Window.orderBy(F.col("w"), F.col("id").desc())).alias("b")).collect()}
-    assert got == want
