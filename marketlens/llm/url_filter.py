@@ -109,9 +109,9 @@ def calibrate(scored: DataFrame) -> float:
     steps = scored.groupBy(F.floor(F.col("ratio") * RATIO_STEPS).alias("step")).agg(
         *(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in VERDICTS))
     below, everything = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy()
-    right = (F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(everything)
-             + 1 - F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(everything))
-    best = (steps.withColumn("right", F.try_add(right, F.lit(0.0))).where("right is not null")
+    blocked = F.try_divide(F.coalesce(F.sum("block").over(below), F.lit(0)), F.sum("block").over(everything))
+    allowed = F.try_divide(F.coalesce(F.sum("allow").over(below), F.lit(0)), F.sum("allow").over(everything))
+    best = (steps.withColumn("right", blocked - allowed).where("right is not null")
             .orderBy(F.desc("right"), "step").select("step").first())
     return best[0] / RATIO_STEPS if best else 0.0
 
