@@ -40,14 +40,12 @@ def _window_lines(plan: str) -> list[str]:
                          ids=["rfm_scores", "seller_metrics", "seller_concentration"])
 def test_no_single_task_window_over_entities(spark, fn):
     from compare import SF
-    from marketlens.operators.ranking import SINGLE_TASK_ROWS_CONF
-    spark.conf.set(SINGLE_TASK_ROWS_CONF, "0")  # as on large data: always distributed
-    try:
-        plan = plan_of(fn(spark, SF))
-    finally:
-        spark.conf.unset(SINGLE_TASK_ROWS_CONF)
-    for line in _window_lines(plan):
-        # Allowed windows run over per-partition counts or tiles, never over people or sellers.
+    lines = _window_lines(plan_of(fn(spark, SF)))
+    numbering = [line for line in lines if "_key#" in line]
+    assert numbering
+    for line in numbering:  # rows are numbered only within cells of equal value and key start
+        assert re.search(r"\[_tile#\d+, _value#\d+, _start#\d+\], \[_key#", line), line
+    for line in lines:
         assert "customer_unique_id" not in line and "seller_id" not in line, line
 
 
