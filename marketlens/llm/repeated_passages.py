@@ -230,8 +230,9 @@ def _evidence(documents: DataFrame) -> DataFrame:
     """``evidence_id, evidence``: each document's chains with the source words around them."""
     texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     seeds = store(texts.mapInArrow(_seeds, "doc_id long, place int, seed long"), "seeds")
-    sources = (seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
-               .where("source.doc_id < last"))
+    # Stored, so that the join reads both sides afresh and Spark can split a seed that very many documents hold.
+    sources = store(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
+                    .where("source.doc_id < last").select("seed", "source"), "sources")
     matches = (seeds.join(sources, "seed").where("doc_id > source.doc_id").groupBy("doc_id")
                .agg(F.collect_list(F.struct("source.doc_id", "source.place", F.col("place").alias("own"))).alias("matches")))
     chains = store(matches.mapInArrow(
