@@ -16,6 +16,7 @@ from ..functions.exact import MICROS_PER_DAY, count_where, dec, max_days, mean,
 from ..functions.orders import (delay_micros, delivery_micros, is_dated, is_delivered)
 from ..functions.sqltext import micros, rdays, rdiv, rpct
 from ..operators.ranking import small_total
+from ..session import store
 
 DAY = MICROS_PER_DAY
 
@@ -37,26 +38,24 @@ def _delivered_dated(m, dated: bool = True) -> DataFrame:
         delay_micros().alias("delay_us"))
 
 
-def _order_lines_by_seller(m, orders: DataFrame) -> DataFrame:
-    """The given orders' item lines whose seller exists, counted per (order,
-    seller) with the seller's state and the order's columns.
+def _order_lines(m, orders: DataFrame) -> DataFrame:
+    """The given orders' item lines, counted per (order, seller), with the order's columns.
 
-    Lines meet their order first (partitioned by order_id, where the count per
-    (order, seller) needs no shuffle of its own); only those per-seller counts
-    then move for the seller join.
+    Lines meet their order partitioned by order_id, where this count needs no shuffle of
+    its own. Callers sum up per seller and customer state before they join sellers, so a
+    seller with very many lines brings only a row per state to that join.
     """
     keys = orders.columns + ["seller_id"]
-    counted = (m.order_items.select("order_id", "seller_id").join(orders, "order_id")
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")))
-    return counted.join(m.sellers.select("seller_id", "seller_state"), "seller_id")
+    return (m.order_items.select("order_id", "seller_id").join(orders, "order_id")
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("lines")))
 
 
 # --------------------------------------------------------------------------- by state
 
-def _state_delivery_totals(rows: DataFrame, weight: Column, severe_days: int = 7) -> DataFrame:
+def _delivery_totals(rows: DataFrame, keys: list[str], weight: Column, severe_days: int = 7) -> DataFrame:
     d, t = F.col("delivery_us"), F.col("delay_us")
     w = weight
-    return rows.groupBy("customer_state").agg(
+    return rows.groupBy(*keys).agg(
         F.sum(w).alias("n"),
         F.sum(F.when(d.isNotNull(), dec(d, 20, 0) * w)).alias("delivery_sum"),
         F.sum(F.when(d.isNotNull(), w)).alias("delivery_n"),
@@ -73,8 +72,10 @@ def delivery_by_state(m, severe_days: int = 7) -> DataFrame:
     """Delivery speed and punctuality per customer state over item lines of
     delivered, dated orders whose customer and sellers exist."""
     orders = _delivered_dated(m).join(m.customers.select("customer_id", "customer_state"), "customer_id")
-    rows = _order_lines_by_seller(m, orders)
-    g = _state_delivery_totals(rows, F.col("lines"), severe_days)
+    totals = _delivery_totals(_order_lines(m, orders), ["seller_id", "customer_state"], F.col("lines"), severe_days)
+    sums = [c for c in totals.columns if c not in ("seller_id", "customer_state", "worst_us")]
+    g = (totals.join(m.sellers.select("seller_id"), "seller_id").groupBy("customer_state")
+         .agg(*(F.sum(c).alias(c) for c in sums), F.max("worst_us").alias("worst_us")))
     out = g.select(
         "customer_state",
         F.col("n").cast("long").alias("total_delivered"),
@@ -92,7 +93,7 @@ def delivery_by_state(m, severe_days: int = 7) -> DataFrame:
 def report_delivery_by_state(m) -> DataFrame:
     """Delivery speed and on-time rate per customer state, one row per order."""
     orders = _delivered_dated(m).join(m.customers.select("customer_id", "customer_state"), "customer_id")
-    g = _state_delivery_totals(orders, F.lit(1))
+    g = _delivery_totals(orders, ["customer_state"], F.lit(1))
     return g.select(
         "customer_state",
         F.col("n").cast("long").alias("total_delivered"),
@@ -303,11 +304,12 @@ def delay_heatmap(m) -> DataFrame:
     orders with a delivery date; lines without an estimate do not enter the mean."""
     orders = (_delivered_dated(m, dated=False)
               .join(m.customers.select("customer_id", "customer_state"), "customer_id"))
-    rows = _order_lines_by_seller(m, orders)
     t, w = F.col("delay_us"), F.col("lines")
-    g = rows.groupBy("seller_state", "customer_state").agg(
+    totals = _order_lines(m, orders).groupBy("seller_id", "customer_state").agg(
         F.sum(F.when(t.isNotNull(), dec(t, 20, 0) * w)).alias("delay_sum"),
         F.sum(F.when(t.isNotNull(), w)).alias("delay_n"))
+    g = (totals.join(m.sellers.select("seller_id", "seller_state"), "seller_id").groupBy("seller_state", "customer_state")
+         .agg(F.sum("delay_sum").alias("delay_sum"), F.sum("delay_n").alias("delay_n")))
     return g.select("seller_state", "customer_state",
                     mean_days(F.col("delay_sum"), F.col("delay_n"), 1).alias("avg_delay_days"))
 
@@ -330,7 +332,7 @@ def delay_heatmap_wide(m) -> DataFrame:
     """The delay heatmap as a matrix: one row per seller state, one column per
     customer state as stored (a NULL state is the column ``null``; states that
     differ only in case get a numeric suffix, so the table can be written)."""
-    long = delay_heatmap(m)
+    long = store(delay_heatmap(m), "delay_heatmap")
     # States are a small bounded set; naming them up front spares pivot a second job.
     states = sorted({r[0] for r in long.select("customer_state").distinct().collect()},
                     key=lambda s: (s is None, s or ""))

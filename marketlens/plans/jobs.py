@@ -172,11 +172,20 @@ MART_VIEWS = {
 
 def publish_marts(m: Marketplace) -> DataFrame:
     """Register the four marts as temporary views under fixed names (replacing
-    earlier definitions) and list them."""
+    earlier definitions) and list those registered.
+
+    A view is computed from the tables whenever it is read. Spark remembers the tables'
+    files, though: call ``refresh_marts`` after files were added or replaced.
+    """
     for name, build in MART_VIEWS.items():
         build(m).createOrReplaceTempView(name)
-    names = sorted(MART_VIEWS)
-    return m.spark.createDataFrame([(n,) for n in names], "view_name string").orderBy("view_name")
+    return list_marts(m.spark)
+
+
+def refresh_marts(spark: SparkSession) -> None:
+    """Let the published marts see the files that their tables have now."""
+    for name in MART_VIEWS:
+        spark.catalog.refreshTable(name)
 
 
 def list_marts(spark: SparkSession) -> DataFrame:

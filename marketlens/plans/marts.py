@@ -13,7 +13,7 @@ counts, which gives the same sums without building the product of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import days as to_days
@@ -188,30 +188,37 @@ def geo_orders(m) -> DataFrame:
     """State figures at the payment x review x geolocation-point grain.
 
     Per order, P payment rows, R = max(review rows, 1) and G = max(points of the
-    customer's zip, 1) give P*R*G rows; every sum is weighted accordingly.
+    customer's zip, 1) give P*R*G rows; every sum is weighted accordingly. Orders are
+    summed up per state and zip before the zips' points join, so big cities bring one row.
     """
-    j = (_active_paid_orders(m)
-         .join(reviews_by_order(m.order_reviews), "order_id", "left")
-         .join(points_by_zip(m.geolocation), "zip", "left"))
+    orders = _active_paid_orders(m).join(reviews_by_order(m.order_reviews), "order_id", "left")
     R = F.greatest(F.coalesce(F.col("review_rows"), F.lit(0)), F.lit(1))
-    G = F.greatest(F.coalesce(F.col("geo_rows"), F.lit(0)), F.lit(1))
     P = F.col("pay_rows")
-    rows = P * R * G
     t = F.col("delay_us")
     # One row per order (order ids are keys): a row count is the order count.
-    g = j.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        dec(F.sum(F.col("pay_total") * R * G), 30, 2).alias("gmv"),
-        F.sum(rows).alias("rows"),
-        F.sum(F.coalesce(F.col("score_sum"), F.lit(0)) * P * G).alias("score_sum"),
-        F.sum(F.coalesce(F.col("score_n"), F.lit(0)) * P * G).alias("score_n"),
-        F.sum(F.when(t.isNotNull(), dec(t, 20, 0) * rows)).alias("delay_sum"),
-        F.sum(F.when(t.isNotNull(), rows)).alias("delay_n"),
-        # Narrow weights keep all 8 coordinate places within 38 digits.
-        F.sum(F.col("lat_sum") * dec(P * R, 10, 0)).alias("lat_sum"),
-        F.sum(F.col("lat_n") * P * R).alias("lat_n"),
-        F.sum(F.col("lng_sum") * dec(P * R, 10, 0)).alias("lng_sum"),
-        F.sum(F.col("lng_n") * P * R).alias("lng_n"),
+    zips = orders.groupBy("customer_state", "zip").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(F.col("pay_total") * R).alias("gmv"),
+        F.sum(P * R).alias("rows"),
+        F.sum(F.coalesce(F.col("score_sum"), F.lit(0)) * P).alias("score_sum"),
+        F.sum(F.coalesce(F.col("score_n"), F.lit(0)) * P).alias("score_n"),
+        F.sum(F.when(t.isNotNull(), dec(t, 20, 0) * P * R)).alias("delay_sum"),
+        F.sum(F.when(t.isNotNull(), P * R)).alias("delay_n"),
+    )
+    G = dec(F.greatest(F.coalesce(F.col("geo_rows"), F.lit(0)), F.lit(1)), 10, 0)
+
+    def points(name: str, precision: int = 20, scale: int = 0) -> Column:
+        """The sum over all points of the zip; decimals, as it grows with the square of the data."""
+        return F.sum(dec(F.col(name), precision, scale) * G).alias(name)
+
+    # Narrow weights keep all 8 coordinate places within 38 digits.
+    weight = dec(F.col("rows"), 12, 0)
+    g = zips.join(points_by_zip(m.geolocation), "zip", "left").groupBy("customer_state").agg(
+        F.sum("orders").alias("total_orders"),
+        points("gmv", 27, 2), points("rows"), points("score_sum"), points("score_n"),
+        points("delay_sum", 27), points("delay_n"),
+        F.sum(F.col("lat_sum") * weight).alias("lat_sum"), F.sum(F.col("lat_n") * weight).alias("lat_n"),
+        F.sum(F.col("lng_sum") * weight).alias("lng_sum"), F.sum(F.col("lng_n") * weight).alias("lng_n"),
     )
     return g.select(
         "customer_state",
@@ -232,17 +239,21 @@ def geo_orders_centroid(m) -> DataFrame:
         "zip",
         F.try_divide(F.col("lat_sum"), dec(F.col("lat_n"), 20, 0)).alias("zip_lat"),
         F.try_divide(F.col("lng_sum"), dec(F.col("lng_n"), 20, 0)).alias("zip_lng"))
-    j = (_active_paid_orders(m)
-         .join(order_mean_review(m.order_reviews), "order_id", "left")
-         .join(zips, "zip", "left"))
     t = F.col("delay_us")
-    g = j.groupBy("customer_state").agg(
-        F.count(F.lit(1)).alias("total_orders"),  # one row per order
-        dec(F.sum("pay_total"), 30, 2).alias("gmv"),
-        F.sum("review_mean").alias("score_sum"), F.count("review_mean").alias("score_n"),
-        F.sum(dec(t, 20, 0)).alias("delay_sum"), F.count(t).alias("delay_n"),
-        F.sum("zip_lat").alias("lat_sum"), F.count("zip_lat").alias("lat_n"),
-        F.sum("zip_lng").alias("lng_sum"), F.count("zip_lng").alias("lng_n"))
+    sums = ["total_orders", "gmv", "score_sum", "score_n", "delay_sum", "delay_n"]
+    # One row per order, summed up per state and zip before the centroids join.
+    by_zip = (_active_paid_orders(m).join(order_mean_review(m.order_reviews), "order_id", "left")
+              .groupBy("customer_state", "zip").agg(
+                  F.count(F.lit(1)).alias("total_orders"), F.sum("pay_total").alias("gmv"),
+                  F.sum("review_mean").alias("score_sum"), F.count("review_mean").alias("score_n"),
+                  F.sum(dec(t, 20, 0)).alias("delay_sum"), F.count(t).alias("delay_n")))
+    n = F.col("total_orders")
+    g = by_zip.join(zips, "zip", "left").groupBy("customer_state").agg(
+        *(F.sum(c).alias(c) for c in sums),
+        F.sum(dec(F.col("zip_lat"), 24, 20) * dec(n, 12, 0)).alias("lat_sum"),
+        F.sum(F.when(F.col("zip_lat").isNotNull(), n)).alias("lat_n"),
+        F.sum(dec(F.col("zip_lng"), 24, 20) * dec(n, 12, 0)).alias("lng_sum"),
+        F.sum(F.when(F.col("zip_lng").isNotNull(), n)).alias("lng_n"))
     return g.select(
         "customer_state",
         F.col("total_orders").cast("long"),
@@ -259,15 +270,16 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """One row per zip prefix: points, distinct points, plain-mean centroid and the
     most frequent state (ties to the smallest)."""
     zip_col = "geolocation_zip_code_prefix"
-    by_state = geolocation.groupBy(zip_col, "geolocation_state").agg(F.count(F.lit(1)).alias("n"))
-    top_state = by_state.groupBy(zip_col).agg(
-        F.min_by("geolocation_state", F.struct(-F.col("n"), F.col("geolocation_state"))).alias("state"))
-    g = geolocation.groupBy(zip_col).agg(
-        F.count(F.lit(1)).alias("points"),
-        F.countDistinct("geolocation_lat", "geolocation_lng").alias("distinct_points"),
-        F.sum("geolocation_lat").alias("lat_sum"), F.count("geolocation_lat").alias("lat_n"),
-        F.sum("geolocation_lng").alias("lng_sum"), F.count("geolocation_lng").alias("lng_n"))
-    return g.join(top_state, zip_col).select(
+    lat, lng, state, n = (F.col(c) for c in ("geolocation_lat", "geolocation_lng", "geolocation_state", "n"))
+    in_state = Window.partitionBy(zip_col, "geolocation_state")
+    points = (geolocation.groupBy(zip_col, state, lat, lng).agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("state_n", F.sum("n").over(in_state)))
+    g = points.groupBy(zip_col).agg(
+        F.sum(n).alias("points"), F.countDistinct(lat, lng).alias("distinct_points"),
+        F.sum(lat * dec(n, 12, 0)).alias("lat_sum"), F.sum(F.when(lat.isNotNull(), n)).alias("lat_n"),
+        F.sum(lng * dec(n, 12, 0)).alias("lng_sum"), F.sum(F.when(lng.isNotNull(), n)).alias("lng_n"),
+        F.min_by(state, F.struct(-F.col("state_n"), state)).alias("state"))
+    return g.select(
         zip_col, F.col("points").cast("long"), F.col("distinct_points").cast("long"),
         F.try_divide(F.col("lat_sum").cast("double"), F.col("lat_n").cast("double")).alias("centroid_lat"),
         F.try_divide(F.col("lng_sum").cast("double"), F.col("lng_n").cast("double")).alias("centroid_lng"),

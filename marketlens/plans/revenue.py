@@ -208,9 +208,7 @@ def category_items(m: Marketplace) -> DataFrame:
                  F.sum("freight_value").alias("freight_sum"))
              .join(reviews_by_order(m.order_reviews), "order_id", "left"))
     products = m.products.select("product_id", "product_category_name")
-    # The translation table has one row per category name (tens of rows): broadcast.
-    names = F.broadcast(m.category_translation.select(
-        "product_category_name", "product_category_name_english"))
+    names = m.category_translation.select("product_category_name", "product_category_name_english")
     return (lines.join(products, "product_id")
             .join(names, "product_category_name", "left"))
 
@@ -271,17 +269,17 @@ def category_revenue(m: Marketplace, top_rank: int = 10, limit: int = 30) -> Dat
 def category_revenue_dedup(m: Marketplace, top_rank: int = 10, limit: int = 30) -> DataFrame:
     """Category ranking with each item line once; the review score is the mean over
     the category's reviewed orders of each order's mean score."""
-    items = category_items(m).withColumn("category", category_name())
-    per_order = items.groupBy("category", "order_id").agg(
-        F.first(F.try_divide(dec(F.col("score_sum"), 20, 0), dec(F.col("score_n"), 20, 0))).alias("order_score"))
-    scores = per_order.groupBy("category").agg(
-        F.sum("order_score").alias("score_total"), F.count("order_score").alias("scored_orders"))
+    # The rows of an order in a category are few; the first of them stands for the order.
+    in_order = Window.partitionBy("category", "order_id").orderBy("product_id", "seller_id")
+    items = (category_items(m).withColumn("category", category_name())
+             .withColumn("stands_for_order", F.row_number().over(in_order) == 1))
+    order_score = F.when(F.col("stands_for_order"), F.try_divide(dec(F.col("score_sum"), 20, 0), dec(F.col("score_n"), 20, 0)))
     g = items.groupBy("category").agg(
-        F.countDistinct("order_id").alias("total_orders"),
+        F.count_if("stands_for_order").alias("total_orders"),
         F.countDistinct("seller_id").alias("unique_sellers"),
         dec(F.sum("price_sum"), 30, 2).alias("revenue"),
         F.sum("lines").alias("rows"),
-    ).join(scores, "category", "left")
+        F.sum(order_score).alias("score_total"), F.count(order_score).alias("scored_orders"))
     score = rounded(F.try_divide(F.col("score_total"), dec(F.col("scored_orders"), 22, 0)), 2)
     return _ranked_categories(g, top_rank, limit, score)
 

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (catalog, customers, dashboards, delivery, jobs, marts, profiling, quality, revenue,
                     sellers)
-from .session import work_dir
-from .sources.tables import Marketplace, read_marketplace, read_present_tables
+from .session import store, work_dir
+from .sources.tables import ORDER_REVIEWS, ORDERS, Marketplace, read_marketplace, read_present_tables, stream_path
+from .streaming import orders as order_streams
+from .streaming import reviews as review_streams
 
 
 def _m(spark: SparkSession, data_dir: str) -> Marketplace:
@@ -152,7 +154,7 @@ def category_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboards.seller_quadrants(marts.seller_metrics_frame(_m(spark, data_dir), quartiles=False))
+    return dashboards.seller_quadrants(store(marts.seller_metrics_frame(_m(spark, data_dir), quartiles=False), "seller_metrics"))
 
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,6 +293,29 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_marts(_m(spark, data_dir))
 
 
+# Streams ---------------------------------------------------------------------------------
+def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the stored orders as a stream into a fresh order table."""
+    base = work_dir(spark, "order_stream_ingest")
+    return order_streams.ingest_orders(spark, stream_path(data_dir, ORDERS),
+                                       f"{base}/orders", f"{base}/quarantine", f"{base}/checkpoint")
+
+
+def streaming_monthly_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored orders into monthly figures, joined to the stored payments and items."""
+    base, m = work_dir(spark, "streaming_monthly_gmv"), _m(spark, data_dir)
+    return order_streams.stream_monthly_gmv(spark, stream_path(data_dir, ORDERS), m.order_payments, m.order_items,
+                                            f"{base}/state", f"{base}/checkpoint")
+
+
+def streaming_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the stored reviews into daily figures."""
+    base = work_dir(spark, "streaming_review_scores")
+    return review_streams.stream_review_scores(spark, stream_path(data_dir, ORDER_REVIEWS),
+                                               f"{base}/daily", f"{base}/quarantine", f"{base}/checkpoint")
+
+
+# SQL -------------------------------------------------------------------------------------
 STATUS_BY_MONTH_SQL = """
 SELECT date_trunc('month', order_purchase_timestamp) AS month, order_status, count(*) AS orders
 FROM market_orders GROUP BY 1, 2 ORDER BY 1, 2

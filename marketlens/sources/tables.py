@@ -192,6 +192,11 @@ def table_path(base: str, spec: TableSpec) -> str:
     return f"{base.rstrip('/')}/{spec.source}.parquet"
 
 
+def stream_path(base: str, spec: TableSpec) -> str:
+    """The path of a stored table for ``readStream``, which takes one file only as a pattern."""
+    return f"{base.rstrip('/')}/{{{spec.source}.parquet}}"
+
+
 def read_marketplace(spark: SparkSession, base: str, declared_schema: bool = True) -> Marketplace:
     """Read the nine Parquet tables stored under ``base`` as ``<source>.parquet``.
 

@@ -18,8 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.exact import dec, mean, rounded
 from ..functions.orders import is_active, month_start
 from ..operators.rollups import items_by_order, payments_by_order
+from ..plans.revenue import MONTHLY_GMV_DEDUP_SQL
+from ..session import store
 from ..sources.tables import ORDERS
 
+#: What the maintained monthly figures add up from.
+MONTHS_SCHEMA = "total_orders long, unique_customers long, gmv_x decimal(30,2), order_month date"
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -100,7 +105,8 @@ def start_monthly_gmv(spark: SparkSession, source_dir: str, payments: DataFrame,
     months they touch are then recomputed from all stored orders of those months
     joined to the static payments and items, and written over those month
     partitions of ``<state_dir>/months``. Replaying a batch rewrites the same
-    folders, so restarts give the same result.
+    folders, so restarts give the same result. Payments and items are rolled up
+    once, when the stream starts.
     """
     use_rocksdb_state(spark)
     base = state_dir.rstrip("/")
@@ -109,7 +115,9 @@ def start_monthly_gmv(spark: SparkSession, source_dir: str, payments: DataFrame,
     stored_schema = T.StructType(batch_schema.fields + [T.StructField("batch_id", T.LongType())])
     stream = order_stream(spark, source_dir, files_per_batch)
     new = stream.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
-    per_order = paid_item_orders(payments, items)
+    per_order = store(paid_item_orders(payments, items), "paid_orders")
+    # An empty result to read as long as no valid order has arrived.
+    spark.createDataFrame([], MONTHS_SCHEMA).write.mode("append").partitionBy("order_month").parquet(f"{base}/months")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("order_month", month_start())
@@ -133,7 +141,7 @@ def start_monthly_gmv(spark: SparkSession, source_dir: str, payments: DataFrame,
 
 def monthly_gmv_result(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained monthly figures: orders, people, GMV and mean GMV per order."""
-    m = spark.read.parquet(f"{state_dir.rstrip('/')}/months")
+    m = spark.read.schema(MONTHS_SCHEMA).parquet(f"{state_dir.rstrip('/')}/months")
     return m.select(
         F.col("order_month").cast("date"), F.col("total_orders").cast("long"),
         F.col("unique_customers").cast("long"), rounded(F.col("gmv_x"), 2).alias("gmv"),
@@ -147,3 +155,16 @@ def stream_monthly_gmv(spark: SparkSession, source_dir: str, payments: DataFrame
     start_monthly_gmv(spark, source_dir, payments, items, state_dir, checkpoint_dir,
                       files_per_batch).awaitTermination()
     return monthly_gmv_result(spark, state_dir)
+
+
+# --------------------------------------------------------------------------- SQL statements
+# What each stream ends with once it has read a whole stored table.
+
+ORDER_STREAM_INGEST_SQL = """
+SELECT DISTINCT * FROM market_orders
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND order_status IS NOT NULL
+"""
+
+STREAMING_MONTHLY_GMV_SQL = f"""
+SELECT order_month, total_orders, unique_customers, gmv, avg_order_value FROM ({MONTHLY_GMV_DEDUP_SQL})
+"""

@@ -19,6 +19,9 @@ from ..sources.tables import ORDER_REVIEWS
 from .orders import use_rocksdb_state
 
 
+DAYS_SCHEMA = "reviews long, score_sum long, score_n long, one_star long, five_star long, review_day date"
+
+
 def review_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(ORDER_REVIEWS.schema)
     if files_per_batch:
@@ -48,6 +51,8 @@ def start_review_scores(spark: SparkSession, source_dir: str, result_dir: str, q
         (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("review_day").parquet(result_dir))
 
+    # An empty result to read as long as no valid review has arrived.
+    spark.createDataFrame([], DAYS_SCHEMA).write.mode("append").partitionBy("review_day").parquet(result_dir)
     trig = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
     agg_q = (daily.writeStream.outputMode("update").foreachBatch(write_days)
              .option("checkpointLocation", f"{ck}/daily").trigger(**trig).start())
@@ -57,7 +62,7 @@ def start_review_scores(spark: SparkSession, source_dir: str, result_dir: str, q
 
 
 def daily_review_result(spark: SparkSession, result_dir: str) -> DataFrame:
-    r = spark.read.parquet(result_dir)
+    r = spark.read.schema(DAYS_SCHEMA).parquet(result_dir)
     return r.select(
         F.col("review_day").cast("date"), F.col("reviews").cast("long"),
         mean(F.col("score_sum"), F.col("score_n"), 3).alias("avg_score"),
@@ -72,3 +77,18 @@ def stream_review_scores(spark: SparkSession, source_dir: str, result_dir: str,
                                  files_per_batch):
         q.awaitTermination()
     return daily_review_result(spark, result_dir)
+
+
+# What the stream ends with once it has read the whole stored table.
+STREAMING_REVIEW_SCORES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_reviews),
+p AS (SELECT *, CASE WHEN regexp_full_match(review_creation_date, '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}')
+                     THEN try_strptime(replace(review_creation_date, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS created
+      FROM r)
+SELECT CAST(created AS DATE) AS review_day, count(*) AS reviews,
+       CASE WHEN count(review_score) = 0 THEN NULL ELSE
+            CAST(sign(sum(review_score)) * ((2 * abs(CAST(sum(review_score) AS HUGEINT)) * 1000 + count(review_score))
+                 // (2 * count(review_score))) AS DOUBLE) / 1000 END AS avg_score,
+       count(*) FILTER (WHERE review_score = 1) AS one_star, count(*) FILTER (WHERE review_score = 5) AS five_star
+FROM p WHERE created IS NOT NULL GROUP BY 1 ORDER BY 1
+"""

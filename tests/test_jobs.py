@@ -4,9 +4,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from builders import customer, item, make_market, order, payment, product, seller
 from compare import SF, assert_matches_sql
 from marketlens.plans import delivery, jobs, marts, revenue
-from marketlens.sources.tables import read_marketplace
+from marketlens.sources.tables import ORDER_ITEMS, SPECS_BY_NAME, read_marketplace
 
 
 def test_export_report_manifest(market):
@@ -87,3 +88,20 @@ def test_create_tables_and_run_sql(spark):
     assert "market_orders" in views
     got = catalog.run_sql(spark, "SELECT count(*) AS n FROM market_orders").collect()[0].n
     assert got == spark.read.parquet(f"{SF}/market_orders.parquet").count()
+
+
+def test_published_marts_follow_their_tables(spark, tmp_path):
+    m = make_market(spark, customers=[customer("c1")], orders=[order("o1", "c1")], products=[product("prod-1")],
+                    sellers=[seller("sel-1")], order_items=[item("o1", 1)], order_payments=[payment("o1", 1, 10)])
+    for name, df in m.tables().items():
+        df.write.parquet(f"{tmp_path}/{SPECS_BY_NAME[name].source}.parquet")
+    stored = read_marketplace(spark, str(tmp_path))
+    jobs.publish_marts(stored)
+    more = spark.createDataFrame([item("o1", n) for n in (2, 3, 4)], ORDER_ITEMS.schema)
+    for mode, lines in (("append", 4), ("overwrite", 3)):
+        more.write.mode(mode).parquet(f"{tmp_path}/order_items.parquet")
+        jobs.refresh_marts(spark)
+        assert spark.table("v_orders_full").first()["item_count"] == lines
+        fresh = read_marketplace(spark, str(tmp_path))
+        for name, build in jobs.MART_VIEWS.items():
+            assert spark.table(name).collect() == build(fresh).collect()

@@ -7,11 +7,16 @@ All rows are made up for the tests.
 import os
 import tempfile
 
+import pytest
+
 from builders import customer, item, make_market, order, payment, review
+from compare import ODD, SF, assert_matches_sql
+from marketlens import queries as q
 from marketlens.plans import revenue
 from marketlens.sources.tables import ORDER_REVIEWS, ORDERS
-from marketlens.streaming.orders import ingest_orders, stream_monthly_gmv
-from marketlens.streaming.reviews import stream_review_scores
+from marketlens.streaming.orders import (
+    ORDER_STREAM_INGEST_SQL, STREAMING_MONTHLY_GMV_SQL, ingest_orders, stream_monthly_gmv)
+from marketlens.streaming.reviews import STREAMING_REVIEW_SCORES_SQL, stream_review_scores
 
 
 def _arrive(spark, folder, rows, schema, index):
@@ -77,3 +82,23 @@ def test_review_scores_parse_dates_and_count_repeats_once(spark):
     assert [(str(r.review_day), r.reviews, r.avg_score, r.one_star, r.five_star) for r in rows] == [
         ("2018-02-01", 2, 3.0, 1, 1)]
     assert [r.review_id for r in spark.read.parquet(f"{base}/quarantine").collect()] == ["r3"]
+
+
+@pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
+@pytest.mark.parametrize("fn,sql", [
+    (q.order_stream_ingest, ORDER_STREAM_INGEST_SQL),
+    (q.streaming_monthly_gmv, STREAMING_MONTHLY_GMV_SQL),
+    (q.streaming_review_scores, STREAMING_REVIEW_SCORES_SQL),
+], ids=["orders", "gmv", "reviews"])
+def test_streaming_a_stored_table(spark, folder, fn, sql):
+    assert_matches_sql(fn(spark, folder), sql, folder)
+
+
+def test_streams_without_valid_rows_end_empty(spark):
+    base = tempfile.mkdtemp(prefix="ml-stream-")
+    m = make_market(spark)
+    _arrive(spark, f"{base}/o", [order(None, "c1")], ORDERS.schema, 0)
+    _arrive(spark, f"{base}/r", [("r1", "o1", 4, None, None, "soon", None)], ORDER_REVIEWS.schema, 0)
+    assert ingest_orders(spark, f"{base}/o", f"{base}/1", f"{base}/2", f"{base}/3").count() == 0
+    assert stream_monthly_gmv(spark, f"{base}/o", m.order_payments, m.order_items, f"{base}/4", f"{base}/5").count() == 0
+    assert stream_review_scores(spark, f"{base}/r", f"{base}/6", f"{base}/7", f"{base}/8").count() == 0
