@@ -1,9 +1,8 @@
 """Customer analyses: RFM scoring, retention and purchase frequency.
 
 People are ``customer_unique_id``; ``customer_id`` is issued per order. RFM tiles
-rank every person, so beyond a checked size they use the distributed tile operator
-(a range sort and a checkpoint per ordering) rather than a window that would pull
-all people into one task. The score direction of each tile is a preset, because
+rank every person, so they use the distributed tile operator rather than a window that
+would pull all people into one task. The score direction of each tile is a preset, because
 the analysis and the two report forms each rank a different end first:
 
 ========================  ==============================  ==========  ==========
@@ -23,7 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exact import dec, mean, pct, rounded, sum_where
@@ -180,6 +179,27 @@ def report_customer_retention(m) -> DataFrame:
         mean(F.col("orders"), F.col("people"), 3).alias("avg_orders_per_customer"))
 
 
+def cohort_retention(m) -> DataFrame:
+    """How many people of each first-purchase month order again, by months since then.
+
+    Only active orders with a purchase time count. ``retention_pct`` is unrounded; months
+    in which nobody of the cohort ordered have no row.
+    """
+    months = (m.orders.where(is_active() & F.col("order_purchase_timestamp").isNotNull())
+              .select("customer_id", month_start().alias("month"))
+              .join(m.customers.select("customer_id", "customer_unique_id"), "customer_id")
+              .where("customer_unique_id is not null").select("customer_unique_id", "month").distinct()
+              .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id"))))
+    since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = months.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("active_people"))
+    # Everyone orders in their first month, so its count is the size of the cohort.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_people"))).over(Window.partitionBy("cohort_month"))
+    return (active.withColumn("cohort_size", size)
+            .select("cohort_month", "months_since", "cohort_size", "active_people",
+                    (100 * F.col("active_people") / F.col("cohort_size")).alias("retention_pct"))
+            .orderBy("cohort_month", "months_since"))
+
+
 def order_frequency_distribution(m) -> DataFrame:
     """People by number of active orders, with each count's share of people."""
     g = orders_per_person(m).groupBy("n").agg(F.count(F.lit(1)).alias("people"))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exact import MICROS_PER_DAY, count_where, dec, max_days, mean, mean_days, pct, rounded
-from ..functions.orders import (delay_micros, delivery_micros, is_dated, is_delivered)
+from ..functions.orders import delay_micros, delivery_micros, is_active, is_dated, is_delivered
 from ..functions.sqltext import micros, rdays, rdiv, rpct
 from ..operators.ranking import small_total
+from ..operators.rollups import points_by_zip
 from ..session import store
 
 DAY = MICROS_PER_DAY
@@ -297,6 +298,75 @@ FROM g
 """
 
 
+# --------------------------------------------------------------------------- causes and distance
+
+def late_delivery_causes(m) -> DataFrame:
+    """Each seller's late orders, split into those handed over late and those the carrier delayed.
+
+    A seller's limit in an order is the earliest of its lines; orders without one, or
+    without carrier, delivery or estimated date, are left out.
+    """
+    orders = m.orders.where(is_delivered() & is_dated() & F.col("order_delivered_carrier_date").isNotNull()).select(
+        "order_id", F.col("order_delivered_carrier_date").alias("handed_over"),
+        (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")).alias("late"))
+    limits = (m.order_items.where("seller_id is not null").groupBy("order_id", "seller_id")
+              .agg(F.min("shipping_limit_date").alias("handover_limit")).where("handover_limit is not null"))
+    late, late_handover = F.col("late"), F.col("handed_over") > F.col("handover_limit")
+    g = limits.join(orders, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"), count_where(late_handover).alias("late_handovers"),
+        count_where(late).alias("late_orders"), count_where(late & late_handover).alias("late_by_seller"),
+        count_where(late & ~late_handover).alias("late_by_carrier"))
+    return g.withColumn("late_by_seller_pct", F.try_divide(100.0 * F.col("late_by_seller"), F.col("late_orders")))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def _distance_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
+    """Great-circle distance of two points in degrees (haversine)."""
+    lat = F.sin(F.radians(lat_b - lat_a) / 2)
+    lng = F.sin(F.radians(lng_b - lng_a) / 2)
+    h = lat * lat + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * lng * lng
+    # Rounding may carry h beyond 1; least() would turn an unknown h into 1.
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
+
+
+def freight_by_distance(m, step_km: int = 100) -> DataFrame:
+    """Freight, its ratio to the price and delivery time of active item lines by seller-to-customer distance.
+
+    Distances join the mean points of both zips and are rounded down to ``step_km``; lines
+    with an unknown point share the NULL row. Means are unrounded.
+    """
+    orders = (m.orders.where(is_active()).select("order_id", "customer_id", delivery_micros().alias("delivery_us"))
+              .join(m.customers.select("customer_id", F.col("customer_zip_code_prefix").alias("to_zip")), "customer_id"))
+    ratio = F.try_divide(F.col("freight_value").cast("double"), F.col("price").cast("double"))
+    sums = ["item_lines", "freight", "freight_n", "ratio", "ratio_n", "delivery", "delivery_n"]
+    # Lines are summed up per seller and customer zip first, so large sellers bring few rows to the joins.
+    lines = (m.order_items.select("order_id", "seller_id", "price", "freight_value").join(orders, "order_id")
+             .groupBy("seller_id", "to_zip").agg(
+                 F.count(F.lit(1)).alias("item_lines"), F.sum("freight_value").alias("freight"),
+                 F.count("freight_value").alias("freight_n"), F.sum(ratio).alias("ratio"), F.count(ratio).alias("ratio_n"),
+                 F.sum(dec(F.col("delivery_us"), 20, 0)).alias("delivery"), F.count("delivery_us").alias("delivery_n"))
+             .join(m.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("from_zip")), "seller_id")
+             .groupBy("from_zip", "to_zip").agg(*(F.sum(c).alias(c) for c in sums)))
+    points = points_by_zip(m.geolocation).select(
+        "zip", F.try_divide(F.col("lat_sum").cast("double"), F.col("lat_n")).alias("lat"),
+        F.try_divide(F.col("lng_sum").cast("double"), F.col("lng_n")).alias("lng"))
+    distance = _distance_km(*(F.col(c) for c in ("from_lat", "from_lng", "to_lat", "to_lng")))
+    g = (lines.join(points.toDF("from_zip", "from_lat", "from_lng"), "from_zip", "left")
+         .join(points.toDF("to_zip", "to_lat", "to_lng"), "to_zip", "left")
+         .groupBy((F.floor(distance / step_km) * step_km).cast("int").alias("distance_from_km"))
+         .agg(*(F.sum(c).alias(c) for c in sums)))
+
+    def average(name: str) -> Column:
+        return F.try_divide(F.col(name).cast("double"), F.col(f"{name}_n").cast("double"))
+
+    return g.select(
+        "distance_from_km", "item_lines", average("freight").alias("avg_freight"),
+        (100 * average("ratio")).alias("freight_pct_of_price"),
+        (average("delivery") / MICROS_PER_DAY).alias("avg_delivery_days")).orderBy("distance_from_km")
+
+
 # --------------------------------------------------------------------------- heatmap
 
 def delay_heatmap(m) -> DataFrame:

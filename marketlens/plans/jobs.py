@@ -13,13 +13,15 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import store
 from ..sources.files import read_source, write_table
-from ..sources.tables import TABLE_SPECS, Marketplace
+from ..sources.tables import FOREIGN_KEYS, TABLE_SPECS, Marketplace, TableSpec
 from . import customers, dashboards, delivery, marts, profiling, quality, revenue, sellers
 
 log = logging.getLogger(__name__)
@@ -78,6 +80,54 @@ def load_dataset(spark: SparkSession, source_dir: str, target_dir: str, fmt: str
     return _status_frame(spark, results, ("table_name", "rows", "status"))
 
 
+def _rejection(spec: TableSpec, accepted: dict[str, DataFrame], df: DataFrame) -> DataFrame:
+    """``df`` with ``reason``: null, range, orphan, or NULL for rows that break none of these rules."""
+    orphan = F.lit(False)
+    for child, column, parent, parent_key in FOREIGN_KEYS:
+        if child == spec.name:
+            # Parents have one row a key, so the join adds no rows.
+            keys = accepted[parent].select(F.col(parent_key).alias(f"_{parent}"))
+            df = df.join(keys, F.col(column) == F.col(f"_{parent}"), "left")
+            orphan = orphan | (F.col(column).isNotNull() & F.col(f"_{parent}").isNull())
+    missing = F.lit(False)
+    for column in (*spec.key, *spec.not_null):
+        missing = missing | F.col(column).isNull()
+    reason = F.when(missing, "null")
+    if spec.name == "order_reviews":
+        reason = reason.when(~F.col("review_score").between(1, 5), "range")
+    return df.select(*spec.schema.names, reason.when(orphan, "orphan").alias("reason"))
+
+
+def load_with_constraints(m: Marketplace, target: str) -> DataFrame:
+    """Load the tables, parents first, with only the rows that keep the declared constraints.
+
+    A row is rejected for the first reason that applies: ``null`` in a key or required
+    column, a review score out of ``range``, an ``orphan`` of an accepted parent row, or a
+    ``duplicate`` of an accepted key. Accepted rows go to ``<target>/<table>``, rejected ones
+    with their reason to ``<target>/quarantine/<table>``. Returns row counts per table.
+    """
+    accepted, counts = {}, []
+    for spec in TABLE_SPECS:
+        # Stored with row numbers: each key's lowest number wins, found without gathering a key's rows.
+        checked = store(_rejection(spec, accepted, getattr(m, spec.name))
+                        .withColumn("_row", F.monotonically_increasing_id()), f"checked_{spec.source}")
+        if spec.key:
+            winners = checked.where("reason is null").groupBy(*spec.key).agg(F.min("_row").alias("_winner")).select("_winner")
+            lost = F.col("reason").isNull() & F.col("_winner").isNull()
+            checked = (checked.join(winners, F.col("_row") == F.col("_winner"), "left")
+                       .withColumn("reason", F.when(lost, "duplicate").otherwise(F.col("reason"))))
+        checked = store(checked.drop("_row", "_winner"), f"judged_{spec.source}")
+        path, aside = f"{target.rstrip('/')}/{spec.source}", f"{target.rstrip('/')}/quarantine/{spec.source}"
+        write_table(checked.where("reason is null").drop("reason"), path)
+        write_table(checked.where("reason is not null"), aside)
+        accepted[spec.name] = m.spark.read.schema(spec.schema).parquet(path)
+        counts.append(checked.agg(
+            F.lit(spec.source).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
+            F.count_if(F.col("reason").isNull()).alias("rows_accepted"),
+            *(F.count_if(F.col("reason") == r).alias(f"{r}_rows") for r in ("null", "range", "orphan", "duplicate"))))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --------------------------------------------------------------------------- analyses
 
 def analysis_datasets(m: Marketplace, as_of: str = customers.DEFAULT_AS_OF):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (catalog, customers, dashboards, delivery, jobs, marts, profiling, quality, revenue,
-                    sellers)
+                    reviews, sellers)
 from .session import store, work_dir
 from .sources.tables import ORDER_REVIEWS, ORDERS, Marketplace, read_marketplace, read_present_tables, stream_path
 from .streaming import orders as order_streams
@@ -173,6 +173,23 @@ def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.sellers_by_state(marts.seller_metrics_frame(_m(spark, data_dir), quartiles=False))
 
 
+# Causes and behaviour --------------------------------------------------------------------
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.cohort_retention(_m(spark, data_dir))
+
+
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.late_delivery_causes(_m(spark, data_dir))
+
+
+def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.freight_by_distance(_m(spark, data_dir))
+
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.complaint_words(_m(spark, data_dir))
+
+
 # Quality and profiling -------------------------------------------------------------------
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_keys(_m(spark, data_dir))
@@ -265,6 +282,11 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_dataset(spark, data_dir, work_dir(spark, "load_dataset"), fmt="parquet")
 
 
+def load_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored tables into a fresh folder, setting aside rows that break a constraint."""
+    return jobs.load_with_constraints(_m(spark, data_dir), work_dir(spark, "load_with_constraints"))
+
+
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_report(_m(spark, data_dir), work_dir(spark, "export_report"))
 

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from builders import customer, item, make_market, order, payment, product, seller
+from builders import customer, item, make_market, order, payment, product, review, seller
 from compare import SF, assert_matches_sql
 from marketlens.plans import delivery, jobs, marts, revenue
 from marketlens.sources.tables import ORDER_ITEMS, SPECS_BY_NAME, read_marketplace
@@ -105,3 +105,19 @@ def test_published_marts_follow_their_tables(spark, tmp_path):
         fresh = read_marketplace(spark, str(tmp_path))
         for name, build in jobs.MART_VIEWS.items():
             assert spark.table(name).collect() == build(fresh).collect()
+
+
+def test_constrained_load_sets_rows_aside_for_their_first_reason(spark, tmp_path):
+    m = make_market(
+        spark, customers=[customer("c1"), customer("c1"), (None, "p", "1", "x", "SP"), ("c2", None, "1", "x", "SP")],
+        orders=[order("o1", "c1"), order("o2", "c2")], products=[product("prod-1")], sellers=[seller("sel-1")],
+        order_items=[item("o1", 1), item("o1", 1), item("o2", 1), item("o1", 2, product="gone")],
+        order_reviews=[review("r1", "o1", 5), review("r2", "o2", 0), review("r3", "o2", 4)])
+    rows = {r.table_name: tuple(r)[1:] for r in jobs.load_with_constraints(m, str(tmp_path)).collect()}
+    assert rows["customers"] == (4, 1, 2, 0, 0, 1)
+    assert rows["market_orders"] == (2, 1, 0, 0, 1, 0)
+    assert rows["order_items"] == (4, 1, 0, 0, 2, 1)
+    assert rows["order_reviews"] == (3, 1, 0, 1, 1, 0)
+    assert rows["order_payments"] == (0, 0, 0, 0, 0, 0)
+    aside = spark.read.parquet(f"{tmp_path}/quarantine/order_items")
+    assert sorted(r.reason for r in aside.collect()) == ["duplicate", "orphan", "orphan"]
