@@ -13,7 +13,8 @@ from marketlens.llm.mixing import mix_sources
 from marketlens.llm.near_duplicates import keep_one_of_each_group
 from marketlens.llm.quality import keep_good_documents
 from marketlens.llm.repeated_passages import cut_repeated_passages
-from marketlens.llm.tables import read, store
+from marketlens.llm.tables import read
+from marketlens.session import store
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

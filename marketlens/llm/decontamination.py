@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read, store
+from marketlens.llm.tables import read
+from marketlens.session import store
 from marketlens.llm.tokens import shingle_hashes, token_hashes
 
 SEED_WORDS = 4

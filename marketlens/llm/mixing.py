@@ -14,7 +14,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read, store
+from marketlens.llm.tables import read
+from marketlens.session import store
 
 MAX_PASSES = 2.0
 BLOCK_DOCUMENTS = 10_000

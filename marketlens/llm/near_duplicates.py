@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import connected_components, read, store
+from marketlens.llm.tables import connected_components, read
+from marketlens.session import store
 from marketlens.llm.tokens import mix, shingle_hashes, token_hashes
 
 SHINGLE_WORDS = 5

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.tables import read, store
+from marketlens.llm.tables import read
+from marketlens.session import store
 from marketlens.llm.tokens import WORDS_AND_MARKS, token_hashes
 
 #: Tokens are hashed into so many word vectors of so many dimensions.

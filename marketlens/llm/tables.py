@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import work_dir
-
-
-def store(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
-
-    Later steps neither repeat the work nor depend on the executors that did it. The
-    files stay until the checkpoint folder is cleared.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from marketlens.session import store
 
 
 def read(spark, folder: str, table: str) -> DataFrame:

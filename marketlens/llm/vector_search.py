@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from marketlens.llm.tables import read, store
+from marketlens.llm.tables import read
+from marketlens.session import store
 
 TOP = 5
 #: Every so many-th vector is a query.
