@@ -141,11 +141,25 @@ def align(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places
     that gives most equal words; beyond the outer seeds it goes on while matches outweigh edits.
     """
     def equal(low: int, high: int, shift: int) -> np.ndarray:
-        at = np.arange(low, high) + shift
-        inside = (at >= 0) & (at < len(source))
-        return inside & (own[low:high] == source[np.where(inside, at, 0)])
+        hits = np.zeros(max(0, high - low), bool)
+        start, end = max(low, -shift), min(high, len(source) - shift)
+        if start < end:
+            hits[start - low:end - low] = own[start:end] == source[start + shift:end + shift]
+        return hits
+
+    def reach(hits: np.ndarray) -> tuple[int, int]:
+        gains = np.cumsum(np.where(hits, 1, -2))
+        best = int(gains.argmax()) + 1 if len(gains) else 0
+        return (best, int(hits[:best].sum())) if best and gains[best - 1] > 0 else (0, 0)
 
     shifts = source_places - places
+    first, last = int(places[0]), int(places[-1]) + SEED_WORDS
+    if (shifts == shifts[0]).all():  # most chains: one diagonal, compared at once
+        low = max(0, first - REACH)
+        hits = equal(low, min(len(own), last + REACH), int(shifts[0]))
+        left, left_same = reach(hits[:first - low][::-1])
+        right, right_same = reach(hits[last - low:])
+        return first - left, last + right, int(hits[first - low:last - low].sum()) + left_same + right_same
     cuts = np.flatnonzero(np.diff(shifts)) + 1
     same, at = 0, int(places[0])
     for a, b in zip([0, *cuts], [*cuts, len(places)]):
@@ -157,12 +171,6 @@ def align(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places
         same += int(equal(max(at, start), end, shift).sum()) if end > at else 0
         at = max(at, end)
 
-    def reach(hits: np.ndarray) -> tuple[int, int]:
-        gains = np.concatenate(([0], np.cumsum(np.where(hits, 1, -2))))
-        best = int(gains.argmax())
-        return best, int(hits[:best].sum())
-
-    first = int(places[0])
     left, left_same = reach(equal(max(0, first - REACH), first, int(shifts[0]))[::-1])
     right, right_same = reach(equal(at, min(len(own), at + REACH), int(shifts[-1])))
     return first - left, at + right, same + left_same + right_same
