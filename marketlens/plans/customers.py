@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import dec, mean, pct, rounded, sum_where
 from ..functions.orders import is_active, micros_between, month_start
-from ..functions.sqltext import cents, rdiv, rmoney, rpct
+from ..functions.sqltext import rpct
 from ..operators.ranking import falling, rising, small_total, with_ntiles
 from ..operators.rollups import payments_by_order
 
@@ -229,83 +229,11 @@ def approx_unique_buyers_by_month(m, lg_k: int = 14) -> DataFrame:
 
 # --------------------------------------------------------------------------- SQL statements
 
-_SEGMENT_SQL = f"""CASE WHEN r >= 4 AND f >= 4 AND mo >= 4 THEN '{CHAMPIONS}'
-            WHEN r >= 3 AND f >= 3 THEN '{LOYAL}' WHEN r >= 4 AND f <= 2 THEN '{RECENT}'
-            WHEN r <= 2 AND f >= 3 AND mo >= 3 THEN '{AT_RISK}' WHEN r <= 2 AND f <= 2 THEN '{CHURNED}'
-            ELSE '{POTENTIAL}' END"""
-
-_PEOPLE_SQL = f"""
-p AS (SELECT c.customer_unique_id AS pid, max(o.order_purchase_timestamp) AS last_purchase,
-             count(DISTINCT o.order_id) AS frequency, sum({cents('pay.payment_value')}) AS money_c
-      FROM customers c JOIN market_orders o ON o.customer_id = c.customer_id
-      JOIN order_payments pay ON pay.order_id = o.order_id
-      WHERE o.{"order_status NOT IN ('canceled', 'unavailable')"}
-      GROUP BY c.customer_unique_id),
-pr AS (SELECT *, date_diff('day', CAST(last_purchase AS DATE), DATE '{DEFAULT_AS_OF}') AS recency_days FROM p)"""
-
-
-def _rfm_scored_sql(r_order: str, f_order: str, m_order: str) -> str:
-    return f"""{_PEOPLE_SQL},
-s AS (SELECT *, ntile(5) OVER (ORDER BY {r_order}, pid) AS r, ntile(5) OVER (ORDER BY {f_order}, pid) AS f,
-             ntile(5) OVER (ORDER BY {m_order}, pid) AS mo FROM pr)"""
-
-
-def _rfm_scores_sql(r_order: str) -> str:
-    return f"""
-WITH {_rfm_scored_sql(r_order, 'frequency ASC', 'money_c ASC')}
-SELECT pid AS customer_unique_id, CAST(recency_days AS INTEGER) AS recency_days, frequency,
-       CAST(money_c AS DOUBLE) / 100 AS monetary, CAST(r AS INTEGER) AS r_score,
-       CAST(f AS INTEGER) AS f_score, CAST(mo AS INTEGER) AS m_score,
-       {rdiv('r + f + mo', '3', 2)} AS rfm_avg, {_SEGMENT_SQL} AS rfm_segment
-FROM s ORDER BY rfm_avg DESC, pid
-"""
-
-
-RFM_SCORES_SQL = _rfm_scores_sql("last_purchase DESC NULLS FIRST")
-RFM_SCORES_CONVENTIONAL_SQL = _rfm_scores_sql("last_purchase ASC NULLS FIRST")
-
-
-def _rfm_segments_sql(r_order: str) -> str:
-    return f"""
-WITH {_rfm_scored_sql(r_order, 'frequency DESC', 'money_c DESC')},
-g AS (SELECT {_SEGMENT_SQL} AS rfm_segment, count(*) AS n, sum(recency_days) AS rec_sum,
-             count(recency_days) AS rec_n, sum(frequency) AS freq_sum, sum(money_c) AS money_c
-      FROM s GROUP BY 1)
-SELECT rfm_segment, n AS customer_count, {rdiv('rec_sum', 'rec_n', 0)} AS avg_recency_days,
-       {rdiv('freq_sum', 'n', 2)} AS avg_frequency, {rmoney('money_c', 'n', 2)} AS avg_monetary
-FROM g ORDER BY avg_monetary DESC, rfm_segment
-"""
-
-
-REPORT_RFM_SEGMENTS_SQL = _rfm_segments_sql("last_purchase DESC NULLS FIRST")
-REPORT_RFM_SEGMENTS_DAYS_SQL = _rfm_segments_sql("recency_days ASC NULLS LAST")
-
 _PER_PERSON_SQL = """
 pp AS (SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS n
        FROM customers c JOIN market_orders o ON o.customer_id = c.customer_id
        WHERE o.order_status NOT IN ('canceled', 'unavailable') GROUP BY c.customer_unique_id)"""
 
-CUSTOMER_RETENTION_SQL = f"""
-WITH {_PER_PERSON_SQL}
-SELECT count(*) AS total_unique_customers,
-       CAST(sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS BIGINT) AS one_time_buyers,
-       CAST(sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_buyers,
-       {rpct('sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END)', 'count(*)', 2)} AS repeat_purchase_rate_pct,
-       {rdiv('sum(n)', 'count(*)', 3)} AS avg_orders_per_customer,
-       max(n) AS max_orders_single_customer
-FROM pp
-"""
-
-REPORT_CUSTOMER_RETENTION_SQL = f"""
-WITH {_PER_PERSON_SQL}
-SELECT count(*) AS total_customers,
-       CAST(sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS BIGINT) AS one_time_buyers,
-       CAST(sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS repeat_buyers,
-       {rpct('sum(CASE WHEN n >= 2 THEN 1 ELSE 0 END)', 'count(*)', 2)} AS repeat_rate_pct,
-       {rdiv('sum(n)', 'count(*)', 3)} AS avg_orders_per_customer
-FROM pp
-"""
-
 ORDER_FREQUENCY_DISTRIBUTION_SQL = f"""
 WITH {_PER_PERSON_SQL},
 g AS (SELECT n, count(*) AS people FROM pp GROUP BY n)

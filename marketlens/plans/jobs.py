@@ -303,46 +303,6 @@ def _counts_sql(name_col: str, items: list[tuple[str, str]], status: str | None
     return "\nUNION ALL\n".join(parts)
 
 
-_REPORT_SQL = [
-    ("1_Monthly_GMV", revenue.REPORT_MONTHLY_GMV_SQL),
-    ("2_Category_Revenue", revenue.REPORT_CATEGORY_REVENUE_SQL),
-    ("3_Delivery_By_State", delivery.REPORT_DELIVERY_BY_STATE_SQL),
-    ("4_Review_vs_Delay", delivery.REPORT_REVIEW_VS_DELAY_SQL),
-    ("5_Seller_Performance", sellers.REPORT_SELLER_PERFORMANCE_SQL),
-    ("6_RFM_Segments", customers.REPORT_RFM_SEGMENTS_SQL),
-    ("7_Customer_Retention", customers.REPORT_CUSTOMER_RETENTION_SQL),
-    ("8_Freight_By_State", revenue.REPORT_FREIGHT_BY_STATE_SQL),
-]
-_COMPACT_REPORT_SQL = _REPORT_SQL[:3] + [
-    ("4_Review_vs_Delay", delivery.REPORT_REVIEW_VS_DELAY_PLAIN_SQL),
-    ("5_Seller_Performance", sellers.REPORT_SELLER_PERFORMANCE_SQL),
-    ("6_RFM_Segments", customers.REPORT_RFM_SEGMENTS_DAYS_SQL),
-]
-
-EXPORT_REPORT_SQL = (_counts_sql("dataset", _REPORT_SQL, "ok")
-                     + "\nUNION ALL\nSELECT 'Summary' AS dataset, 8 AS rows, 'ok' AS status")
-EXPORT_REPORT_COMPACT_SQL = (_counts_sql("dataset", _COMPACT_REPORT_SQL, "ok")
-                             + "\nUNION ALL\nSELECT 'Summary' AS dataset, 6 AS rows, 'ok' AS status")
-
-RUN_ANALYSES_SQL = _counts_sql("analysis", [
-    ("monthly_gmv", revenue.MONTHLY_GMV_SQL), ("category_revenue", revenue.CATEGORY_REVENUE_SQL),
-    ("delivery_by_state", delivery.DELIVERY_BY_STATE_SQL), ("review_vs_delay", delivery.REVIEW_VS_DELAY_SQL),
-    ("seller_ranking", sellers.SELLER_RANKING_SQL), ("rfm_scores", customers.RFM_SCORES_SQL),
-    ("customer_retention", customers.CUSTOMER_RETENTION_SQL), ("freight_by_state", revenue.FREIGHT_BY_STATE_SQL),
-], "ok")
-
-PROFILE_DATASET_SQL = _counts_sql("section", [
-    ("order_status_summary", profiling.ORDER_STATUS_SUMMARY_SQL), ("date_coverage", profiling.DATE_COVERAGE_SQL),
-    ("customer_id_analysis", profiling.CUSTOMER_ID_ANALYSIS_SQL),
-    ("order_frequency_distribution", customers.ORDER_FREQUENCY_DISTRIBUTION_SQL),
-    ("payment_analysis", profiling.PAYMENT_ANALYSIS_SQL), ("top_states", profiling.TOP_STATES_SQL),
-])
-
-SNAPSHOT_MARTS_SQL = _counts_sql("mart", [
-    ("orders_full", marts.ORDERS_FULL_SQL), ("seller_metrics", sellers.SELLER_METRICS_SQL),
-    ("category_performance", marts.CATEGORY_PERFORMANCE_SQL), ("geo_orders", marts.GEO_ORDERS_SQL),
-])
-
 DASHBOARD_EXTRACT_SQL = _counts_sql("dataset", [
     ("executive_kpis", dashboards.EXECUTIVE_KPIS_SQL), ("monthly_gmv_line", dashboards.MONTHLY_GMV_LINE_SQL),
     ("state_map", dashboards.STATE_MAP_SQL), ("top_categories", dashboards.TOP_CATEGORIES_SQL),

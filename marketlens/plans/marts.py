@@ -290,41 +290,6 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
 
 _ACTIVE = "order_status NOT IN ('canceled', 'unavailable')"
 
-ORDERS_FULL_SQL = f"""
-WITH pay AS (SELECT order_id, sum(payment_value) AS total_payment, max(payment_installments) AS inst,
-                    string_agg(DISTINCT payment_type, ', ' ORDER BY payment_type) AS types
-             FROM order_payments GROUP BY order_id),
-itm AS (SELECT order_id, count(*) AS item_count, sum({cents('price')}) AS pr_c, sum({cents('freight_value')}) AS fr_c
-        FROM order_items GROUP BY order_id),
-rv AS (SELECT order_id, CAST(sum(review_score) AS DOUBLE) / count(review_score) AS score,
-              sum(review_score) AS s, count(review_score) AS sn FROM order_reviews GROUP BY order_id)
-SELECT o.order_id, o.order_status, o.order_purchase_timestamp,
-       CAST(date_trunc('month', o.order_purchase_timestamp) AS DATE) AS order_month,
-       CAST(date_trunc('week', o.order_purchase_timestamp) AS DATE) AS order_week,
-       CAST(year(o.order_purchase_timestamp) AS INTEGER) AS order_year,
-       CAST(month(o.order_purchase_timestamp) AS INTEGER) AS order_month_num,
-       CAST(dayofweek(o.order_purchase_timestamp) AS INTEGER) AS order_day_of_week,
-       CAST(hour(o.order_purchase_timestamp) AS INTEGER) AS order_hour,
-       c.customer_id, c.customer_unique_id, c.customer_city, c.customer_state, c.customer_zip_code_prefix,
-       CAST(pay.total_payment AS DOUBLE) AS total_payment, pay.inst AS payment_installments,
-       pay.types AS payment_type, itm.item_count, CAST(itm.pr_c AS DOUBLE) / 100 AS total_price,
-       CAST(itm.fr_c AS DOUBLE) / 100 AS total_freight,
-       {rpct('itm.fr_c', 'itm.pr_c', 2)} AS freight_pct,
-       o.order_estimated_delivery_date, o.order_delivered_customer_date,
-       CAST({micros('o.order_purchase_timestamp', 'o.order_delivered_customer_date')} AS DOUBLE) / 86400000000 AS actual_delivery_days,
-       CAST({micros('o.order_purchase_timestamp', 'o.order_estimated_delivery_date')} AS DOUBLE) / 86400000000 AS promised_delivery_days,
-       CAST({micros('o.order_estimated_delivery_date', 'o.order_delivered_customer_date')} AS DOUBLE) / 86400000000 AS delay_days,
-       CASE WHEN o.order_delivered_customer_date <= o.order_estimated_delivery_date THEN 'On Time' ELSE 'Late' END
-            AS delivery_status,
-       rv.score AS review_score,
-       CASE WHEN rv.sn > 0 AND rv.s % rv.sn = 0 THEN
-            CASE rv.s // rv.sn WHEN 5 THEN 'Very Satisfied' WHEN 4 THEN 'Satisfied' WHEN 3 THEN 'Neutral'
-                 WHEN 2 THEN 'Dissatisfied' WHEN 1 THEN 'Very Dissatisfied' END END AS review_label
-FROM market_orders o JOIN customers c ON c.customer_id = o.customer_id
-LEFT JOIN pay ON pay.order_id = o.order_id LEFT JOIN itm ON itm.order_id = o.order_id
-LEFT JOIN rv ON rv.order_id = o.order_id
-"""
-
 CATEGORY_PERFORMANCE_SQL = f"""
 WITH rv AS (SELECT order_id, count(*) AS review_rows, sum(review_score) AS score_sum,
                    count(review_score) AS score_n FROM order_reviews GROUP BY order_id),

@@ -136,29 +136,6 @@ def _null_profile_sql() -> str:
 
 NULL_PROFILE_SQL = _null_profile_sql()
 
-ORDER_STATUS_SUMMARY_SQL = f"""
-SELECT order_status, count(*) AS count, {rpct('count(*)', 'sum(count(*)) OVER ()', 2)} AS pct
-FROM market_orders GROUP BY order_status ORDER BY count DESC, order_status
-"""
-
-DATE_COVERAGE_SQL = """
-SELECT CAST(min(order_purchase_timestamp) AS DATE) AS earliest_order,
-       CAST(max(order_purchase_timestamp) AS DATE) AS latest_order,
-       count(DISTINCT date_trunc('month', order_purchase_timestamp)) AS months_covered,
-       count(*) AS total_orders,
-       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2016) AS orders_2016,
-       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2017) AS orders_2017,
-       count(*) FILTER (WHERE year(order_purchase_timestamp) = 2018) AS orders_2018
-FROM market_orders WHERE order_purchase_timestamp IS NOT NULL
-"""
-
-CUSTOMER_ID_ANALYSIS_SQL = """
-SELECT count(*) AS total_customer_id_rows, count(DISTINCT customer_id) AS distinct_customer_ids,
-       count(DISTINCT customer_unique_id) AS distinct_unique_customers,
-       count(*) - count(DISTINCT customer_unique_id) AS extra_ids_due_to_repeat_buyers
-FROM customers
-"""
-
 PAYMENT_ANALYSIS_SQL = f"""
 WITH g AS (SELECT payment_type, count(*) AS n, sum({cents('payment_value')}) AS v,
                   sum(payment_installments) AS i, count(payment_installments) AS inn

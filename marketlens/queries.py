@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (catalog, customers, dashboards, delivery, jobs, marts, profiling, quality, revenue,
+from .plans import (catalog, customers, dashboards, delivery, delivery_risk, jobs, marts, profiling, quality, revenue,
                     reviews, sellers)
 from .session import store, work_dir
+from .sources import review_files
 from .sources.tables import ORDER_REVIEWS, ORDERS, Marketplace, read_marketplace, read_present_tables, stream_path
 from .streaming import orders as order_streams
 from .streaming import reviews as review_streams
@@ -287,6 +288,17 @@ def load_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_with_constraints(_m(spark, data_dir), work_dir(spark, "load_with_constraints"))
 
 
+def import_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored raw review files into a fresh folder."""
+    return review_files.import_review_files(
+        spark.read.parquet(f"{data_dir}/review_files.parquet"), work_dir(spark, "import_review_files"))
+
+
+def late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the stored orders and score the new ones among them, keeping the model in a fresh folder."""
+    return delivery_risk.late_delivery_risk(_m(spark, data_dir), work_dir(spark, "late_delivery_risk"))
+
+
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_report(_m(spark, data_dir), work_dir(spark, "export_report"))
 

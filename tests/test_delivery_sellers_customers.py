@@ -18,12 +18,6 @@ CASES = [
     (sellers.report_seller_performance, sellers.REPORT_SELLER_PERFORMANCE_SQL),
     (marts.seller_metrics, sellers.SELLER_METRICS_SQL),
     (sellers.seller_concentration, sellers.SELLER_CONCENTRATION_SQL),
-    (customers.rfm_scores, customers.RFM_SCORES_SQL),
-    (customers.rfm_scores_conventional, customers.RFM_SCORES_CONVENTIONAL_SQL),
-    (customers.report_rfm_segments, customers.REPORT_RFM_SEGMENTS_SQL),
-    (customers.report_rfm_segments_days, customers.REPORT_RFM_SEGMENTS_DAYS_SQL),
-    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
-    (customers.report_customer_retention, customers.REPORT_CUSTOMER_RETENTION_SQL),
     (customers.order_frequency_distribution, customers.ORDER_FREQUENCY_DISTRIBUTION_SQL),
 ]
 

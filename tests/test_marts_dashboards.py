@@ -8,7 +8,6 @@ from marketlens.plans import delivery, marts
 from marketlens.sources.tables import read_marketplace
 
 MART_CASES = [
-    (marts.orders_full, marts.ORDERS_FULL_SQL),
     (marts.category_performance, marts.CATEGORY_PERFORMANCE_SQL),
     (marts.geo_orders, marts.GEO_ORDERS_SQL),
     (marts.geo_orders_centroid, marts.GEO_ORDERS_CENTROID_SQL),

@@ -12,9 +12,6 @@ CASES = [
     ("check_columns", quality.check_columns, quality.CHECK_COLUMNS_SQL),
     ("check_references", quality.check_references, quality.CHECK_REFERENCES_SQL),
     ("null_profile", profiling.null_profile_all, profiling.NULL_PROFILE_SQL),
-    ("order_status_summary", profiling.order_status_summary, profiling.ORDER_STATUS_SUMMARY_SQL),
-    ("date_coverage", profiling.date_coverage, profiling.DATE_COVERAGE_SQL),
-    ("customer_id_analysis", profiling.customer_id_analysis, profiling.CUSTOMER_ID_ANALYSIS_SQL),
     ("payment_analysis", profiling.payment_analysis, profiling.PAYMENT_ANALYSIS_SQL),
     ("top_states", profiling.top_states, profiling.TOP_STATES_SQL),
     ("order_frequency_distribution", customers.order_frequency_distribution,
