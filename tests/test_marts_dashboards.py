@@ -35,8 +35,7 @@ DASH_CASES = [
 
 
 @pytest.mark.parametrize("folder", [SF, ODD], ids=["sf0.01", "odd"])
-@pytest.mark.parametrize("op,sql", MART_CASES, ids=["orders_full", "category_performance", "geo_orders",
-                                                     "geo_orders_centroid", "zip_centroids"])
+@pytest.mark.parametrize("op,sql", MART_CASES, ids=["category_performance", "geo_orders", "geo_orders_centroid", "zip_centroids"])
 def test_marts(spark, folder, op, sql):
     assert_matches_sql(op(read_marketplace(spark, folder)), sql, folder)
 
