@@ -1,7 +1,7 @@
 """The main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block of a page is one line. Lines of menus, headers, notices
-and the like, known by their elements, hold no text. Text lengths are summed over a window of
+Markup is stripped so that every block of text is one line. A menu, header, notice or the like,
+known by its element, is one empty line, whatever it holds. Text lengths are summed over a window of
 lines that slides down the page: where the sum surges the main text begins, and where it dives
 to nothing it ends. The stretch with most text is kept whole.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read
 
-#: Lines under one window. Blocks without text may stand between two blocks of an article.
+#: Lines under one window. Left-out elements may stand between two blocks of an article.
 WINDOW_LINES = 3
 
 #: Elements whose content is never part of an article.
@@ -53,7 +53,7 @@ def _left_out(name: str, attributes: str) -> bool:
 
 
 def lines_of(page: str) -> list[str]:
-    """The page's blocks in order; those of left-out elements are empty."""
+    """The page's blocks of text in order, with one empty line for each left-out element."""
     lines, parts, at = [], [], 0
     opened: list[tuple[str, bool]] = []  # open elements, and whether their text is left out
 
@@ -61,7 +61,8 @@ def lines_of(page: str) -> list[str]:
         return bool(opened) and opened[-1][1]
 
     def end_line() -> None:
-        lines.append(" ".join(html.unescape("".join(parts)).split()))
+        if line := " ".join(html.unescape("".join(parts)).split()):
+            lines.append(line)
         parts.clear()
 
     for tag in _TOKENS.finditer(page):
@@ -85,7 +86,10 @@ def lines_of(page: str) -> list[str]:
                     depth -= 1
                 if depth and opened[depth - 1][0] == "p":
                     del opened[depth - 1:]
-            opened.append((name, hidden() or _left_out(name, tag[4])))
+            leave = _left_out(name, tag[4])
+            if leave and not hidden() and name not in INLINE:
+                lines.append("")
+            opened.append((name, hidden() or leave))
     if not hidden():
         parts.append(page[at:])
     end_line()
@@ -95,13 +99,13 @@ def lines_of(page: str) -> list[str]:
 def main_text(page: str | None) -> str:
     """The text between the surge and the dive of the stretch of lines with most text."""
     lines = lines_of(page or "")
+    if not any(lines):
+        return ""
     sizes = np.array([len(x) for x in lines])
     # Each line's window reaches as far up as down, so a stretch ends only at a run of empty lines.
     sums = np.convolve(sizes, np.ones(2 * WINDOW_LINES + 1, np.int64))[WINDOW_LINES:len(sizes) + WINDOW_LINES]
     edges = np.flatnonzero(np.diff(np.concatenate(([0], (sums > 0).astype(np.int8), [0]))))
     stretches = list(zip(edges[::2], edges[1::2]))
-    if not stretches:
-        return ""
     surge, dive = max(stretches, key=lambda s: sizes[s[0]:s[1]].sum())
     return " ".join(x for x in lines[surge:dive] if x)
 

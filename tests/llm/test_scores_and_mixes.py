@@ -115,3 +115,11 @@ def test_main_text_of_a_page():
     assert main_text(page) == "Head & line First paragraph. Second one. Last."
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
     assert main_text("plain &lt; text") == "plain < text"
+
+
+def test_main_text_goes_on_after_a_form_and_a_link_list():
+    form = "<form><div><label>Mail</label><input><label>Name</label><input><button>Send</button></div><p>No spam</p></form>"
+    links = f"<div class='related'><ul>{'<li><a>Other</a></li>' * 9}</ul></div>"
+    spacers = "<div><div></div></div>" * 9
+    page = f"<article><p>One.</p>{form}<p>Two two.</p>{links}<p>Three three three.</p>{spacers}<p>Four.</p></article>"
+    assert main_text(page) == "One. Two two. Three three three. Four."
