@@ -1,7 +1,7 @@
 """The main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block of text is one line. A menu, header, notice or the like,
-known by its element, is one empty line, whatever it holds. Text lengths are summed over a window of
+known by its element or class, is one empty line, unless it holds the article. Text lengths are summed over a window of
 lines that slides down the page: where the sum surges the main text begins, and where it dives
 to nothing it ends. The stretch with most text is kept whole.
 """
@@ -21,15 +21,22 @@ from marketlens.llm.tables import read
 #: Lines under one window. Left-out elements may stand between two blocks of an article.
 WINDOW_LINES = 3
 
-#: Elements whose content is never part of an article.
-LEFT_OUT = frozenset((
-    "head title script style noscript template nav header footer aside form button select option textarea label "
-    "iframe object svg canvas dialog menu figcaption").split())
-#: Words in a class, id or role that mark such an element.
+#: Elements whose content is no text to read.
+NO_TEXT = frozenset((
+    "head title script style noscript template button select option textarea label iframe object svg canvas").split())
+#: Elements that are left out, unless they hold the article.
+LEFT_OUT = frozenset("nav header footer aside form dialog menu".split())
+#: A class, id or role marks such an element if its name is made up of these words,
 LEFT_OUT_MARKS = frozenset((
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer "
     "footer header menu modal nav navbar navigation newsletter notice notices popup promo promoted related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget contentinfo complementary search").split())
+#: with or without these: "related-links" is one, "has-sidebar" is not.
+MARK_FILLERS = frozenset((
+    "area articles bar block bottom box button buttons container form group inner item items left link links list main "
+    "posts primary right secondary section signup site slot top unit wrap wrapper").split())
+#: Elements that hold an article, whatever their class.
+ARTICLES = ("main", "article")
 #: Elements that do not end a line.
 INLINE = frozenset((
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
@@ -43,55 +50,120 @@ _TOKENS = re.compile(
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
-def _left_out(name: str, attributes: str) -> bool:
+def _marks(name: str, attributes: str) -> set[str]:
+    """The words that mark an element as one to leave out."""
     if name in LEFT_OUT:
-        return True
-    if name in ("html", "body", "main", "article") or not attributes:
-        return False
-    marks = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return bool(marks) and not LEFT_OUT_MARKS.isdisjoint(re.split(r"[\s_-]+", marks))
+        return {name}
+    if name in ARTICLES or name in ("html", "body") or not attributes:
+        return set()
+    found: set[str] = set()
+    for mark in " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().split():
+        words = {w for w in re.split(r"[_-]+|\d+", mark) if w}
+        if words <= LEFT_OUT_MARKS | MARK_FILLERS:
+            found |= words & LEFT_OUT_MARKS
+    return found
+
+
+class _Page:
+    """The elements of a page, each after its parent, and its text in pieces."""
+
+    def __init__(self, page: str):
+        self.names, self.parents, self.marks = [""], [0], [set()]
+        self.pieces: list[tuple[int, str | None]] = []  # element and text; None ends a line
+        at, opened = 0, [0]
+        for tag in _TOKENS.finditer(page):
+            self.pieces.append((opened[-1], page[at:tag.start()]))
+            at = tag.end()
+            name = (tag[3] or "").lower()
+            if not name:
+                continue
+            if tag[2]:
+                if name not in INLINE:
+                    self.pieces.append((opened[-1], None))
+                for depth in range(len(opened) - 1, 0, -1):
+                    if self.names[opened[depth]] == name:
+                        del opened[depth:]
+                        break
+                continue
+            if name not in INLINE and name not in VOID:  # a new block ends an open paragraph
+                depth = len(opened)
+                while self.names[opened[depth - 1]] in INLINE:
+                    depth -= 1
+                if self.names[opened[depth - 1]] == "p":
+                    del opened[depth - 1:]
+            if name not in VOID:
+                self.names.append(name)
+                self.parents.append(opened[-1])
+                self.marks.append(_marks(name, tag[4]))
+                opened.append(len(self.names) - 1)
+            if name not in INLINE:
+                self.pieces.append((opened[-1], None))
+        self.pieces.append((opened[-1], page[at:]))
+
+    def _inside(self, these: set[int]) -> list[bool]:
+        """Whether each element is one of ``these`` or within one."""
+        inside = [0 in these]
+        for element in range(1, len(self.names)):
+            inside.append(inside[self.parents[element]] or element in these)
+        return inside
+
+    def _around(self, element: int) -> set[int]:
+        around = {element}
+        while element:
+            element = self.parents[element]
+            around.add(element)
+        return around
+
+    def left_out(self) -> tuple[set[int], list[bool]]:
+        """The elements to leave out, and whether each element is one of them or within one.
+
+        A form or an element marked by its class stays if it has most of the page's text, unless an
+        article stands beside it. Any element stays that holds the longest article, if that is longer
+        than all text outside such elements. Link texts don't count.
+        """
+        silent = {e for e, name in enumerate(self.names) if name in NO_TEXT}
+        marked = {e for e, marks in enumerate(self.marks) if marks}
+        unread = self._inside(silent | {e for e, name in enumerate(self.names) if name == "a"})
+        own = [0] * len(self.names)
+        for element, text in self.pieces:
+            if text and not unread[element]:
+                own[element] += len(text.strip())
+        sizes = own.copy()
+        for element in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[element]] += sizes[element]
+        articles = [e for e, name in enumerate(self.names) if name in ARTICLES and sizes[e]]
+
+        inside = self._inside(marked)
+        for element in [e for e in marked if 2 * sizes[e] > sizes[0] and self.names[e] not in LEFT_OUT - {"form"}]:
+            around = self._around(element)
+            if all(inside[a] or a in around for a in articles):
+                marked.remove(element)
+        inside = self._inside(marked)
+        longest = max(articles, key=lambda a: sizes[a], default=0)
+        if inside[longest] and sizes[longest] > sum(n for n, out in zip(own, inside) if not out):
+            marked -= self._around(longest)
+        return marked, self._inside(marked | silent)
 
 
 def lines_of(page: str) -> list[str]:
     """The page's blocks of text in order, with one empty line for each left-out element."""
-    lines, parts, at = [], [], 0
-    opened: list[tuple[str, bool]] = []  # open elements, and whether their text is left out
-
-    def hidden() -> bool:
-        return bool(opened) and opened[-1][1]
+    parsed = _Page(page)
+    marked, hidden = parsed.left_out()
+    lines, parts = [], []
 
     def end_line() -> None:
         if line := " ".join(html.unescape("".join(parts)).split()):
             lines.append(line)
         parts.clear()
 
-    for tag in _TOKENS.finditer(page):
-        if not hidden():
-            parts.append(page[at:tag.start()])
-        at = tag.end()
-        name = (tag[3] or "").lower()
-        if not name:
-            continue
-        if name not in INLINE:
+    for element, text in parsed.pieces:
+        if text is None:
             end_line()
-        if tag[2]:
-            for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth][0] == name:
-                    del opened[depth:]
-                    break
-        elif name not in VOID:
-            if name not in INLINE:  # a new block ends an open paragraph
-                depth = len(opened)
-                while depth and opened[depth - 1][0] in INLINE:
-                    depth -= 1
-                if depth and opened[depth - 1][0] == "p":
-                    del opened[depth - 1:]
-            leave = _left_out(name, tag[4])
-            if leave and not hidden() and name not in INLINE:
+            if element in marked and not hidden[parsed.parents[element]]:
+                marked.remove(element)
                 lines.append("")
-            opened.append((name, hidden() or leave))
-    if not hidden():
-        parts.append(page[at:])
+        elif not hidden[element]:
+            parts.append(text)
     end_line()
     return lines
 

@@ -123,3 +123,14 @@ def test_main_text_goes_on_after_a_form_and_a_link_list():
     spacers = "<div><div></div></div>" * 9
     page = f"<article><p>One.</p>{form}<p>Two two.</p>{links}<p>Three three three.</p>{spacers}<p>Four.</p></article>"
     assert main_text(page) == "One. Two two. Three three three. Four."
+
+
+def test_main_text_inside_elements_named_like_those_left_out():
+    body = "<p>A long first paragraph.</p><figure><img><figcaption>A caption.</figcaption></figure><p>The end of it.</p>"
+    text = "A long first paragraph. A caption. The end of it."
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div class='post no-comments'>", "</div>"),
+                       ("<form id=page>", "</form>"), ("<div class='widget'>", "</div>"), ("<div class='widget'><article>", "</article></div>")):
+        assert main_text(f"<nav>Menu</nav>{start}{body}<div class='related-links'>More</div>{end}<footer>End</footer>") == text
+    menu, talk = f"<nav>{'Menu ' * 50}</nav>", f"<section id='comments'>{'<article>Nice!</article>' * 50}</section>"
+    assert main_text(f"{menu}<div class='widget'><article>{body}</article></div>") == text
+    assert main_text(f"<article>{body}</article>{talk}") == text
