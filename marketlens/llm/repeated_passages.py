@@ -1,9 +1,9 @@
 """Passages that repeat across documents, found by collinear chaining of shared word k-mers.
 
-Each text is sampled into seeds: the k-mer of lowest hash in every window of words. A seed's
-first place, in the document of smallest id, is its source; every later place is matched with
+Every run of four words is a seed, as a copy with four of five words equal may share no longer
+run and no second one. A seed's first place, in the document of smallest id, is its source; every later place is matched with
 that source only, so a passage shared by many documents costs one match a copy. Matches between
-a document and a source are chained in text order, with a cost for gaps, by prefix maxima in a
+a document and a source are joined to runs of equal words, which are chained in text order, with a cost for gaps, by prefix maxima in a
 Fenwick tree. Each chain is then aligned word by word with the source's own words, which finds
 where an edited copy begins and ends.
 """
@@ -19,14 +19,14 @@ from marketlens.llm.tables import read
 from marketlens.session import store
 from marketlens.llm.tokens import shingle_hashes, token_hashes
 
-SEED_WORDS = 6
-WINDOW = 24
-#: A gap of one word between two seeds of a chain costs so much, where a seed's word earns 1.
+#: With MIN_WORDS or more words and MIN_IDENTITY of them equal, so many stand in a row somewhere.
+SEED_WORDS = 4
+#: A gap of one word between two runs of a chain costs so much, where a run's word earns 1.
 GAP_COST = 0.08
 #: Source words travel in chunks of so many words.
 CHUNK = 128
 #: An alignment is carried on so many words beyond its outer seeds; a longer match holds another seed.
-REACH = WINDOW + SEED_WORDS
+REACH = 30
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 
@@ -36,14 +36,9 @@ def _words(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the seeds: the lowest k-mer of every window."""
+    """The places and hashes of the seeds: the k-mers at every place."""
     hashes = shingle_hashes(words, SEED_WORDS) if len(words) >= SEED_WORDS else words[:0]
-    if len(hashes) <= WINDOW:
-        places = np.array([hashes.argmin()]) if len(hashes) else np.empty(0, np.int64)
-    else:
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
-        places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places, hashes[places]
+    return np.arange(len(hashes)), hashes
 
 
 def _seeds(batches):
@@ -57,12 +52,23 @@ def _seeds(batches):
         ], ["doc_id", "place", "seed"])
 
 
-def chain(places: np.ndarray, source_places: np.ndarray) -> list[np.ndarray]:
+def runs(places: np.ndarray, source_places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, source place and number of words of each run of equal words that the matches make up."""
+    shifts = source_places - places
+    order = np.lexsort((places, shifts))
+    x, shifts = places[order], shifts[order]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(x) != 1) | (np.diff(shifts) != 0))))
+    last = np.concatenate((first[1:], [len(x)])) - 1
+    return x[first], x[first] + shifts[first], x[last] - x[first] + SEED_WORDS
+
+
+def chain(places: np.ndarray, source_places: np.ndarray, lengths: np.ndarray | None = None) -> list[np.ndarray]:
     """Split matches into chains that rise in both texts; each is an array of match numbers.
 
-    A match extends the chain end that leaves the best score after the cost of the gap. With
+    A match has ``lengths`` words, or those of one seed. It extends the chain end that leaves the best score after the cost of the gap. With
     matches taken in text order, that end is a prefix maximum over source places.
     """
+    lengths = np.full(len(places), SEED_WORDS) if lengths is None else lengths
     order = np.lexsort((source_places, places))
     ranks = np.unique(source_places, return_inverse=True)[1] + 1
     size = int(ranks.max()) + 1
@@ -84,9 +90,9 @@ def chain(places: np.ndarray, source_places: np.ndarray) -> list[np.ndarray]:
             best = max(best, tree[rank])
             rank -= rank & -rank
         gain = best[0] - GAP_COST * (x + y)
-        score[i] = SEED_WORDS + max(0.0, gain)
+        score[i] = lengths[i] + max(0.0, gain)
         before[i] = best[1] if gain > 0 else -1
-        waiting.append((int(ranks[i]), score[i] + GAP_COST * (x + y), i))
+        waiting.append((int(ranks[i]), score[i] + GAP_COST * (x + y + 2 * int(lengths[i])), i))
     chains, used = [], np.zeros(len(places), bool)
     for i in np.argsort(-score, kind="stable").tolist():
         members = []
@@ -109,11 +115,13 @@ def _chains(batches):
         for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
             order = low + np.argsort(source[low:high], kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
-                x, y = place[part], source_place[part]
-                for members in chain(x, y):
-                    ys = y[members]
-                    rows.append((doc_id, int(source[part[0]]), x[members].astype(np.int32).tobytes(), ys.astype(np.int32).tobytes(),
-                                 max(0, int(ys[0]) - REACH) // CHUNK, (int(ys[-1]) + SEED_WORDS + REACH) // CHUNK))
+                x, y, lengths = runs(place[part], source_place[part])
+                for members in chain(x, y, lengths):
+                    # A run's first and last seed stand for all.
+                    ends = np.stack((np.zeros(len(members), np.int64), lengths[members] - SEED_WORDS), axis=1)
+                    xs, ys = ((p[members][:, None] + ends).ravel() for p in (x, y))
+                    rows.append((doc_id, int(source[part[0]]), xs.astype(np.int32).tobytes(), ys.astype(np.int32).tobytes(),
+                                 max(0, int(ys[0]) - REACH) // CHUNK, (int(ys.max()) + SEED_WORDS + REACH) // CHUNK))
         columns = list(zip(*rows)) or [()] * 6
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -138,7 +146,7 @@ def align(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places
     """First word, end word and number of equal words of a chain's best alignment in ``own``.
 
     Between seeds the alignment follows the diagonal of either neighbour, changing over where
-    that gives most equal words; beyond the outer seeds it goes on while matches outweigh edits.
+    that gives most equal words; beyond the outer seeds it goes on while matches make up for edits.
     """
     def equal(low: int, high: int, shift: int) -> np.ndarray:
         hits = np.zeros(max(0, high - low), bool)
@@ -148,9 +156,9 @@ def align(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places
         return hits
 
     def reach(hits: np.ndarray) -> tuple[int, int]:
-        gains = np.cumsum(np.where(hits, 1, -2))
-        best = int(gains.argmax()) + 1 if len(gains) else 0
-        return (best, int(hits[:best].sum())) if best and gains[best - 1] > 0 else (0, 0)
+        gains = np.concatenate(([0], np.cumsum(np.where(hits, 1, -2))))
+        best = len(hits) - int(gains[::-1].argmax())  # the longest of equal ones
+        return best, int(hits[:best].sum())
 
     shifts = source_places - places
     first, last = int(places[0]), int(places[-1]) + SEED_WORDS
@@ -176,6 +184,25 @@ def align(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places
     return first - left, at + right, same + left_same + right_same
 
 
+def equal_stretches(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> list[tuple[int, int, int]]:
+    """The alignments of a chain's parts with enough equal words.
+
+    A chain with too few is cut where most words differ between two of its runs, since a chance
+    match or a second passage further on must not hide a passage.
+    """
+    found, waiting = [], [(0, len(places))]
+    while waiting:
+        a, b = waiting.pop()
+        low, high, same = align(own, source, places[a:b], source_places[a:b])
+        if same >= MIN_IDENTITY * (high - low):
+            found.append((low, high, same))
+        elif b - a > 2:  # seeds come in pairs, the first and last of a run
+            gaps = places[a + 2:b:2] - places[a + 1:b - 1:2]
+            cut = a + 2 + 2 * int(gaps.argmax())
+            waiting += [(a, cut), (cut, b)]
+    return found
+
+
 def _passages(text: bytes | None, evidence: list[dict] | None) -> list[dict]:
     """The repeated passages of one text, in order and apart from each other."""
     if not evidence:
@@ -191,9 +218,8 @@ def _passages(text: bytes | None, evidence: list[dict] | None) -> list[dict]:
         head = next(p for p in parts if p["places"] is not None)
         source = np.frombuffer(b"".join({p["chunk"]: p["words"] for p in parts}.values()), np.uint32)
         places, source_places = (np.frombuffer(head[k], np.int32) for k in ("places", "source_places"))
-        low, high, same = align(own, source, places, source_places - parts[0]["chunk"] * CHUNK)
-        if same >= MIN_IDENTITY * (high - low):
-            spans.append((low, high, source_id, same))
+        spans += [(low, high, source_id, same) for low, high, same in
+                  equal_stretches(own, source, places, source_places - parts[0]["chunk"] * CHUNK)]
     passages: list[dict] = []
     for low, high, source_id, same in sorted(spans):
         if passages and low <= passages[-1]["end_word"] + 1:

@@ -68,6 +68,19 @@ def test_repeated_passages_are_cut_but_for_the_first(spark):
     assert found == {(2, 1, 70), (7, 1, 70)}
 
 
+def test_edited_passages_are_found_at_every_accepted_rate(spark):
+    texts, edited = {}, {}
+    for k, (length, every) in enumerate((n, e) for n in (50, 55, 60, 70, 80) for e in (5, 6, 8, 10) for _ in range(5)):
+        passage = words(1000 + k, length)
+        copy = " ".join(f"new{k}x{i}" if i % every == every // 2 else w for i, w in enumerate(passage.split()))
+        texts[k] = f"{words(2000 + k, 40)} {passage} {words(3000 + k, 40)}"
+        texts[500 + k] = f"{words(4000 + k, 40)} {copy} {words(5000 + k, 40)}"
+        edited[500 + k] = (k, length, every)
+    found = {r.doc_id: r for r in repeated_passages(frame(spark, texts)).collect()}
+    missed = [v for d, v in edited.items() if d not in found or found[d].source_id != v[0]]
+    assert missed == []
+
+
 def test_chain_takes_rising_matches():
     places, sources = np.array([0, 10, 20, 30, 12]), np.array([100, 110, 120, 130, 5])
     assert [c.tolist() for c in chain(places, sources)] == [[0, 1, 2, 3], [4]]
