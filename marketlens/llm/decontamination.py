@@ -1,14 +1,15 @@
 """Documents that hold benchmark items, also edited or paraphrased ones.
 
-Rare word n-grams of the items are looked up in every document; where one occurs, the words
-around it are aligned with the whole item by Smith-Waterman local alignment.
+All word n-grams of the items are looked up in every document, however many items share them;
+where one occurs, the words around it are aligned with the whole item by Smith-Waterman local
+alignment. An item shorter than an n-gram is looked up whole.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read
@@ -16,8 +17,6 @@ from marketlens.session import store
 from marketlens.llm.tokens import shingle_hashes, token_hashes
 
 SEED_WORDS = 4
-#: A seed that more items share is a common phrase and starts no alignment, unless an item has none rarer.
-RARE_ITEMS = 10
 #: Slots of the filter that finds places worth a lookup; its size does not depend on the data.
 FILTER_SLOTS = 1 << 22
 MATCH, MISMATCH, GAP = 2, -1, 1
@@ -55,31 +54,47 @@ def _items(batches):
         ], ["item_id", "n_words", "item", "seeds"])
 
 
-def _windows(taken: bytes, reach: int):
-    """Runs of words around the places whose n-gram may be an item's seed."""
+def _windows(taken: bytes, reach: int, short: list[int]):
+    """Runs of words around the places whose n-gram may be an item's seed.
+
+    Items of ``short`` numbers of words are found whole, so each first place is a run of its own.
+    """
     def windows(batches):
         slots = np.unpackbits(np.frombuffer(taken, np.uint8)).astype(bool)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = _words(text)
+                for size in short:
+                    if size <= len(words):
+                        seeds, places = np.unique(shingle_hashes(words, size), return_index=True)
+                        for k in np.flatnonzero(slots[(seeds % np.uint64(FILTER_SLOTS)).astype(np.int64)]).tolist():
+                            low = int(places[k])
+                            rows.append((doc_id, size, low, seeds[k:k + 1].view(np.int64), words[low:low + size].tobytes()))
+                if len(words) < SEED_WORDS:
+                    continue
                 seeds = shingle_hashes(words, SEED_WORDS)
                 hits = np.flatnonzero(slots[(seeds % np.uint64(FILTER_SLOTS)).astype(np.int64)])
                 if len(hits):
                     for run in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
                         low = max(0, int(run[0]) - reach)
                         part = words[low:int(run[-1]) + SEED_WORDS + reach]
-                        rows.append((doc_id, low, np.unique(seeds[run]).view(np.int64), part.tobytes()))
-            columns = list(zip(*rows)) or [()] * 4
+                        rows.append((doc_id, SEED_WORDS, low, np.unique(seeds[run]).view(np.int64), part.tobytes()))
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.binary()))],
-                ["doc_id", "low", "seeds", "passage"])
+                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.binary()))],
+                ["doc_id", "size", "low", "seeds", "passage"])
     return windows
 
 
+def _match(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
+    """The local alignment, left out where too few of the item's words occur for MIN_SCORE."""
+    return local_alignment(item, passage) if np.isin(item, passage).sum() >= MIN_SCORE * len(item) else (0.0, -1)
+
+
 def _score(batches):
     for batch in batches:
-        scores = [local_alignment(np.frombuffer(i, np.uint64), np.frombuffer(p, np.uint64))
+        scores = [_match(np.frombuffer(i, np.uint64), np.frombuffer(p, np.uint64))
                   for i, p in zip(batch.column("item").to_pylist(), batch.column("passage").to_pylist())]
         yield pa.RecordBatch.from_arrays([
             batch.column("doc_id"), batch.column("item_id"), pa.array([s for s, _ in scores], pa.float64()),
@@ -96,23 +111,20 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame) -> DataFra
     items = store(
         benchmark.where("item_id is not null").select("item_id", F.col("text").cast("binary").alias("text"))
         .mapInArrow(_items, "item_id long, n_words int, item binary, seeds array<long>").where("n_words > 0").distinct(), "items")
-    shared = items.select("item_id", F.explode("seeds").alias("seed"))
-    counts = shared.groupBy("seed").agg(F.countDistinct("item_id").alias("items"))
-    seeds = store(
-        shared.join(counts, "seed").withColumn("least", F.min("items").over(Window.partitionBy("item_id")))
-        .where(F.col("items") <= F.greatest(F.lit(RARE_ITEMS), "least")).select("seed", "item_id"), "item_seeds")
+    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     # The filter has a fixed number of slots; with very many items it lets more through to the join.
     unsigned = F.col("seed").bitwiseAND(FILTER_SLOTS - 1)
     slots = np.zeros(FILTER_SLOTS, bool)
     slots[[r[0] for r in seeds.select(unsigned).distinct().collect()]] = True
     reach = items.agg(F.coalesce(F.max("n_words"), F.lit(0))).first()[0]
+    short = [r[0] for r in items.where(F.col("n_words") < SEED_WORDS).select("n_words").distinct().collect()]
 
     windows = store(
         documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-        .mapInArrow(_windows(np.packbits(slots).tobytes(), reach), "doc_id long, low int, seeds array<long>, passage binary"), "windows")
-    pairs = (windows.select("doc_id", "low", F.explode("seeds").alias("seed")).join(seeds, "seed")
-             .select("doc_id", "low", "item_id").distinct())
-    scored = (pairs.join(windows.drop("seeds"), ["doc_id", "low"]).join(items.drop("seeds"), "item_id")
+        .mapInArrow(_windows(np.packbits(slots).tobytes(), reach, short), "doc_id long, size int, low int, seeds array<long>, passage binary"), "windows")
+    pairs = (windows.select("doc_id", "size", "low", F.explode("seeds").alias("seed")).join(seeds, "seed")
+             .select("doc_id", "size", "low", "item_id").distinct())
+    scored = (pairs.join(windows.drop("seeds"), ["doc_id", "size", "low"]).join(items.drop("seeds"), "item_id")
               .select("doc_id", "item_id", "low", "item", "passage")
               .mapInArrow(_score, "doc_id long, item_id long, score double, last_word long"))
     best = scored.where(F.col("score") >= MIN_SCORE).groupBy("doc_id", "item_id").agg(

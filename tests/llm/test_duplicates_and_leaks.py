@@ -95,3 +95,14 @@ def test_benchmark_items_are_found_in_edited_copies(spark):
     assert set(got) == {(1, 1), (2, 1)} and got[1, 1] == 1.0 and got[2, 1] < 1
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {3, 4, 5, 6}
     assert contaminated_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_a_large_family_and_short_items_are_found(spark):
+    start, end = words(30, 15), words(31, 15)
+    family = [(i, f"{start} {i} {end}") for i in range(100, 130)]
+    short = [(1, "Zero"), (2, "rising tide"), (3, "over the moon"), (4, "under the moon")]
+    docs = frame(spark, {1: f"{words(32, 60)} {start} 999 {end} {words(33, 60)}",
+                         2: f"{words(34, 30)} zero {words(35, 30)} rising tide {words(36, 9)} over the moon {words(37, 9)}", 3: "rising tide"})
+    found = contaminated_passages(docs, spark.createDataFrame(family + short, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, i) for i, _ in family} | {(2, 1), (2, 2), (2, 3), (3, 2)}
+    assert {r.last_word for r in found if r.doc_id == 2} == {30, 62, 74}
