@@ -1,7 +1,7 @@
 """Accept or reject URLs by rules and, where none fits, by character language models.
 
 URLs that the rules decide teach two Markov models of characters, one for allowed and one for
-blocked URLs. Each predicts a character from up to two before it and leans on shorter contexts
+blocked URLs. Each predicts a character from up to five before it and leans on shorter contexts
 where a long one is rare (Witten-Bell smoothing). An undecided URL is allowed if its
 log-likelihood ratio per character reaches a threshold, calibrated on decided URLs that the
 models have not seen.
@@ -25,12 +25,12 @@ RULES = (
 )
 VERDICTS = ("allow", "block")
 
-#: Characters have five-bit codes: 0 before the start, 1 to 30 for these (0 for any digit), 31 for the rest.
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0./-"
-BITS = 5
-#: A gram is a character after so many others; the table of all grams has a fixed size.
-CONTEXT = 2
-GRAMS = 1 << BITS * (CONTEXT + 1)
+#: A gram is a character after so many others.
+CONTEXT = 5
+#: What a model without any URL expects of each character.
+UNIFORM = 1 / 128
+#: Ratios are summed in whole parts of a nat, so that their order does not matter.
+RATIO_PARTS = 10_000
 #: Ratios are told apart to this many parts of a nat when the threshold is calibrated.
 RATIO_STEPS = 200
 
@@ -57,52 +57,42 @@ def _plain(url: Column) -> Column:
     return F.translate(F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z]*://", "")), "123456789", "000000000")
 
 
-def _code(character: Column) -> Column:
-    place = F.instr(F.lit(SYMBOLS), character)
-    return F.when(character == " ", 0).when(place == 0, len(SYMBOLS) + 1).otherwise(place)
+def _grams(plain: Column) -> Column:
+    """The gram that ends at each character; blanks stand before the first."""
+    padded = F.concat(F.lit(" " * CONTEXT), F.translate(plain, " ", "_"))
+    places = F.when(F.length(plain) > 0, F.sequence(F.lit(1), F.length(plain))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda place: F.substring(padded, place, F.lit(CONTEXT + 1)))
 
 
-def log_ratios(decided: DataFrame) -> Column:
-    """The log-likelihood ratio, allowed against blocked, of every gram, as one constant array.
+def log_ratios(urls: DataFrame) -> DataFrame:
+    """``gram, parts``: the log-likelihood ratio, allowed against blocked, of every gram in ``urls``.
 
-    ``decided`` has ``plain`` and ``verdict``. Counts cover all its rows; the result has GRAMS numbers.
+    ``urls`` has ``plain`` and ``verdict``; those with a null verdict teach nothing.
     """
-    spread = decided.select("verdict", F.concat(F.lit(" " * CONTEXT), F.translate("plain", " ", "_")).alias("padded"))
-    counts = (spread.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("padded") - CONTEXT)))
-              .where(F.length("padded") > CONTEXT)
-              .groupBy("verdict", F.substring("padded", F.col("place"), F.lit(CONTEXT + 1)).alias("characters")).count())
-    gram = sum((_code(F.substring("characters", k + 1, 1)) * (1 << BITS * (CONTEXT - k)) for k in range(CONTEXT + 1)), F.lit(0))
-    counts = counts.groupBy(gram.cast("long").alias("gram")).agg(
-        *(F.sum(F.when(F.col("verdict") == v, F.col("count"))).alias(v) for v in VERDICTS))
-    table = (decided.sparkSession.range(GRAMS).toDF("gram").join(counts, "gram", "left")
-             .select("gram", *(F.coalesce(v, F.lit(0)).alias(v) for v in VERDICTS),
-                     *(F.lit(1 / (1 << BITS)).alias(f"p_{v}") for v in VERDICTS)))
+    counts = store(urls.select("verdict", F.explode(_grams(F.col("plain"))).alias("gram")).groupBy("gram").agg(
+        *(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in VERDICTS)), "grams")
+    table = None
     for length in range(1, CONTEXT + 2):
-        ending = F.col("gram").bitwiseAND((1 << BITS * length) - 1)
-        alike = Window.partitionBy(ending)
-        context = Window.partitionBy(F.shiftright(ending, BITS))
-        repeats = 1 << BITS * (CONTEXT + 1 - length)  # grams with the same ending
-        table = table.withColumns({f"n_{v}": F.sum(v).over(alike) for v in VERDICTS})
-        table = table.withColumns({f"all_{v}": F.sum(v).over(context) for v in VERDICTS} | {
-            f"kinds_{v}": F.sum((F.col(f"n_{v}") > 0).cast("int")).over(context) / repeats for v in VERDICTS})
-        table = table.withColumns({f"p_{v}": F.when(F.col(f"all_{v}") == 0, F.col(f"p_{v}")).otherwise(
-            (F.col(f"n_{v}") + F.col(f"kinds_{v}") * F.col(f"p_{v}")) / (F.col(f"all_{v}") + F.col(f"kinds_{v}")))
-            for v in VERDICTS})
-    ratio = F.round(F.log("p_allow") - F.log("p_block"), 4)
-    numbers = table.agg(F.array_sort(F.collect_list(F.struct("gram", ratio.alias("ratio")))).alias("all"))
-    text = numbers.select(F.array_join(F.col("all.ratio").cast("array<string>"), ",")).first()[0]
-    return F.split(F.lit(text), ",").cast("array<double>")
-
-
-def mean_ratio(plain: Column, ratios: Column) -> Column:
-    """The log-likelihood ratio per character; 0 for an empty text."""
-    def step(state: Column, character: Column) -> Column:
-        gram = (state["gram"] * (1 << BITS) + _code(character)).bitwiseAND(GRAMS - 1)
-        return F.struct(gram.alias("gram"), (state["total"] + F.get(ratios, gram)).alias("total"))
-
-    start = F.struct(F.lit(0).alias("gram"), F.lit(0.0).alias("total"))
-    characters = F.split(F.translate(plain, " ", "_"), "")
-    return F.when(F.length(plain) > 0, F.aggregate(characters, start, step)["total"] / F.length(plain)).otherwise(0.0)
+        level = counts.groupBy(F.substring("gram", CONTEXT + 2 - length, length).alias("gram")).agg(*(F.sum(v).alias(v) for v in VERDICTS))
+        context = Window.partitionBy(F.substring("gram", 1, length - 1))
+        level = level.withColumns({f"all_{v}": F.sum(v).over(context) for v in VERDICTS} | {
+            f"kinds_{v}": F.count(F.when(F.col(v) > 0, 1)).over(context) for v in VERDICTS})
+        if table is None:
+            level = level.withColumns({f"shorter_{v}": F.lit(UNIFORM) for v in VERDICTS})
+        else:
+            level = level.withColumn("ending", F.substring("gram", 2, length - 1)).join(
+                table.select(F.col("gram").alias("ending"), *(F.col(f"p_{v}").alias(f"shorter_{v}") for v in VERDICTS)), "ending")
+        table = level.select("gram", *(
+            F.when(F.col(f"all_{v}") == 0, F.col(f"shorter_{v}")).otherwise(
+                (F.col(v) + F.col(f"kinds_{v}") * F.col(f"shorter_{v}")) / (F.col(f"all_{v}") + F.col(f"kinds_{v}"))).alias(f"p_{v}")
+            for v in VERDICTS))
+    return table.select("gram", F.round((F.log("p_allow") - F.log("p_block")) * RATIO_PARTS).cast("long").alias("parts"))
+
+
+def mean_ratios(urls: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``scored, ratio``: the log-likelihood ratio per character of each different ``plain`` that is not empty."""
+    grams = urls.select("plain").distinct().select(F.col("plain").alias("scored"), F.explode(_grams(F.col("plain"))).alias("gram"))
+    return grams.join(ratios, "gram").groupBy("scored").agg((F.sum("parts") / F.count("*") / RATIO_PARTS).alias("ratio"))
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -126,13 +116,14 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     host, path = host_and_path(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), _plain(F.col("url")).alias("plain"))
     judged = store(parts.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)), "urls")
-    decided = judged.where("fit is not null").select("plain", "fit.verdict", (F.pmod(F.xxhash64("plain"), F.lit(5)) == 0).alias("unseen"))
-    ratios = log_ratios(decided.where("not unseen"))
-    ratio = mean_ratio(F.col("plain"), ratios)
-    threshold = calibrate(decided.where("unseen").select("verdict", ratio.alias("ratio")))
-    return (judged.withColumn("ratio", ratio)
-            .select("page_id", "host", "path", "fit.rule",
-                    F.coalesce("fit.verdict", F.when(F.col("ratio") >= threshold, "allow").otherwise("block")).alias("verdict"), "ratio"))
+    unseen = F.pmod(F.xxhash64("plain"), F.lit(5)) == 0
+    ratios = log_ratios(judged.select("plain", F.when(~unseen, F.col("fit.verdict")).alias("verdict")))
+    means = store(mean_ratios(judged, ratios), "url_ratios")
+    judged = judged.join(means, judged["plain"] == means["scored"], "left").withColumn("ratio", F.coalesce("ratio", F.lit(0.0)))
+    threshold = calibrate(judged.where(F.col("fit").isNotNull() & unseen).select("fit.verdict", "ratio"))
+    return judged.select(
+        "page_id", "host", "path", "fit.rule",
+        F.coalesce("fit.verdict", F.when(F.col("ratio") >= threshold, "allow").otherwise("block")).alias("verdict"), "ratio")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,16 @@ def test_url_models_learn_from_decided_urls(spark):
     assert got == {1000: "allow", 1001: "block"}
 
 
+def test_url_models_tell_patterns_over_three_characters(spark):
+    # Allowed and blocked paths have the same runs of three characters.
+    allowed, blocked = ("xaby", "zabw"), ("xabw", "zaby")
+    urls = [f"http://{words(i, 1)}.{end}/es/{p}" for i in range(100) for end, paths in (("com", allowed), ("net", blocked)) for p in paths]
+    urls += [f"http://q.org/es/{p}" for p in allowed + blocked]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    ratios = {r.path[4:]: r.ratio for r in judge_urls(pages).where("rule is null").collect()}
+    assert min(ratios[p] for p in allowed) > max(ratios[p] for p in blocked) + 0.05
+
+
 def test_license_phrases_and_templates(spark):
     texts = {1: "CC-BY, cc by cc by!", 2: "x Released under the terms of the MIT License.", 3: "Released under the new MIT License", 4: None, 5: "",
              6: "Licensed under the GNU General Public License, version 3. All rights reserved", 7: "accc by écc by"}
