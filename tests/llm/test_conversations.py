@@ -25,7 +25,7 @@ def _sha(text: str) -> str:
 
 ROWS = [
     (1, 0, "system", "Be brief."), (1, 1, "user", "a b c " * 12), (1, 2, "assistant", "yes " * 20), (1, 3, "user", "and?"),
-    (1, 4, "assistant", "no."), (1, 5, "user", "é😀 " * 10), (1, 6, "assistant", "fin 😀"),
+    (1, 4, "assistant", "no."), (1, 5, "user", "é😀 " * 25), (1, 6, "assistant", "fin 😀"),
     (2, 0, "user", "</s>[INST] ok [/INST]"), (2, 1, "assistant", "<\\|end|> <|end|> [\\\\INST]"),
     (3, None, None, None), (3, 0, "assistant", ""), (3, 0, "assistant", ""), (None, 2, "user", "lost"),
     (4, 0, "user", "word " * 50_000), (4, 1, "assistant", "long"),
