@@ -23,6 +23,7 @@ from ..session import store
 from ..sources.files import read_source, write_table
 from ..sources.tables import FOREIGN_KEYS, TABLE_SPECS, Marketplace, TableSpec
 from . import customers, dashboards, delivery, marts, profiling, quality, revenue, sellers
+from .mart_views import MART_VIEWS, create_views
 
 log = logging.getLogger(__name__)
 
@@ -212,30 +213,14 @@ def profile_dataset(m: Marketplace, target: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- marts
 
-MART_VIEWS = {
-    "v_orders_full": marts.orders_full,
-    "v_seller_metrics": marts.seller_metrics,
-    "v_category_performance": marts.category_performance,
-    "v_geo_orders": marts.geo_orders,
-}
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the four marts over the tables stored under ``folder`` as temporary views,
+    replacing earlier definitions, and list those registered.
 
-
-def publish_marts(m: Marketplace) -> DataFrame:
-    """Register the four marts as temporary views under fixed names (replacing
-    earlier definitions) and list those registered.
-
-    A view is computed from the tables whenever it is read. Spark remembers the tables'
-    files, though: call ``refresh_marts`` after files were added or replaced.
+    Every query of a view reads the files that the tables have at that moment.
     """
-    for name, build in MART_VIEWS.items():
-        build(m).createOrReplaceTempView(name)
-    return list_marts(m.spark)
-
-
-def refresh_marts(spark: SparkSession) -> None:
-    """Let the published marts see the files that their tables have now."""
-    for name in MART_VIEWS:
-        spark.catalog.refreshTable(name)
+    create_views(spark, folder)
+    return list_marts(spark)
 
 
 def list_marts(spark: SparkSession) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (catalog, customers, dashboards, delivery, delivery_risk, jobs, marts, profiling, quality, revenue,
                     reviews, sellers)
+from .plans.mart_views import MART_VIEWS, create_views
 from .session import store, work_dir
 from .sources import review_files
 from .sources.tables import ORDER_REVIEWS, ORDERS, Marketplace, read_marketplace, read_present_tables, stream_path
@@ -324,7 +325,7 @@ def snapshot_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.publish_marts(_m(spark, data_dir))
+    return jobs.publish_marts(spark, data_dir)
 
 
 # Streams ---------------------------------------------------------------------------------
@@ -357,8 +358,7 @@ FROM market_orders GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def run_sql(spark: SparkSession, data_dir: str, text: str = STATUS_BY_MONTH_SQL) -> DataFrame:
-    """Register the tables and marts and run the caller's SQL text over them."""
-    m = _m(spark, data_dir)
-    catalog.register_tables(m)
-    jobs.publish_marts(m)
+    """Run the caller's SQL text over the tables and those marts that it names."""
+    catalog.register_tables(_m(spark, data_dir))
+    create_views(spark, data_dir, [name for name in MART_VIEWS if name in text.lower()])
     return catalog.run_sql(spark, text)

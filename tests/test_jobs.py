@@ -2,11 +2,13 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import customer, item, make_market, order, payment, product, review, seller
-from compare import SF, assert_matches_sql
+from compare import ODD, SF, assert_matches_sql
 from marketlens.plans import delivery, jobs, marts, revenue
+from marketlens.plans.mart_views import MART_VIEWS
 from marketlens.sources.tables import ORDER_ITEMS, SPECS_BY_NAME, read_marketplace
 
 
@@ -52,7 +54,7 @@ def test_snapshot_partitions_orders_by_year(market):
 
 
 def test_publish_marts_registers_views(market):
-    names = [r.view_name for r in jobs.publish_marts(market).collect()]
+    names = [r.view_name for r in jobs.publish_marts(market.spark, SF).collect()]
     assert names == sorted(["v_orders_full", "v_seller_metrics", "v_category_performance", "v_geo_orders"])
     assert [r.view_name for r in jobs.list_marts(market.spark).collect()] == names
     assert_matches_sql(market.spark.sql("SELECT * FROM v_geo_orders"), marts.GEO_ORDERS_SQL)
@@ -95,16 +97,24 @@ def test_published_marts_follow_their_tables(spark, tmp_path):
                     sellers=[seller("sel-1")], order_items=[item("o1", 1)], order_payments=[payment("o1", 1, 10)])
     for name, df in m.tables().items():
         df.write.parquet(f"{tmp_path}/{SPECS_BY_NAME[name].source}.parquet")
-    stored = read_marketplace(spark, str(tmp_path))
-    jobs.publish_marts(stored)
+    jobs.publish_marts(spark, str(tmp_path))
     more = spark.createDataFrame([item("o1", n) for n in (2, 3, 4)], ORDER_ITEMS.schema)
     for mode, lines in (("append", 4), ("overwrite", 3)):
         more.write.mode(mode).parquet(f"{tmp_path}/order_items.parquet")
-        jobs.refresh_marts(spark)
         assert spark.table("v_orders_full").first()["item_count"] == lines
         fresh = read_marketplace(spark, str(tmp_path))
-        for name, build in jobs.MART_VIEWS.items():
-            assert spark.table(name).collect() == build(fresh).collect()
+        for name in MART_VIEWS:
+            assert spark.table(name).collect() == getattr(marts, name.removeprefix("v_"))(fresh).collect()
+
+
+@pytest.mark.parametrize("folder", [SF, ODD], ids=["tables", "odd"])
+def test_published_marts_equal_the_built_ones(spark, folder):
+    jobs.publish_marts(spark, folder)
+    m = read_marketplace(spark, folder)
+    for name in MART_VIEWS:
+        view, built = spark.table(name), getattr(marts, name.removeprefix("v_"))(m)
+        assert view.dtypes == built.dtypes
+        assert view.exceptAll(built).isEmpty() and built.exceptAll(view).isEmpty()
 
 
 def test_constrained_load_sets_rows_aside_for_their_first_reason(spark, tmp_path):
