@@ -8,6 +8,8 @@ like the equivalent DataFrame code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import SPECS_BY_NAME, TABLE_SPECS, Marketplace
@@ -46,3 +48,33 @@ def create_tables(spark: SparkSession, database: str, location: str) -> list[str
         spark.catalog.createTable(name, path=path, source="parquet", schema=spec.schema)
         names.append(name)
     return names
+
+
+def save_bucketed_tables(m: Marketplace, database: str, location: str, buckets: int) -> DataFrame:
+    """Save the nine tables in ``database``, those with an ``order_id`` bucketed and sorted by it.
+
+    Orders, items, payments and reviews then meet bucket by bucket: their joins and roll-ups by
+    order shuffle nothing. Choose ``buckets`` so that one bucket of the largest table fits a task. A
+    table's rows are written to a folder of their own under ``location`` before the table
+    changes over to them; a failed write leaves the earlier table. Returns table_name, buckets, rows.
+    """
+    spark = m.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    saved = []
+    for name, df in m.tables().items():
+        source = SPECS_BY_NAME[name].source
+        new = f"{source}_{uuid.uuid4().hex[:12]}"
+        by_order = "order_id" in df.columns
+        # Rows are dealt as the buckets will be, so each bucket is one file.
+        writer = (df.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
+                  if by_order else df.write)
+        writer.format("parquet").option("path", f"{location.rstrip('/')}/{new}").saveAsTable(f"{database}.{new}")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{source}")  # its files stay
+        spark.sql(f"ALTER TABLE {database}.{new} RENAME TO {database}.{source}")
+        saved.append((source, buckets if by_order else None, spark.table(f"{database}.{source}").count()))
+    return spark.createDataFrame(saved, "table_name string, buckets int, rows bigint")
+
+
+def saved_marketplace(spark: SparkSession, database: str) -> Marketplace:
+    """The nine tables of ``database``, for any analysis."""
+    return Marketplace(**{spec.name: spark.table(f"{database}.{spec.source}") for spec in TABLE_SPECS})

@@ -328,6 +328,12 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_marts(spark, data_dir)
 
 
+def save_bucketed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the tables in a database, bucketed by order for joins without a shuffle."""
+    buckets = max(1, spark.sparkContext.defaultParallelism)
+    return catalog.save_bucketed_tables(_m(spark, data_dir), "marketlens", work_dir(spark, "bucketed"), buckets)
+
+
 # Streams ---------------------------------------------------------------------------------
 def order_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the stored orders as a stream into a fresh order table."""

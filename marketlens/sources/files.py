@@ -12,12 +12,15 @@ is why it is converted to Parquet once on load).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.orders import parse_raw_timestamp
+from .folders import remove_folder, replace_folder
 from .tables import TableSpec
 
 # Text that means "no value" in the source files, besides an empty field.
@@ -103,11 +106,23 @@ def read_source(spark: SparkSession, base: str, spec: TableSpec, fmt: str = "csv
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the table at ``path`` in full and return the rows it now holds.
 
-    The count comes from reading the written files back (Parquet footers), so the
-    source plan is not run twice.
+    The rows are first written to a hidden folder beside the table, which then takes its
+    place by renaming. A write that fails leaves the table as it was, and ``df`` may read the very
+    table that it replaces. An earlier version is not deleted but moved to ``_replaced/`` beside the
+    table. The count comes from the footers of the written files.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    beside, slash, name = path.rstrip("/").rpartition("/")
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
+    staged = f"{beside}{slash}_staged/{version}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    try:
+        writer.parquet(staged)
+        rows = spark.read.parquet(staged).count()
+        replace_folder(spark, staged, path, f"{beside}{slash}_replaced/{version}")
+    except BaseException:
+        remove_folder(spark, staged)  # made above
+        raise
+    return rows
