@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, found by collinear chaining of shared word k-mers.
-
-Every run of four words is a seed, as a copy with four of five words equal may share no longer
-run and no second one. A seed's first place, in the document of smallest id, is its source; every later place is matched with
-that source only, so a passage shared by many documents costs one match a copy. Matches between
-a document and a source are joined to runs of equal words, which are chained in text order, with a cost for gaps, by prefix maxima in a
-Fenwick tree. Each chain is then aligned word by word with the source's own words, which finds
-where an edited copy begins and ends.
+"""Passages that repeat across documents, found by collinear chaining of shared word runs.
+
+Seeds are runs of four words, which also edited copies share, and of twelve, which point to the
+right source where short runs are common. Three quarters and an eighth of them are used, chosen by their hash. A
+seed is matched with an earlier document that has it: the first one among the documents read
+together, which itself is matched with the first one of all. So a passage shared by many documents costs one
+match a copy. The matches between two documents are chained in text order, with a cost for gaps, by
+prefix maxima in a Fenwick tree. Each chain is then aligned word by word with the source's own words, which
+finds where an edited copy begins and ends. A passage counts only if one single source has all of it.
 """
 
 from __future__ import annotations
@@ -21,45 +22,99 @@ from marketlens.llm.tokens import shingle_hashes, token_hashes
 
 #: With MIN_WORDS or more words and MIN_IDENTITY of them equal, so many stand in a row somewhere.
 SEED_WORDS = 4
+LONG_WORDS = 12
+#: Of eight short and eight long runs so many are seeds.
+SHORT_SHARE, LONG_SHARE = 6, 1
+#: Matches of equal shift at most so many words apart make up one run.
+NEAR = 16
 #: A gap of one word between two runs of a chain costs so much, where a run's word earns 1.
-GAP_COST = 0.08
+GAP_COST = 0.04
 #: Source words travel in chunks of so many words.
 CHUNK = 128
-#: An alignment is carried on so many words beyond its outer seeds; a longer match holds another seed.
-REACH = 30
+#: An alignment is carried on so many words beyond its outer seeds; a longer match most likely holds another seed.
+REACH = 60
 MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 
 
+#: A seed has no source yet; a match needs no seed any more.
+MATCH_COLUMNS = ["seed", "doc_id", "mark", "source_id", "source_mark"]
+
+
 def _words(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token_hashes((text or b"").lower())
 
 
 def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places and hashes of the seeds: the k-mers at every place."""
-    hashes = shingle_hashes(words, SEED_WORDS) if len(words) >= SEED_WORDS else words[:0]
-    return np.arange(len(hashes)), hashes
+    """Marks and hashes of a text's seeds; a mark is twice the seed's place, and one more for a long one."""
+    marks, hashes = [], []
+    for long, (size, share) in enumerate(((SEED_WORDS, SHORT_SHARE), (LONG_WORDS, LONG_SHARE))):
+        found = shingle_hashes(words, size) if len(words) >= size else words[:0]
+        # In a row of equal words every run is the same; its first place is enough.
+        chosen = np.flatnonzero((found % np.uint64(8) < share) & (found != np.concatenate((~found[:1], found[:-1]))))
+        marks.append(2 * chosen + long)
+        hashes.append(found[chosen])
+    return np.concatenate(marks), np.concatenate(hashes)
 
 
 def _seeds(batches):
+    """Each batch's seeds with the first document that has them, and matches of its other documents with that one.
+
+    Only the former must meet those of other batches, so a seed brings a batch's worth of rows
+    at most from one document, however many have it.
+    """
     for batch in batches:
-        found = [seed_places(_words(t)[0]) for t in batch.column("text").to_pylist()]
-        ids = np.repeat(batch.column("doc_id").to_numpy(), [len(p) for p, _ in found])
+        if not batch.num_rows:
+            continue
+        documents = batch.column("doc_id").to_numpy()
+        order = np.argsort(documents, kind="stable")
+        found = [seed_places(_words(t)[0]) for t in batch.column("text").take(pa.array(order)).to_pylist()]
+        ids = np.repeat(documents[order], [len(marks) for marks, _ in found])
+        marks, seeds = (np.concatenate(part) for part in zip(*found))
+        order = np.argsort(seeds, kind="stable")
+        ids, marks, seeds = ids[order], marks[order], seeds[order]
+        first = _first_of_each(seeds)
+        later = ids != ids[first]
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids, pa.int64()),
-            pa.array(np.concatenate([p for p, _ in found]) if found else [], pa.int32()),
-            pa.array(np.concatenate([h for _, h in found]).view(np.int64) if found else [], pa.int64()),
-        ], ["doc_id", "place", "seed"])
+            pa.array(seeds.view(np.int64), pa.int64(), mask=later), pa.array(ids, pa.int64()), pa.array(marks, pa.int32()),
+            pa.array(ids[first], pa.int64(), mask=~later), pa.array(marks[first], pa.int32(), mask=~later)], MATCH_COLUMNS)
 
 
-def runs(places: np.ndarray, source_places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, source place and number of words of each run of equal words that the matches make up."""
-    shifts = source_places - places
+def _first_of_each(values: np.ndarray) -> np.ndarray:
+    """For each of some sorted values the place where its equals begin."""
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(values)), bool), values[1:] != values[:-1])))
+    return np.repeat(starts, np.diff(np.concatenate((starts, [len(values)]))))
+
+
+def _matches(batches):
+    """Seeds in order of hash, document and place to matches of all later documents with the first."""
+    last = None
+    for batch in batches:
+        seeds, ids, marks = (batch.column(i).to_numpy() for i in range(3))
+        if not len(seeds):
+            continue
+        first = _first_of_each(seeds)
+        sources, source_marks = ids[first], marks[first]
+        if last and last[0] == seeds[0]:  # the seed's first document came in an earlier batch
+            sources[first == 0], source_marks[first == 0] = last[1:]
+        last = (seeds[-1], sources[-1], source_marks[-1])
+        later = ids != sources
+        yield pa.RecordBatch.from_arrays([
+            pa.array(ids[later], pa.int64()), pa.array(marks[later], pa.int32()),
+            pa.array(sources[later], pa.int64()), pa.array(source_marks[later], pa.int32())], MATCH_COLUMNS[1:])
+
+
+def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, source place, number of words and weight of each run of near matches of equal shift.
+
+    A short seed weighs 1 and a long one 2.
+    """
+    places, shifts = marks >> 1, (source_marks >> 1) - (marks >> 1)
     order = np.lexsort((places, shifts))
-    x, shifts = places[order], shifts[order]
-    first = np.flatnonzero(np.concatenate(([True], (np.diff(x) != 1) | (np.diff(shifts) != 0))))
-    last = np.concatenate((first[1:], [len(x)])) - 1
-    return x[first], x[first] + shifts[first], x[last] - x[first] + SEED_WORDS
+    x, shifts, long = places[order], shifts[order], marks[order] & 1
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(x) > NEAR) | (np.diff(shifts) != 0))))
+    ends = np.maximum.reduceat(x + np.where(long, LONG_WORDS, SEED_WORDS), first)
+    return x[first], x[first] + shifts[first], ends - x[first], np.add.reduceat(1 + long, first)
 
 
 def chain(places: np.ndarray, source_places: np.ndarray, lengths: np.ndarray | None = None) -> list[np.ndarray]:
@@ -111,12 +166,14 @@ def _chains(batches):
         rows: list[tuple] = []
         lists = batch.column("matches")
         bounds, flat = lists.offsets.to_numpy(), lists.values
-        source, source_place, place = (flat.field(i).to_numpy() for i in range(3))
+        source, source_mark, mark = (flat.field(i).to_numpy() for i in range(3))
         for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
             order = low + np.argsort(source[low:high], kind="stable")
             for part in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
-                x, y, lengths = runs(place[part], source_place[part])
+                x, y, lengths, weights = runs(mark[part], source_mark[part])
                 for members in chain(x, y, lengths):
+                    if weights[members].sum() < 2:
+                        continue  # one short run is no sign of a passage
                     # A run's first and last seed stand for all.
                     ends = np.stack((np.zeros(len(members), np.int64), lengths[members] - SEED_WORDS), axis=1)
                     xs, ys = ((p[members][:, None] + ends).ravel() for p in (x, y))
@@ -185,7 +242,7 @@ def align(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places
 
 
 def equal_stretches(own: np.ndarray, source: np.ndarray, places: np.ndarray, source_places: np.ndarray) -> list[tuple[int, int, int]]:
-    """The alignments of a chain's parts with enough equal words.
+    """The alignments of a chain's parts that are long enough and have enough equal words.
 
     A chain with too few is cut where most words differ between two of its runs, since a chance
     match or a second passage further on must not hide a passage.
@@ -195,7 +252,8 @@ def equal_stretches(own: np.ndarray, source: np.ndarray, places: np.ndarray, sou
         a, b = waiting.pop()
         low, high, same = align(own, source, places[a:b], source_places[a:b])
         if same >= MIN_IDENTITY * (high - low):
-            found.append((low, high, same))
+            if high - low >= MIN_WORDS:
+                found.append((low, high, same))
         elif b - a > 2:  # seeds come in pairs, the first and last of a run
             gaps = places[a + 2:b:2] - places[a + 1:b - 1:2]
             cut = a + 2 + 2 * int(gaps.argmax())
@@ -204,7 +262,7 @@ def equal_stretches(own: np.ndarray, source: np.ndarray, places: np.ndarray, sou
 
 
 def _passages(text: bytes | None, evidence: list[dict] | None) -> list[dict]:
-    """The repeated passages of one text, in order and apart from each other."""
+    """The repeated passages of one text in order; none lies within another."""
     if not evidence:
         return []
     words, starts, ends = _words(text)
@@ -218,20 +276,13 @@ def _passages(text: bytes | None, evidence: list[dict] | None) -> list[dict]:
         head = next(p for p in parts if p["places"] is not None)
         source = np.frombuffer(b"".join({p["chunk"]: p["words"] for p in parts}.values()), np.uint32)
         places, source_places = (np.frombuffer(head[k], np.int32) for k in ("places", "source_places"))
-        spans += [(low, high, source_id, same) for low, high, same in
+        spans += [(low, -high, -same, source_id) for low, high, same in
                   equal_stretches(own, source, places, source_places - parts[0]["chunk"] * CHUNK)]
     passages: list[dict] = []
-    for low, high, source_id, same in sorted(spans):
-        if passages and low <= passages[-1]["end_word"] + 1:
-            last = passages[-1]
-            last["same_words"] += max(0, same - max(0, last["end_word"] - low))
-            last["end_word"] = max(last["end_word"], high)
-        else:
-            passages.append({"first_word": low, "end_word": high, "source_id": source_id, "same_words": same})
-    passages = [p for p in passages if p["end_word"] - p["first_word"] >= MIN_WORDS]
-    for p in passages:
-        p["first_byte"], p["end_byte"] = int(starts[p["first_word"]]), int(ends[p["end_word"] - 1])
-        p["same_words"] = min(p["same_words"], p["end_word"] - p["first_word"])
+    for low, high, same, source_id in sorted(spans):
+        if not passages or -high > passages[-1]["end_word"]:
+            passages.append({"first_word": low, "end_word": -high, "source_id": source_id, "same_words": -same,
+                             "first_byte": int(starts[low]), "end_byte": int(ends[-high - 1])})
     return passages
 
 
@@ -252,8 +303,8 @@ def _cut_column(text: Column, evidence: Column) -> Column:
         kept = []
         for text, evidence in zip(texts.to_pylist(), found.to_pylist()):
             at, parts = 0, []
-            for p in _passages(text, evidence):
-                parts.append(text[at:p["first_byte"]])
+            for p in _passages(text, evidence):  # they may overlap
+                parts.append(text[at:max(at, p["first_byte"])])
                 at = p["end_byte"]
             kept.append(None if text is None else b"".join([*parts, text[at:]]).decode("utf-8", "replace"))
         return pa.array(kept, pa.string())
@@ -264,12 +315,12 @@ def _cut_column(text: Column, evidence: Column) -> Column:
 def _evidence(documents: DataFrame) -> DataFrame:
     """``evidence_id, evidence``: each document's chains with the source words around them."""
     texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    seeds = store(texts.mapInArrow(_seeds, "doc_id long, place int, seed long"), "seeds")
-    # Stored, so that the join reads both sides afresh and Spark can split a seed that very many documents hold.
-    sources = store(seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last"))
-                    .where("source.doc_id < last").select("seed", "source"), "sources")
-    matches = (seeds.join(sources, "seed").where("doc_id > source.doc_id").groupBy("doc_id")
-               .agg(F.collect_list(F.struct("source.doc_id", "source.place", F.col("place").alias("own"))).alias("matches")))
+    kinds = "doc_id long, mark int, source_id long, source_mark int"
+    seeds = store(texts.mapInArrow(_seeds, f"seed long, {kinds}"), "seeds")
+    open_seeds = seeds.where("seed is not null").select("seed", "doc_id", "mark")
+    matches = (open_seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "mark").mapInArrow(_matches, kinds)
+               .union(seeds.where("seed is null").drop("seed")).groupBy("doc_id")
+               .agg(F.collect_list(F.struct("source_id", "source_mark", "mark")).alias("matches")))
     chains = store(matches.mapInArrow(
         _chains, "doc_id long, source_id long, places binary, source_places binary, first_chunk int, last_chunk int"), "chains")
     parts = chains.withColumn("chunk", F.explode(F.sequence("first_chunk", "last_chunk")))
@@ -289,9 +340,10 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """One row for each passage of 50 words or more of ``documents`` (doc_id, text) that an earlier document has.
 
     ``doc_id, first_word, end_word, source_id, same_words, first_byte, end_byte``: the place of
-    the passage in words and UTF-8 bytes, the document it repeats (that of its first part, if
-    several), and how many words are equal. A passage's first holder, by doc_id, has no row for it.
-    Null and empty texts have no passages; rows without a doc_id take no part.
+    the passage in words and UTF-8 bytes, an earlier document that has all of it, and how many words
+    are equal. Passages of different sources may overlap. A passage's first holder, by doc_id, has no row for it.
+    Null and empty texts have no passages; rows without a doc_id take no part; repeated rows of one
+    document are no copies of each other, and each has rows for its passages.
     """
     found = documents.select("doc_id", "text").join(_evidence(documents), F.col("doc_id") == F.col("evidence_id"))
     return found.select("doc_id", F.inline(_passages_column(F.col("text"), F.col("evidence"))))

@@ -81,6 +81,47 @@ def test_edited_passages_are_found_at_every_accepted_rate(spark):
     assert missed == []
 
 
+def _frequent(seed: int, count: int) -> list[str]:
+    """Text of few different words, so that short runs recur everywhere."""
+    pick = random.Random(seed)
+    return pick.choices("the of and to in is it for on as".split(), [9, 6, 5, 5, 4, 3, 2, 2, 1, 1], k=count)
+
+
+def _longest_alignment(a: list[str], b: list[str]) -> int:
+    """Words of ``a`` in its longest stretch that ``b`` has with four of five words equal, on one diagonal."""
+    best = 0
+    for shift in range(-len(a) + 1, len(b)):
+        low, high = max(0, -shift), min(len(a), len(b) - shift)
+        sums = np.concatenate(([0], np.cumsum([5 * (a[i] == b[i + shift]) - 4 for i in range(low, high)])))
+        for length in range(high - low, best, -1):
+            if (sums[length:] >= sums[:len(sums) - length]).any():
+                best = length
+                break
+    return best
+
+
+def test_no_passage_is_made_up_of_several_sources(spark):
+    texts = {i: _frequent(i, 150) for i in range(60)}
+    pieces = [texts[i][40:44] for i in range(25)]  # each from another document
+    texts[90] = _frequent(90, 40) + [w for p in pieces for w in p] + _frequent(91, 40)
+    for i, source in ((95, 50), (96, 55)):
+        texts[i] = _frequent(i, 40) + texts[source][30:100] + _frequent(i + 10, 40)
+    found = repeated_passages(frame(spark, {i: " ".join(t) for i, t in texts.items()})).collect()
+    for r in found:
+        assert _longest_alignment(texts[r.doc_id][r.first_word:r.end_word], texts[r.source_id]) >= 50, r
+    copies = {(r.doc_id, r.source_id) for r in found if r.end_word - r.first_word >= 70}
+    assert copies >= {(95, 50), (96, 55)} and 90 not in {r.doc_id for r in found}
+
+
+def test_odd_documents_have_no_passages(spark):
+    row = (1, words(60, 90), "en", "s", 1, "x", "y")
+    assert repeated_passages(spark.createDataFrame([row, row, (None, *row[1:])], SCHEMA)).count() == 0  # a repeated row is one document
+    assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+    long = words(61, 120_000)
+    found = repeated_passages(frame(spark, {1: long, 2: "x " * 5000, 3: long + " end"})).collect()
+    assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(3, 1, 0, 120_000)}
+
+
 def test_chain_takes_rising_matches():
     places, sources = np.array([0, 10, 20, 30, 12]), np.array([100, 110, 120, 130, 5])
     assert [c.tolist() for c in chain(places, sources)] == [[0, 1, 2, 3], [4]]
