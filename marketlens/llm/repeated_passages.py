@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import read
 from marketlens.session import store
-from marketlens.llm.tokens import shingle_hashes, token_hashes
+from marketlens.llm.tokens import mix, shingle_hashes, token_hashes
 
 #: With MIN_WORDS or more words and MIN_IDENTITY of them equal, so many stand in a row somewhere.
 SEED_WORDS = 4
@@ -29,6 +30,8 @@ SHORT_SHARE, LONG_SHARE = 6, 1
 NEAR = 16
 #: A gap of one word between two runs of a chain costs so much, where a run's word earns 1.
 GAP_COST = 0.04
+#: Texts are searched for seeds in groups of about so many bytes.
+GROUP_BYTES = 1 << 24
 #: Source words travel in chunks of so many words.
 CHUNK = 128
 #: An alignment is carried on so many words beyond its outer seeds; a longer match most likely holds another seed.
@@ -37,46 +40,66 @@ MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 
 
-#: A seed has no source yet; a match needs no seed any more.
-MATCH_COLUMNS = ["seed", "doc_id", "mark", "source_id", "source_mark"]
+#: A row is a seed as long as it has no source, and then a match.
+MATCH_COLUMNS = ["meet", "doc_id", "mark", "source_id", "source_mark"]
 
 
 def _words(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token_hashes((text or b"").lower())
 
 
-def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Marks and hashes of a text's seeds; a mark is twice the seed's place, and one more for a long one."""
-    marks, hashes = [], []
-    for long, (size, share) in enumerate(((SEED_WORDS, SHORT_SHARE), (LONG_WORDS, LONG_SHARE))):
-        found = shingle_hashes(words, size) if len(words) >= size else words[:0]
+def seed_places(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, length class (0 short, 1 long) and hash of each seed of some texts' words, one text after another.
+
+    ``texts`` numbers the text of each word; a seed lies within one.
+    """
+    if len(words) < SEED_WORDS:
+        return np.empty(0, np.int64), np.empty(0, np.int64), words[:0]
+    short = shingle_hashes(words, SEED_WORDS)
+    parts = len(short) - LONG_WORDS + SEED_WORDS
+    long = mix(sum((short[at:at + parts] * np.uint64(2 * at + 3) for at in range(0, LONG_WORDS, SEED_WORDS)), np.uint64(0))) if parts > 0 else short[:0]
+    found = []
+    for kind, (hashes, size, share) in enumerate(((short, SEED_WORDS, SHORT_SHARE), (long, LONG_WORDS, LONG_SHARE))):
+        whole = texts[:len(hashes)] == texts[size - 1:size - 1 + len(hashes)]
         # In a row of equal words every run is the same; its first place is enough.
-        chosen = np.flatnonzero((found % np.uint64(8) < share) & (found != np.concatenate((~found[:1], found[:-1]))))
-        marks.append(2 * chosen + long)
-        hashes.append(found[chosen])
-    return np.concatenate(marks), np.concatenate(hashes)
+        new = hashes != np.concatenate((~hashes[:1], hashes[:-1]))
+        places = np.flatnonzero(whole & new & (hashes % np.uint64(8) < share))
+        found.append((places, np.full(len(places), kind), hashes[places]))
+    return tuple(np.concatenate(part) for part in zip(*found))
+
+
+def _groups(batches):
+    """The batches, cut so that one holds about GROUP_BYTES of text or a single longer one."""
+    for batch in batches:
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + GROUP_BYTES, "right")))
+            yield batch.slice(at, end - at)
+            at = end
 
 
 def _seeds(batches):
-    """Each batch's seeds with the first document that has them, and matches of its other documents with that one.
+    """The seeds of each group of texts with the first document that has them, and matches of the others with that one.
 
-    Only the former must meet those of other batches, so a seed brings a batch's worth of rows
-    at most from one document, however many have it.
+    Only the former must meet those of other groups, so a seed brings each group's first document
+    only, however many have it. ``meet`` deals both to the tasks.
     """
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in _groups(batches):
         documents = batch.column("doc_id").to_numpy()
         order = np.argsort(documents, kind="stable")
-        found = [seed_places(_words(t)[0]) for t in batch.column("text").take(pa.array(order)).to_pylist()]
-        ids = np.repeat(documents[order], [len(marks) for marks, _ in found])
-        marks, seeds = (np.concatenate(part) for part in zip(*found))
-        order = np.argsort(seeds, kind="stable")
-        ids, marks, seeds = ids[order], marks[order], seeds[order]
+        texts = [(t or b"").lower() for t in batch.column("text").take(pa.array(order)).to_pylist()]
+        words, starts, _ = token_hashes(b"\n".join(texts))
+        owners = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
+        places, kinds, seeds = seed_places(words, owners)
+        marks = 2 * (places - np.searchsorted(owners, owners[places])) + kinds
+        by_seed = np.lexsort((places, seeds))
+        ids, marks, seeds = documents[order][owners[places[by_seed]]], marks[by_seed], seeds[by_seed]
         first = _first_of_each(seeds)
         later = ids != ids[first]
         yield pa.RecordBatch.from_arrays([
-            pa.array(seeds.view(np.int64), pa.int64(), mask=later), pa.array(ids, pa.int64()), pa.array(marks, pa.int32()),
+            pa.array(np.where(later, mix(ids.view(np.uint64)), seeds).view(np.int64)), pa.array(ids, pa.int64()), pa.array(marks, pa.int32()),
             pa.array(ids[first], pa.int64(), mask=~later), pa.array(marks[first], pa.int32(), mask=~later)], MATCH_COLUMNS)
 
 
@@ -87,10 +110,15 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
 
 
 def _matches(batches):
-    """Seeds in order of hash, document and place to matches of all later documents with the first."""
+    """Rows in order of ``meet``, document and mark to matches: a seed's later documents with its first one."""
     last = None
     for batch in batches:
-        seeds, ids, marks = (batch.column(i).to_numpy() for i in range(3))
+        if not batch.num_rows:
+            continue
+        known = batch.filter(pc.is_valid(batch.column("source_id")))
+        if known.num_rows:
+            yield known.select(MATCH_COLUMNS[1:])
+        seeds, ids, marks = (batch.filter(pc.is_null(batch.column("source_id"))).column(i).to_numpy() for i in range(3))
         if not len(seeds):
             continue
         first = _first_of_each(seeds)
@@ -316,10 +344,8 @@ def _evidence(documents: DataFrame) -> DataFrame:
     """``evidence_id, evidence``: each document's chains with the source words around them."""
     texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
     kinds = "doc_id long, mark int, source_id long, source_mark int"
-    seeds = store(texts.mapInArrow(_seeds, f"seed long, {kinds}"), "seeds")
-    open_seeds = seeds.where("seed is not null").select("seed", "doc_id", "mark")
-    matches = (open_seeds.repartition("seed").sortWithinPartitions("seed", "doc_id", "mark").mapInArrow(_matches, kinds)
-               .union(seeds.where("seed is null").drop("seed")).groupBy("doc_id")
+    matches = (texts.mapInArrow(_seeds, f"meet long, {kinds}").repartition("meet").sortWithinPartitions("meet", "doc_id", "mark")
+               .mapInArrow(_matches, kinds).groupBy("doc_id")
                .agg(F.collect_list(F.struct("source_id", "source_mark", "mark")).alias("matches")))
     chains = store(matches.mapInArrow(
         _chains, "doc_id long, source_id long, places binary, source_places binary, first_chunk int, last_chunk int"), "chains")
