@@ -1,10 +1,9 @@
 """Passages that repeat across documents, found by collinear chaining of shared word runs.
 
 Seeds are runs of four words, which also edited copies share, and of twelve, which point to the
-right source where short runs are common. Three quarters and an eighth of them are used, chosen by their hash. A
-seed is matched with an earlier document that has it: the first one among the documents read
-together, which itself is matched with the first one of all. So a passage shared by many documents costs one
-match a copy. The matches between two documents are chained in text order, with a cost for gaps, by
+right source where short runs are common. Five and one of eight are used, chosen by
+their hash. A seed is matched with one earlier document that has it, so a passage shared by many
+documents costs one match a copy. The matches between two documents are chained in text order, with a cost for gaps, by
 prefix maxima in a Fenwick tree. Each chain is then aligned word by word with the source's own words, which
 finds where an edited copy begins and ends. A passage counts only if one single source has all of it.
 """
@@ -25,11 +24,15 @@ from marketlens.llm.tokens import mix, shingle_hashes, token_hashes
 SEED_WORDS = 4
 LONG_WORDS = 12
 #: Of eight short and eight long runs so many are seeds.
-SHORT_SHARE, LONG_SHARE = 6, 1
+SHORT_SHARE, LONG_SHARE = 5, 1
 #: Matches of equal shift at most so many words apart make up one run.
 NEAR = 16
 #: A gap of one word between two runs of a chain costs so much, where a run's word earns 1.
 GAP_COST = 0.04
+#: A chain needs so much weight, of which a short seed has 1 and a long one 2.
+LEAST_WEIGHT = 2
+#: A seed at more places than these is frequent in its group of texts.
+MANY = 8
 #: Texts are searched for seeds in groups of about so many bytes.
 GROUP_BYTES = 1 << 24
 #: Source words travel in chunks of so many words.
@@ -40,10 +43,6 @@ MIN_WORDS = 50
 MIN_IDENTITY = 0.8
 
 
-#: A row is a seed as long as it has no source, and then a match.
-MATCH_COLUMNS = ["meet", "doc_id", "mark", "source_id", "source_mark"]
-
-
 def _words(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return token_hashes((text or b"").lower())
 
@@ -81,10 +80,11 @@ def _groups(batches):
 
 
 def _seeds(batches):
-    """The seeds of each group of texts with the first document that has them, and matches of the others with that one.
+    """Rows of ``meet``, document and mark: those with an equal ``meet`` hold the same seed.
 
-    Only the former must meet those of other groups, so a seed brings each group's first document
-    only, however many have it. ``meet`` deals both to the tasks.
+    That is the seed's hash. Where many texts of a group have a seed, only the first document meets the other
+    groups; each of the others meets the first one under a number of its own. So no
+    seed, however frequent, brings all its places to one task.
     """
     for batch in _groups(batches):
         documents = batch.column("doc_id").to_numpy()
@@ -94,13 +94,20 @@ def _seeds(batches):
         owners = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
         places, kinds, seeds = seed_places(words, owners)
         marks = 2 * (places - np.searchsorted(owners, owners[places])) + kinds
-        by_seed = np.lexsort((places, seeds))
-        ids, marks, seeds = documents[order][owners[places[by_seed]]], marks[by_seed], seeds[by_seed]
-        first = _first_of_each(seeds)
-        later = ids != ids[first]
+        ids = documents[order][owners[places]]
+        by_seed = np.argsort(seeds, kind="stable")
+        first = _first_of_each(seeds[by_seed])
+        many = np.bincount(first, minlength=len(first))[first] > MANY
+        first = by_seed[first]
+        later = by_seed[many & (ids[by_seed] != ids[first])]
+        sources = np.empty(len(seeds), np.int64)
+        sources[by_seed] = first
+        sources = sources[later]
+        meet = seeds.copy()
+        meet[later] = mix(seeds[later] ^ mix(ids[later].view(np.uint64)) + later.astype(np.uint64))
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.where(later, mix(ids.view(np.uint64)), seeds).view(np.int64)), pa.array(ids, pa.int64()), pa.array(marks, pa.int32()),
-            pa.array(ids[first], pa.int64(), mask=~later), pa.array(marks[first], pa.int32(), mask=~later)], MATCH_COLUMNS)
+            pa.array(np.concatenate((meet, meet[later])).view(np.int64)), pa.array(np.concatenate((ids, ids[sources]))),
+            pa.array(np.concatenate((marks, marks[sources])), pa.int32())], ["meet", "doc_id", "mark"])
 
 
 def _first_of_each(values: np.ndarray) -> np.ndarray:
@@ -110,26 +117,21 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
 
 
 def _matches(batches):
-    """Rows in order of ``meet``, document and mark to matches: a seed's later documents with its first one."""
+    """Rows in order of ``meet``, document and mark to matches of the later documents with the first."""
     last = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        known = batch.filter(pc.is_valid(batch.column("source_id")))
-        if known.num_rows:
-            yield known.select(MATCH_COLUMNS[1:])
-        seeds, ids, marks = (batch.filter(pc.is_null(batch.column("source_id"))).column(i).to_numpy() for i in range(3))
+        seeds, ids, marks = (batch.column(i).to_numpy() for i in range(3))
         if not len(seeds):
             continue
         first = _first_of_each(seeds)
         sources, source_marks = ids[first], marks[first]
-        if last and last[0] == seeds[0]:  # the seed's first document came in an earlier batch
+        if last and last[0] == seeds[0]:  # the first document came in an earlier batch
             sources[first == 0], source_marks[first == 0] = last[1:]
         last = (seeds[-1], sources[-1], source_marks[-1])
         later = ids != sources
         yield pa.RecordBatch.from_arrays([
             pa.array(ids[later], pa.int64()), pa.array(marks[later], pa.int32()),
-            pa.array(sources[later], pa.int64()), pa.array(source_marks[later], pa.int32())], MATCH_COLUMNS[1:])
+            pa.array(sources[later], pa.int64()), pa.array(source_marks[later], pa.int32())], ["doc_id", "mark", "source_id", "source_mark"])
 
 
 def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -193,20 +195,24 @@ def _chains(batches):
     for batch in batches:
         rows: list[tuple] = []
         lists = batch.column("matches")
-        bounds, flat = lists.offsets.to_numpy(), lists.values
+        flat = lists.flatten()
         source, source_mark, mark = (flat.field(i).to_numpy() for i in range(3))
-        for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:]):
-            order = low + np.argsort(source[low:high], kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(source[order])) + 1):
-                x, y, lengths, weights = runs(mark[part], source_mark[part])
-                for members in chain(x, y, lengths):
-                    if weights[members].sum() < 2:
-                        continue  # one short run is no sign of a passage
-                    # A run's first and last seed stand for all.
-                    ends = np.stack((np.zeros(len(members), np.int64), lengths[members] - SEED_WORDS), axis=1)
-                    xs, ys = ((p[members][:, None] + ends).ravel() for p in (x, y))
-                    rows.append((doc_id, int(source[part[0]]), xs.astype(np.int32).tobytes(), ys.astype(np.int32).tobytes(),
-                                 max(0, int(ys[0]) - REACH) // CHUNK, (int(ys.max()) + SEED_WORDS + REACH) // CHUNK))
+        owner = np.repeat(batch.column("doc_id").to_numpy(), lists.value_lengths().to_numpy())
+        order = np.lexsort((source, owner))
+        pairs = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), (np.diff(source[order]) != 0) | (np.diff(owner[order]) != 0))))
+        bounds = np.concatenate((pairs, [len(order)]))
+        weights = np.diff(np.concatenate(([0], np.cumsum(1 + (mark[order] & 1))))[bounds])
+        for k in np.flatnonzero(weights >= LEAST_WEIGHT).tolist():  # one short seed is no sign of a passage
+            part = order[bounds[k]:bounds[k + 1]]
+            x, y, lengths, weight = runs(mark[part], source_mark[part])
+            for members in chain(x, y, lengths):
+                if weight[members].sum() < LEAST_WEIGHT:
+                    continue
+                # A run's first and last seed stand for all.
+                ends = np.stack((np.zeros(len(members), np.int64), lengths[members] - SEED_WORDS), axis=1)
+                xs, ys = ((p[members][:, None] + ends).ravel() for p in (x, y))
+                rows.append((int(owner[part[0]]), int(source[part[0]]), xs.astype(np.int32).tobytes(), ys.astype(np.int32).tobytes(),
+                             max(0, int(ys[0]) - REACH) // CHUNK, (int(ys.max()) + SEED_WORDS + REACH) // CHUNK))
         columns = list(zip(*rows)) or [()] * 6
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -343,10 +349,10 @@ def _cut_column(text: Column, evidence: Column) -> Column:
 def _evidence(documents: DataFrame) -> DataFrame:
     """``evidence_id, evidence``: each document's chains with the source words around them."""
     texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    kinds = "doc_id long, mark int, source_id long, source_mark int"
-    matches = (texts.mapInArrow(_seeds, f"meet long, {kinds}").repartition("meet").sortWithinPartitions("meet", "doc_id", "mark")
-               .mapInArrow(_matches, kinds).groupBy("doc_id")
-               .agg(F.collect_list(F.struct("source_id", "source_mark", "mark")).alias("matches")))
+    matches = (texts.mapInArrow(_seeds, "meet long, doc_id long, mark int")
+               .repartition("meet").sortWithinPartitions("meet", "doc_id", "mark")
+               .mapInArrow(_matches, "doc_id long, mark int, source_id long, source_mark int")
+               .groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "source_mark", "mark")).alias("matches")))
     chains = store(matches.mapInArrow(
         _chains, "doc_id long, source_id long, places binary, source_places binary, first_chunk int, last_chunk int"), "chains")
     parts = chains.withColumn("chunk", F.explode(F.sequence("first_chunk", "last_chunk")))
