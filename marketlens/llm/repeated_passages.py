@@ -30,7 +30,7 @@ NEAR = 16
 #: A gap of one word between two runs of a chain costs so much, where a run's word earns 1.
 GAP_COST = 0.04
 #: A chain needs so much weight, of which a short seed has 1 and a long one 2.
-LEAST_WEIGHT = 2
+LEAST_WEIGHT = 3
 #: A seed at more places than these is frequent in its group of texts.
 MANY = 8
 #: Texts are searched for seeds in groups of about so many bytes.
@@ -202,7 +202,7 @@ def _chains(batches):
         pairs = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), (np.diff(source[order]) != 0) | (np.diff(owner[order]) != 0))))
         bounds = np.concatenate((pairs, [len(order)]))
         weights = np.diff(np.concatenate(([0], np.cumsum(1 + (mark[order] & 1))))[bounds])
-        for k in np.flatnonzero(weights >= LEAST_WEIGHT).tolist():  # one short seed is no sign of a passage
+        for k in np.flatnonzero(weights >= LEAST_WEIGHT).tolist():
             part = order[bounds[k]:bounds[k + 1]]
             x, y, lengths, weight = runs(mark[part], source_mark[part])
             for members in chain(x, y, lengths):
@@ -296,7 +296,7 @@ def equal_stretches(own: np.ndarray, source: np.ndarray, places: np.ndarray, sou
 
 
 def _passages(text: bytes | None, evidence: list[dict] | None) -> list[dict]:
-    """The repeated passages of one text in order; none lies within another."""
+    """The repeated passages of one text in order, each with a source that has all of it."""
     if not evidence:
         return []
     words, starts, ends = _words(text)
@@ -310,14 +310,25 @@ def _passages(text: bytes | None, evidence: list[dict] | None) -> list[dict]:
         head = next(p for p in parts if p["places"] is not None)
         source = np.frombuffer(b"".join({p["chunk"]: p["words"] for p in parts}.values()), np.uint32)
         places, source_places = (np.frombuffer(head[k], np.int32) for k in ("places", "source_places"))
-        spans += [(low, -high, -same, source_id) for low, high, same in
+        spans += [(low, high, same, source_id) for low, high, same in
                   equal_stretches(own, source, places, source_places - parts[0]["chunk"] * CHUNK)]
-    passages: list[dict] = []
-    for low, high, same, source_id in sorted(spans):
-        if not passages or -high > passages[-1]["end_word"]:
-            passages.append({"first_word": low, "end_word": -high, "source_id": source_id, "same_words": -same,
-                             "first_byte": int(starts[low]), "end_byte": int(ends[-high - 1])})
-    return passages
+    return [{"first_word": low, "end_word": high, "source_id": source_id, "same_words": same,
+             "first_byte": int(starts[low]), "end_byte": int(ends[high - 1])} for low, high, same, source_id in fewest_spans(spans)]
+
+
+def fewest_spans(spans: list[tuple]) -> list[tuple]:
+    """The fewest of ``spans`` (first word, end word, ...) that cover the words of all, in order."""
+    chosen: list[tuple] = []
+    waiting, covered = sorted(spans, reverse=True), 0
+    while waiting:
+        start, nearest = max(covered, waiting[-1][0]), []
+        while waiting and waiting[-1][0] <= start:
+            nearest.append(waiting.pop())
+        furthest = max(nearest, key=lambda span: (span[1], span[2]))
+        if furthest[1] > covered:
+            chosen.append(furthest)
+            covered = furthest[1]
+    return chosen
 
 
 def _passages_column(text: Column, evidence: Column) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 from corpus import SCHEMA, frame, words
 from marketlens.llm.decontamination import contaminated_passages, drop_contaminated
 from marketlens.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
-from marketlens.llm.repeated_passages import chain, cut_repeated_passages, repeated_passages
+from marketlens.llm.repeated_passages import chain, cut_repeated_passages, fewest_spans, repeated_passages
 from marketlens.llm.tables import connected_components
 
 
@@ -122,6 +122,15 @@ def test_odd_documents_have_no_passages(spark):
     assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(3, 1, 0, 120_000)}
 
 
+def test_fewest_spans_cover_all_words():
+    pick = random.Random(7)
+    for _ in range(200):
+        spans = [(a, a + pick.randint(1, 12), 1) for a in pick.choices(range(40), k=pick.randint(0, 9))]
+        chosen = fewest_spans(spans)
+        assert {w for a, b, _ in chosen for w in range(a, b)} == {w for a, b, _ in spans for w in range(a, b)}
+        assert all(a[1] <= c[0] for a, c in zip(chosen, chosen[2:]))
+
+
 def test_chain_takes_rising_matches():
     places, sources = np.array([0, 10, 20, 30, 12]), np.array([100, 110, 120, 130, 5])
     assert [c.tolist() for c in chain(places, sources)] == [[0, 1, 2, 3], [4]]
