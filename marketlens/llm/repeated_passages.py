@@ -60,11 +60,26 @@ def seed_places(words: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.nd
     found = []
     for kind, (hashes, size, share) in enumerate(((short, SEED_WORDS, SHORT_SHARE), (long, LONG_WORDS, LONG_SHARE))):
         whole = texts[:len(hashes)] == texts[size - 1:size - 1 + len(hashes)]
-        # In a row of equal words every run is the same; its first place is enough.
-        new = hashes != np.concatenate((~hashes[:1], hashes[:-1]))
-        places = np.flatnonzero(whole & new & (hashes % np.uint64(8) < share))
+        places = np.flatnonzero(whole & (hashes % np.uint64(8) < share))
         found.append((places, np.full(len(places), kind), hashes[places]))
-    return tuple(np.concatenate(part) for part in zip(*found))
+    places, kinds, hashes = (np.concatenate(part) for part in zip(*found))
+    return places, kinds, _numbered(hashes, places, texts)
+
+
+def _numbered(seeds: np.ndarray, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """``seeds`` with those that soon come again told apart by their number in a row.
+
+    Words that repeat over and over then match those of another text one after another, not all with the first.
+    """
+    order = np.argsort(seeds, kind="stable")
+    hashes, at, owners = seeds[order], places[order], texts[places[order]]
+    again = np.zeros(len(seeds), bool)
+    again[1:] = (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1]) & (np.diff(at) <= LONG_WORDS)
+    count = np.arange(len(seeds))
+    number = (count - np.maximum.accumulate(np.where(again, 0, count))).astype(np.uint64)
+    numbered = seeds.copy()
+    numbered[order[again]] = mix(hashes[again] + mix(number[again]))
+    return numbered
 
 
 def _groups(batches):
@@ -134,8 +149,8 @@ def _matches(batches):
             pa.array(sources[later], pa.int64()), pa.array(source_marks[later], pa.int32())], ["doc_id", "mark", "source_id", "source_mark"])
 
 
-def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Place, source place, number of words and weight of each run of near matches of equal shift.
+def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Place, source place, number of words, weight and words within seeds of each run of near matches of equal shift.
 
     A short seed weighs 1 and a long one 2.
     """
@@ -143,8 +158,11 @@ def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, np.nd
     order = np.lexsort((places, shifts))
     x, shifts, long = places[order], shifts[order], marks[order] & 1
     first = np.flatnonzero(np.concatenate(([True], (np.diff(x) > NEAR) | (np.diff(shifts) != 0))))
-    ends = np.maximum.reduceat(x + np.where(long, LONG_WORDS, SEED_WORDS), first)
-    return x[first], x[first] + shifts[first], ends - x[first], np.add.reduceat(1 + long, first)
+    sizes = np.where(long, LONG_WORDS, SEED_WORDS)
+    ends = np.maximum.reduceat(x + sizes, first)
+    steps = np.diff(x, append=0)
+    steps[first[1:] - 1], steps[-1] = LONG_WORDS, LONG_WORDS  # a run's last seed counts whole
+    return x[first], x[first] + shifts[first], ends - x[first], np.add.reduceat(1 + long, first), np.add.reduceat(np.minimum(sizes, steps), first)
 
 
 def chain(places: np.ndarray, source_places: np.ndarray, lengths: np.ndarray | None = None) -> list[np.ndarray]:
@@ -190,6 +208,22 @@ def chain(places: np.ndarray, source_places: np.ndarray, lengths: np.ndarray | N
     return chains
 
 
+def without_contained(chains: list[tuple]) -> list[tuple]:
+    """``chains`` (first word, end word, words within seeds, ...) less those that add nothing.
+
+    A chain of enough equal words makes all others within it needless, such as those of a copy with the many
+    other copies of its source.
+    """
+    kept, covered = [], -1
+    for chain in sorted(chains, key=lambda c: (c[0], -c[1], -c[2])):
+        low, high, equal = chain[:3]
+        if high > covered:
+            kept.append(chain)
+            if high - low >= MIN_WORDS and equal >= MIN_IDENTITY * (high - low):
+                covered = high
+    return kept
+
+
 def _chains(batches):
     names = ["doc_id", "source_id", "places", "source_places", "first_chunk", "last_chunk"]
     for batch in batches:
@@ -202,16 +236,21 @@ def _chains(batches):
         pairs = np.flatnonzero(np.concatenate((np.ones(min(1, len(order)), bool), (np.diff(source[order]) != 0) | (np.diff(owner[order]) != 0))))
         bounds = np.concatenate((pairs, [len(order)]))
         weights = np.diff(np.concatenate(([0], np.cumsum(1 + (mark[order] & 1))))[bounds])
+        found: dict[int, list[tuple]] = {}
         for k in np.flatnonzero(weights >= LEAST_WEIGHT).tolist():
             part = order[bounds[k]:bounds[k + 1]]
-            x, y, lengths, weight = runs(mark[part], source_mark[part])
+            x, y, lengths, weight, equal = runs(mark[part], source_mark[part])
             for members in chain(x, y, lengths):
-                if weight[members].sum() < LEAST_WEIGHT:
-                    continue
+                if weight[members].sum() >= LEAST_WEIGHT:
+                    high = int((x + lengths)[members].max())
+                    found.setdefault(int(owner[part[0]]), []).append(
+                        (int(x[members[0]]), high, int(equal[members].sum()), int(source[part[0]]), x[members], y[members], lengths[members]))
+        for doc_id, chains in found.items():
+            for *_, source_id, x, y, lengths in without_contained(chains):
                 # A run's first and last seed stand for all.
-                ends = np.stack((np.zeros(len(members), np.int64), lengths[members] - SEED_WORDS), axis=1)
-                xs, ys = ((p[members][:, None] + ends).ravel() for p in (x, y))
-                rows.append((int(owner[part[0]]), int(source[part[0]]), xs.astype(np.int32).tobytes(), ys.astype(np.int32).tobytes(),
+                ends = np.stack((np.zeros(len(x), np.int64), lengths - SEED_WORDS), axis=1)
+                xs, ys = ((p[:, None] + ends).ravel() for p in (x, y))
+                rows.append((doc_id, source_id, xs.astype(np.int32).tobytes(), ys.astype(np.int32).tobytes(),
                              max(0, int(ys[0]) - REACH) // CHUNK, (int(ys.max()) + SEED_WORDS + REACH) // CHUNK))
         columns = list(zip(*rows)) or [()] * 6
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.int32(), pa.int32()]
