@@ -34,7 +34,7 @@ LEAST_WEIGHT = 3
 #: A seed at more places than these is frequent in its group of texts.
 MANY = 8
 #: Texts are searched for seeds in groups of about so many bytes.
-GROUP_BYTES = 1 << 24
+GROUP_BYTES = 1 << 22
 #: Source words travel in chunks of so many words.
 CHUNK = 128
 #: An alignment is carried on so many words beyond its outer seeds; a longer match most likely holds another seed.
