@@ -396,9 +396,14 @@ def _cut_column(text: Column, evidence: Column) -> Column:
     return cut(text.cast("binary"), evidence)
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """Ids and texts in one form, so that Spark shuffles them once for both joins that read them."""
+    return documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+
+
 def _evidence(documents: DataFrame) -> DataFrame:
     """``evidence_id, evidence``: each document's chains with the source words around them."""
-    texts = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = _texts(documents)
     matches = (texts.mapInArrow(_seeds, "meet long, doc_id long, mark int")
                .repartition("meet").sortWithinPartitions("meet", "doc_id", "mark")
                .mapInArrow(_matches, "doc_id long, mark int, source_id long, source_mark int")
@@ -427,7 +432,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     Null and empty texts have no passages; rows without a doc_id take no part; repeated rows of one
     document are no copies of each other, and each has rows for its passages.
     """
-    found = documents.select("doc_id", "text").join(_evidence(documents), F.col("doc_id") == F.col("evidence_id"))
+    found = _texts(documents).join(_evidence(documents), F.col("doc_id") == F.col("evidence_id"))
     return found.select("doc_id", F.inline(_passages_column(F.col("text"), F.col("evidence"))))
 
 
