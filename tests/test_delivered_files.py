@@ -2,11 +2,14 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from builders import customer, d, item, make_market, order, payment, product, seller, ts
 from marketlens.plans import jobs
-from marketlens.sources.review_files import import_review_files
+from marketlens.sources.review_files import csv_records, import_review_files
 from marketlens.sources.tables import SPECS_BY_NAME, TABLE_SPECS
 
 
@@ -56,3 +59,38 @@ def test_review_files(spark, tmp_path):
     assert got == [("a.csv", "r1", "o1", 5, None, ' só "um",\r\n\\ dois ', at, at)] * 2 + [("b.csv", "r4", "o4", 0, "t", '""', None, None)]
     rejected = spark.read.parquet(str(Path(tmp_path) / "rejected"))
     assert sorted(map(tuple, rejected.collect())) == [("a.csv", "r2,o2,n/a,,,,"), ("a.csv", "r3,o3")]
+
+
+def test_records_across_pieces_equal_the_csv_module(spark):
+    # Made-up records whose quotes and line breaks fall on every place of a piece.
+    pick = random.Random(3)
+    content = {}
+    for name in ("a", "b", "c", "c "):
+        out = io.StringIO()
+        csv.writer(out, lineterminator=pick.choice(("\n", "\r\n"))).writerows(
+            ["".join(pick.choices('x",\né ', k=pick.randint(1, 30))) for _ in range(3)] for _ in range(60))
+        content[name] = out.getvalue() if name != "b" else out.getvalue().rstrip("\r\n")
+    rows = [(n.strip(), bytearray(t.encode("latin-1"))) for n, t in content.items()] + [("none", None), ("empty", bytearray())]
+    files = spark.createDataFrame(rows, "file_name string, content binary").repartition(1)
+    for size in (1, 7, 64, 1 << 20):
+        got = {}
+        for r in csv_records(files, size).orderBy("file", "record_no").collect():
+            got.setdefault(r.file, []).append(r.record)
+        assert sorted("".join(g) for g in got.values()) == sorted(content.values())
+        for records in got.values():
+            whole = list(csv.reader(io.StringIO("".join(records), newline="")))
+            assert [next(csv.reader(io.StringIO(r, newline=""))) for r in records] == whole
+
+
+def test_one_large_file_is_cut_by_many_tasks(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        files = spark.createDataFrame([("f", bytearray(b"a,b\n" + b'"x\ny",1\n' * 20_000))], "file_name string, content binary")
+        tasks = csv_records(files, 4096).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(t["count"] for t in tasks) == 20_001 and len(tasks) > 4
