@@ -139,6 +139,7 @@ def nearest_vectors(embeddings: DataFrame, query_step: int = QUERY_STEP) -> Data
     ``embeddings`` has vec_id and embedding, whose components x count as floor(256 * x). Queries
     are the rows whose id ``query_step`` divides. Ties go to the smaller id. Null vectors and
     those with null or non-finite components take no part; shorter vectors count as filled up with zeros.
+    A query id on several rows is one query, that of its least vector; every row is a candidate for others.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = store(embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
@@ -161,7 +162,9 @@ def nearest_vectors(embeddings: DataFrame, query_step: int = QUERY_STEP) -> Data
                                                     lambda p: F.struct("pivot", p.alias("part")))).alias("block"))
         return rows.join(parts, "pivot").select("vec_id", "vector", block.alias("block")), blocks
 
-    queries, query_blocks = dealt(placed.where(F.col("vec_id") % query_step == 0), QUERY_BLOCK)
+    asked = (placed.where(F.col("vec_id") % query_step == 0).groupBy("vec_id")
+             .agg(F.min(F.struct("vector", "pivot")).alias("row")).select("vec_id", "row.vector", "row.pivot"))
+    queries, query_blocks = dealt(asked, QUERY_BLOCK)
     data, data_blocks = dealt(placed, BLOCK)
     # Blocks are few; each side's vectors are sent once to every block of the other side.
     to_data = data_blocks.agg(F.collect_list("block").alias("others"))
