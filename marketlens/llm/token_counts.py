@@ -9,6 +9,7 @@ whose last piece is longest wins, and a character without a piece counts as its
 from __future__ import annotations
 
 import os
+from collections import deque
 
 import ahocorasick
 import pyarrow as pa
@@ -51,12 +52,12 @@ class WordCounts(dict):
         text = SPACE + word
         nothing = float("-inf")
         scores, counts = [0.0] + [nothing] * len(text), [0] * (len(text) + 1)
-        strange = [] if self.characters.issuperset(text) else [i for i, c in enumerate(text) if c not in self.characters]
+        strange = deque() if self.characters.issuperset(text) else deque(i for i, c in enumerate(text) if c not in self.characters)
 
         def pass_over(end: int) -> None:
             """Let unknown characters before ``end`` compete with the pieces that end there."""
             while strange and strange[0] < end:
-                i = strange.pop(0)
+                i = strange.popleft()
                 if scores[i] + self.unknown > scores[i + 1]:
                     scores[i + 1], counts[i + 1] = scores[i] + self.unknown, counts[i] + len(text[i].encode())
 
