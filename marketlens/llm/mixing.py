@@ -56,8 +56,10 @@ def mix_sources(documents: DataFrame, max_passes: float = MAX_PASSES, target_ent
     ``max_passes`` times. ``mix_weight`` is the source's weight; ``mix_pass`` counts the times a
     document has appeared; sorted by ``mix_position``, every stretch of the mix has about the
     target weights. Documents without a source count as one source of their own. Null and empty texts hold no
-    tokens and appear in each whole pass. Repeated rows are used like any other.
+    tokens and appear in each whole pass. Repeated rows are used like any other. Each whole pass has an order of its
+    own within blocks. The three columns of an earlier mix are replaced.
     """
+    documents = documents.drop("mix_weight", "mix_pass", "mix_position")
     names = ("source", "hash", "tokens")
     own = documents.withColumns({
         "_mix_source": F.coalesce("source", F.lit("")),
@@ -101,8 +103,10 @@ def mix_sources(documents: DataFrame, max_passes: float = MAX_PASSES, target_ent
     again = (F.col("_mix.left") >= F.col("_mix.block_tokens")) & (F.col("_mix.left") > 0) \
         | (F.col("_mix.left") > 0) & (F.col("_mix_hash") <= F.col("_mix.last_hash"))
     copies = F.col("_mix.passes") + F.coalesce(again, F.lit(False)).cast("long")
+    # The last pass may end within a block, at a hash; its order is that of the hashes.
+    turn = F.when(F.col("mix_pass") <= F.col("_mix.passes"), F.xxhash64("_mix_hash", "mix_pass")).otherwise(F.col("_mix_hash"))
     position = ((F.col("mix_pass") - 1) * F.col("_mix.size") + F.col("_mix.start")
-                + F.col("_mix.block_tokens") * (F.col("_mix_hash") / F.lit(2.0 ** 64) + 0.5)) / F.greatest("_mix.part", F.lit(1))
+                + F.col("_mix.block_tokens") * (turn / F.lit(2.0 ** 64) + 0.5)) / F.greatest("_mix.part", F.lit(1))
     return (rows.withColumn("mix_pass", F.explode(F.sequence(F.lit(0).cast("long"), copies))).where("mix_pass > 0")
             .withColumns({"mix_weight": F.col("_mix.weight"), "mix_position": position})
             .select(*(documents[c] for c in documents.columns), "mix_weight", "mix_pass", "mix_position"))
