@@ -23,9 +23,10 @@ from marketlens.llm.tokens import mix, shingle_hashes, token_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-MINWISE = 96
+MINWISE = 192
 DEPTH = 6
-TREES = 12
+#: Of 150,000 simulated pairs with a similarity of exactly 0.75, 2 shared no leaf; of more similar ones, none.
+TREES = 24
 #: Levels at which a document takes two children; each tree gives 2 ** len(FORKS) leaves a document.
 FORKS = (1, 2)
 #: A block of a candidate group holds about so many documents, and so many shingles, at most.
@@ -155,9 +156,15 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each near-duplicate group: that of the smallest doc_id."""
-    dropped = near_duplicate_groups(documents).where("not kept").select(F.col("doc_id").alias("dropped_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
+    """``documents`` with one row for each near-duplicate group: that of the smallest doc_id.
+
+    Of rows that repeat a doc_id one stays, whichever their texts. Rows without a doc_id all stay.
+    """
+    marked = store(near_duplicate_groups(documents).where("doc_id is not null").groupBy(F.col("doc_id").alias("marked_id"))
+                   .agg(F.min("kept").alias("stays"), F.count("*").alias("rows")).where("rows > 1 or not stays"), "dropped")
+    repeated = marked.where("stays")
+    once = documents.join(marked, documents["doc_id"] == marked["marked_id"], "left_anti")
+    return once.union(documents.join(repeated, documents["doc_id"] == repeated["marked_id"], "left_semi").dropDuplicates(["doc_id"]))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
