@@ -2,14 +2,16 @@
 
 Markup is stripped so that every block of text is one line. A menu, header, notice or the like,
 known by its element or class, is one empty line, unless it holds the article. Text lengths are summed over a window of
-lines that slides down the page: where the sum surges the main text begins, and where it dives
-to nothing it ends. The stretch with most text is kept whole.
+lines that slides down the page, and the stretch with most text is found. Lines of links, notices and
+scraps of text outside paragraphs have no weight, whatever their class: the main text begins where
+the weight surges and ends where it dives to nothing for good. All between is kept.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,13 @@ MARK_FILLERS = frozenset((
     "posts primary right secondary section signup site slot top unit wrap wrapper").split())
 #: Elements that hold an article, whatever their class.
 ARTICLES = ("main", "article")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose text is prose even if it is short.
+PROSE = frozenset("p li dd dt blockquote pre figcaption td th".split())
+#: Text of so many characters is prose in any element.
+PROSE_LENGTH = 80
+#: The article's own element is the innermost that has this share of the page's weight.
+OWN_SHARE = 0.7
 #: Elements that do not end a line.
 INLINE = frozenset((
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong "
@@ -47,6 +56,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 _TOKENS = re.compile(
     r"""<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|"""
     r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL | re.IGNORECASE)
+_NOTICE = re.compile(r"(?:©|\(c\)|copyright\b|all rights reserved\b).{0,200}", re.IGNORECASE)
+_SENTENCE = re.compile(r""".*[.!?…。！？]["'”’»)\]]*""")
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 
@@ -145,15 +156,27 @@ class _Page:
         return marked, self._inside(marked | silent)
 
 
-def lines_of(page: str) -> list[str]:
+@dataclass
+class Line:
+    """A block of text, the element it stands in, and how many of its characters are links; or an empty line."""
+
+    text: str = ""
+    element: int = 0
+    linked: int = 0
+
+
+def lines_of(parsed: _Page) -> list[Line]:
     """The page's blocks of text in order, with one empty line for each left-out element."""
-    parsed = _Page(page)
     marked, hidden = parsed.left_out()
+    links = parsed._inside({e for e, name in enumerate(parsed.names) if name == "a"})
     lines, parts = [], []
 
     def end_line() -> None:
-        if line := " ".join(html.unescape("".join(parts)).split()):
-            lines.append(line)
+        if text := " ".join(html.unescape("".join(t for _, t in parts)).split()):
+            element = next(e for e, t in parts if t.strip())
+            while parsed.names[element] in INLINE:
+                element = parsed.parents[element]
+            lines.append(Line(text, element, sum(len(html.unescape(t).strip()) for e, t in parts if links[e])))
         parts.clear()
 
     for element, text in parsed.pieces:
@@ -161,25 +184,57 @@ def lines_of(page: str) -> list[str]:
             end_line()
             if element in marked and not hidden[parsed.parents[element]]:
                 marked.remove(element)
-                lines.append("")
+                lines.append(Line())
         elif not hidden[element]:
-            parts.append(text)
+            parts.append((element, text))
     end_line()
     return lines
 
 
+def weights(parsed: _Page, lines: list[Line]) -> list[int]:
+    """The length of each line that is part of an article by its own looks, and 0 for the others.
+
+    Lines within an article element always are. Others are not if they are mostly links or a
+    copyright notice, or if they are short, in no element for prose, and no sentence of the article's own
+    element. A heading is if the lines after it are.
+    """
+    articles = parsed._inside({e for e, name in enumerate(parsed.names) if name == "article"})
+    found = [0 if 2 * x.linked > len(x.text) or _NOTICE.fullmatch(x.text) and not articles[x.element] else len(x.text) for x in lines]
+    held = [0] * len(parsed.names)
+    for line, weight in zip(lines, found):
+        held[line.element] += weight
+    for element in range(len(held) - 1, 0, -1):
+        held[parsed.parents[element]] += held[element]
+    own = parsed._inside({max((e for e, n in enumerate(held) if n >= OWN_SHARE * held[0]), default=0)})
+    for at in range(len(lines) - 1, -1, -1):
+        line, name = lines[at], parsed.names[lines[at].element]
+        if articles[line.element]:
+            found[at] = len(line.text)
+        elif name in HEADINGS:
+            found[at] *= any(found[at + 1:at + 1 + WINDOW_LINES])
+        elif name not in PROSE and len(line.text) < PROSE_LENGTH and not (own[line.element] and _SENTENCE.fullmatch(line.text)):
+            found[at] = 0
+    return found
+
+
 def main_text(page: str | None) -> str:
-    """The text between the surge and the dive of the stretch of lines with most text."""
-    lines = lines_of(page or "")
-    if not any(lines):
+    """The text between the surge and the dive of the stretch of lines with most text.
+
+    A page without any line that looks like an article's gives all text of that stretch.
+    """
+    parsed = _Page(page or "")
+    lines = lines_of(parsed)
+    if not any(x.text for x in lines):
         return ""
-    sizes = np.array([len(x) for x in lines])
+    sizes, heavy = np.array([len(x.text) for x in lines]), np.array(weights(parsed, lines))
     # Each line's window reaches as far up as down, so a stretch ends only at a run of empty lines.
     sums = np.convolve(sizes, np.ones(2 * WINDOW_LINES + 1, np.int64))[WINDOW_LINES:len(sizes) + WINDOW_LINES]
     edges = np.flatnonzero(np.diff(np.concatenate(([0], (sums > 0).astype(np.int8), [0]))))
     stretches = list(zip(edges[::2], edges[1::2]))
-    surge, dive = max(stretches, key=lambda s: sizes[s[0]:s[1]].sum())
-    return " ".join(x for x in lines[surge:dive] if x)
+    surge, dive = max(stretches, key=lambda s: (heavy[s[0]:s[1]].sum(), sizes[s[0]:s[1]].sum()))
+    if (kept := np.flatnonzero(heavy[surge:dive])).size:
+        surge, dive = surge + kept[0], surge + kept[-1] + 1
+    return " ".join(x.text for x in lines[surge:dive] if x.text)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
