@@ -6,7 +6,7 @@ import numpy as np
 
 from corpus import SCHEMA, frame, words
 from marketlens.llm.decontamination import contaminated_passages, drop_contaminated
-from marketlens.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
+from marketlens.llm.near_duplicates import MINWISE, _leaves, keep_one_of_each_group, near_duplicate_groups
 from marketlens.llm.repeated_passages import chain, cut_repeated_passages, fewest_spans, repeated_passages
 from marketlens.llm.tables import connected_components
 
@@ -40,11 +40,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert got == _expected_groups(texts)
 
 
+def test_pairs_at_the_least_similarity_meet_in_a_leaf():
+    random = np.random.default_rng(2)
+    one = random.integers(0, 2**63, (20_000, MINWISE), dtype=np.uint64)
+    other = np.where(random.random(one.shape) < 0.75, one, random.integers(0, 2**63, one.shape, dtype=np.uint64))
+    assert (_leaves(one) == _leaves(other)).any(axis=1).mean() > 0.9998
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = frame(spark, {1: "a b c d e f", 2: "A b c d e f", 3: "other words", None: "a b c d e f"})
     kept = keep_one_of_each_group(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 3, None}
+    assert [r.doc_id for r in keep_one_of_each_group(docs.union(docs).where("doc_id is not null")).orderBy("doc_id").collect()] == [1, 3]
     assert keep_one_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
 
 

@@ -144,3 +144,33 @@ def test_main_text_inside_elements_named_like_those_left_out():
     menu, talk = f"<nav>{'Menu ' * 50}</nav>", f"<section id='comments'>{'<article>Nice!</article>' * 50}</section>"
     assert main_text(f"{menu}<div class='widget'><article>{body}</article></div>") == text
     assert main_text(f"<article>{body}</article>{talk}") == text
+
+
+def test_main_text_of_pages_whose_classes_mean_nothing():
+    body = "<h1>A headline</h1><div>By Ann, 3 May</div><p>A first paragraph of the article.</p><ul><li>One</li><li><a>Two</a></li></ul><p>Its end.</p>"
+    text = "A headline By Ann, 3 May A first paragraph of the article. One Two Its end."
+    menu = "<a href=/>Home</a> <a href=/a>About us</a> <a href=/c>Contact</a>"
+    for top, end in ((menu, "Copyright 2020"), ("Home About us Contact", "<p>&copy; 2020 A. All rights reserved.</p>"),
+                     (f"<h2>Site</h2><ul>{'<li><a>Link</a></li>' * 9}</ul>", f"<h3>More to read</h3><p>{menu}</p>"), ("We use cookies.", "<span>Terms</span>")):
+        for start, stop in (("<div class=x2>", "</div>"), ("<article>", "</article>")):
+            assert main_text(f"<body><div class=x1>{top}</div>{start}{body}{stop}<div class=x3>{end}</div></body>") == text
+    assert main_text(f"<div>{menu}</div>") == "Home About us Contact"
+
+
+def test_search_asks_for_each_query_once(spark):
+    rows = [(50, [1.0, 0.5]), (50, [1.0, 0.5]), (50, [2.0, 0.5]), (4, [1.0, 1.0]), (43, [0.5, 0.5])]
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(tuple, got)) == [(50, 1, 4, 98304), (50, 2, 43, 49152)]
+
+
+def test_a_mix_can_be_mixed_again(spark):
+    docs = frame(spark, {i: words(i, 20) for i in range(60)} | {100 + 3 * i: words(i, 20) for i in range(30)})
+    once = mix_sources(docs)
+    again = mix_sources(once)
+    assert again.columns == once.columns and again.count() >= once.count()
+    orders = [[r.doc_id for r in once.where(f"source = 's0' and mix_pass = {n}").orderBy("mix_position").collect()] for n in (1, 2)]
+    assert orders[0] != orders[1]
+
+
+def test_token_counts_of_a_long_run_of_unknown_characters():
+    assert WordCounts([("a", -1.0), ("▁", -1.0)]).of_text("b" * 1_000_000) == 1_000_001
