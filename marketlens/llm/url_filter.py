@@ -1,7 +1,7 @@
 """Accept or reject URLs by rules and, where none fits, by character language models.
 
 URLs that the rules decide teach two Markov models of characters, one for allowed and one for
-blocked URLs. Each predicts a character from up to five before it and leans on shorter contexts
+blocked URLs. They don't see what the rules look at. Each predicts a character from up to five before it and leans on shorter contexts
 where a long one is rare (Witten-Bell smoothing). An undecided URL is allowed if its
 log-likelihood ratio per character reaches a threshold, calibrated on decided URLs that the
 models have not seen.
@@ -9,6 +9,8 @@ models have not seen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,9 +54,17 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
         for h, p, v in longest_first))
 
 
-def _plain(url: Column) -> Column:
-    """What the models read of a URL: no scheme, lower case, all digits alike."""
-    return F.translate(F.lower(F.regexp_replace(F.coalesce(url, F.lit("")), r"^[A-Za-z]*://", "")), "123456789", "000000000")
+def _plain(url: Column, host: Column, path: Column, rules=RULES) -> Column:
+    """What the models read of a URL: lower case, all digits alike, and nothing that a rule looks at.
+
+    The rules' hosts, or else the last label of a host, and a path's first folder are left out, as
+    they would only repeat the rules' verdicts.
+    """
+    hosts = "|".join(re.escape(h) for h in sorted({r[0] for r in rules}, key=lambda h: (-len(h), h)))
+    own_host = F.regexp_replace(host, rf"(^|\.)(?:{hosts}|[^.]*)$", "$1")
+    rest = F.regexp_extract(url, r"(?s)://[^?#]*(.*)$", 1)
+    known = F.when(host != "", F.concat(own_host, F.regexp_replace(path, "^/[^/]*/", "/"), rest)).otherwise(F.coalesce(url, F.lit("")))
+    return F.translate(F.lower(known), "123456789", "000000000")
 
 
 def _grams(plain: Column) -> Column:
@@ -114,7 +124,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     decide no URLs of one kind, that model is uniform and the threshold 0.
     """
     host, path = host_and_path(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"), _plain(F.col("url")).alias("plain"))
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), _plain(F.col("url"), host, path, rules).alias("plain"))
     judged = store(parts.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)), "urls")
     unseen = F.pmod(F.xxhash64("plain"), F.lit(5)) == 0
     ratios = log_ratios(judged.select("plain", F.when(~unseen, F.col("fit.verdict")).alias("verdict")))
