@@ -65,6 +65,13 @@ def test_url_models_learn_from_decided_urls(spark):
     assert got == {1000: "allow", 1001: "block"}
 
 
+def test_url_models_do_not_repeat_the_rules(spark):
+    # Every blocked URL is under .net, yet news there looks like news elsewhere.
+    rows = [f"http://{'news' if i % 2 else 'casino'}{i}.{'com' if i % 2 else 'net'}/{'de' if i % 2 else 'es'}/{i}" for i in range(400)]
+    pages = spark.createDataFrame(list(enumerate([*rows, "http://news7.net/de/7", "http://casino8.net/de/8"])), "page_id int, url string")
+    assert [r.verdict for r in judge_urls(pages).where("page_id >= 400").orderBy("page_id").collect()] == ["allow", "block"]
+
+
 def test_url_models_tell_patterns_over_three_characters(spark):
     # Allowed and blocked paths have the same runs of three characters.
     allowed, blocked = ("xaby", "zabw"), ("xabw", "zaby")
