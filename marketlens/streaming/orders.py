@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.exact import dec, mean, rounded
@@ -22,8 +21,8 @@ from ..plans.revenue import MONTHLY_GMV_DEDUP_SQL
 from ..session import store
 from ..sources.tables import ORDERS
 
-#: What the maintained monthly figures add up from.
-MONTHS_SCHEMA = "total_orders long, unique_customers long, gmv_x decimal(30,2), order_month date"
+#: What the monthly figures add up from.
+PAID_SCHEMA = "order_month date, customer_id string, orders long, paid decimal(30,2)"
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -80,13 +79,13 @@ def ingest_orders(spark: SparkSession, source_dir: str, target_dir: str, quarant
 
 # --------------------------------------------------------------------------- monthly GMV
 
-def _month_totals(orders: DataFrame, per_order: DataFrame) -> DataFrame:
+def _paid_by_customer(orders: DataFrame, per_order: DataFrame) -> DataFrame:
+    """Number and payments of the orders of each customer and month."""
     eligible = (orders.where(is_active() & F.col("order_purchase_timestamp").isNotNull())
-                .select("order_id", "customer_id", month_start().alias("order_month")))
-    return eligible.join(per_order, "order_id").groupBy("order_month").agg(
-        F.count(F.lit(1)).alias("total_orders"),  # stored orders are unique by id
-        F.countDistinct("customer_id").alias("unique_customers"),
-        dec(F.sum("pay_total"), 30, 2).alias("gmv_x"))
+                .select("order_id", "customer_id", month_start().cast("date").alias("order_month")))
+    return eligible.join(per_order, "order_id").groupBy("order_month", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),  # new orders are unique by id
+        dec(F.sum("pay_total"), 30, 2).alias("paid"))
 
 
 def paid_item_orders(payments: DataFrame, items: DataFrame) -> DataFrame:
@@ -98,41 +97,24 @@ def paid_item_orders(payments: DataFrame, items: DataFrame) -> DataFrame:
 def start_monthly_gmv(spark: SparkSession, source_dir: str, payments: DataFrame, items: DataFrame,
                       state_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Keep per-month totals current while orders stream in.
-
-    New orders (deduplicated by order id in the state store) are appended to
-    ``<state_dir>/orders`` under their micro-batch id, partitioned by month; the
-    months they touch are then recomputed from all stored orders of those months
-    joined to the static payments and items, and written over those month
-    partitions of ``<state_dir>/months``. Replaying a batch rewrites the same
-    folders, so restarts give the same result. Payments and items are rolled up
-    once, when the stream starts.
+    """Keep what monthly totals are made of current while orders stream in.
+
+    Each micro-batch joins only its new orders (deduplicated by order id in the state
+    store) to the payments and writes their totals per month and customer to a folder
+    of its own in ``<state_dir>/paid``; earlier orders are not read again. Replaying a
+    batch rewrites the same folder, so restarts give the same result. Payments and
+    items are rolled up once, when the stream starts; an order counts with those it has by then.
     """
     use_rocksdb_state(spark)
-    base = state_dir.rstrip("/")
-    # Explicit schemas: a batch of only repeated orders writes no files.
-    batch_schema = T.StructType(ORDERS.schema.fields + [T.StructField("order_month", T.DateType())])
-    stored_schema = T.StructType(batch_schema.fields + [T.StructField("batch_id", T.LongType())])
+    base = f"{state_dir.rstrip('/')}/paid"
     stream = order_stream(spark, source_dir, files_per_batch)
     new = stream.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
     per_order = store(paid_item_orders(payments, items), "paid_orders")
-    # An empty result to read as long as no valid order has arrived.
-    spark.createDataFrame([], MONTHS_SCHEMA).write.mode("append").partitionBy("order_month").parquet(f"{base}/months")
+    # An empty part to read as long as no order has arrived.
+    spark.createDataFrame([], PAID_SCHEMA).write.mode("overwrite").parquet(f"{base}/batch_id=-1")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("order_month", month_start())
-        (batch.write.mode("overwrite").partitionBy("order_month")
-         .parquet(f"{base}/orders/batch_id={batch_id}"))
-        # The months this batch touched: a handful of partition values.
-        months = [r[0] for r in spark.read.schema(batch_schema).parquet(f"{base}/orders/batch_id={batch_id}")
-                  .select("order_month").where(F.col("order_month").isNotNull()).distinct().collect()]
-        if not months:
-            return
-        stored = (spark.read.schema(stored_schema).parquet(f"{base}/orders")
-                  .where(F.col("order_month").isin(months)).drop("order_month", "batch_id"))
-        (_month_totals(stored, per_order).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("order_month")
-         .parquet(f"{base}/months"))
+        _paid_by_customer(batch, per_order).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
 
     w = new.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
@@ -140,11 +122,13 @@ def start_monthly_gmv(spark: SparkSession, source_dir: str, payments: DataFrame,
 
 
 def monthly_gmv_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained monthly figures: orders, people, GMV and mean GMV per order."""
-    m = spark.read.schema(MONTHS_SCHEMA).parquet(f"{state_dir.rstrip('/')}/months")
-    return m.select(
-        F.col("order_month").cast("date"), F.col("total_orders").cast("long"),
-        F.col("unique_customers").cast("long"), rounded(F.col("gmv_x"), 2).alias("gmv"),
+    """The monthly figures so far: orders, people, GMV and mean GMV per order."""
+    paid = spark.read.schema(PAID_SCHEMA).parquet(f"{state_dir.rstrip('/')}/paid")
+    months = (paid.groupBy("order_month", "customer_id").agg(F.sum("orders").alias("orders"), F.sum("paid").alias("paid"))
+              .groupBy("order_month").agg(F.sum("orders").alias("total_orders"), F.count("customer_id").alias("unique_customers"),
+                                          dec(F.sum("paid"), 30, 2).alias("gmv_x")))
+    return months.select(
+        "order_month", "total_orders", "unique_customers", rounded(F.col("gmv_x"), 2).alias("gmv"),
         mean(F.col("gmv_x"), F.col("total_orders"), 2, scale=2).alias("avg_order_value"),
     ).orderBy("order_month")
 
