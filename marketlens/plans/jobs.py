@@ -81,22 +81,21 @@ def load_dataset(spark: SparkSession, source_dir: str, target_dir: str, fmt: str
     return _status_frame(spark, results, ("table_name", "rows", "status"))
 
 
-def _rejection(spec: TableSpec, accepted: dict[str, DataFrame], df: DataFrame) -> DataFrame:
-    """``df`` with ``reason``: null, range, orphan, or NULL for rows that break none of these rules."""
-    orphan = F.lit(False)
-    for child, column, parent, parent_key in FOREIGN_KEYS:
-        if child == spec.name:
-            # Parents have one row a key, so the join adds no rows.
-            keys = accepted[parent].select(F.col(parent_key).alias(f"_{parent}"))
-            df = df.join(keys, F.col(column) == F.col(f"_{parent}"), "left")
-            orphan = orphan | (F.col(column).isNotNull() & F.col(f"_{parent}").isNull())
+def _broken_rows(spec: TableSpec, accepted: dict[str, DataFrame], rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``rows`` without a null or range fault, and ``_row, reason`` of those with one or of orphans."""
     missing = F.lit(False)
     for column in (*spec.key, *spec.not_null):
         missing = missing | F.col(column).isNull()
     reason = F.when(missing, "null")
     if spec.name == "order_reviews":
         reason = reason.when(~F.col("review_score").between(1, 5), "range")
-    return df.select(*spec.schema.names, reason.when(orphan, "orphan").alias("reason"))
+    sound, broken = rows.where(reason.isNull()), rows.select("_row", reason.alias("reason")).where("reason is not null")
+    orphans = [sound.where(F.col(column).isNotNull()).select("_row", column)
+               .join(accepted[parent].select(F.col(parent_key).alias("_parent")), F.col(column) == F.col("_parent"), "left_anti").select("_row")
+               for child, column, parent, parent_key in FOREIGN_KEYS if child == spec.name]
+    if orphans:
+        broken = broken.unionByName(reduce(DataFrame.unionByName, orphans).distinct().withColumn("reason", F.lit("orphan")))
+    return sound, broken
 
 
 def load_with_constraints(m: Marketplace, target: str) -> DataFrame:
@@ -109,22 +108,24 @@ def load_with_constraints(m: Marketplace, target: str) -> DataFrame:
     """
     accepted, counts = {}, []
     for spec in TABLE_SPECS:
-        # Stored with row numbers: each key's lowest number wins, found without gathering a key's rows.
-        checked = store(_rejection(spec, accepted, getattr(m, spec.name))
-                        .withColumn("_row", F.monotonically_increasing_id()), f"checked_{spec.source}")
+        # Stored with row numbers, so that the checks shuffle numbers and keys, not whole rows.
+        rows = store(getattr(m, spec.name).select(*spec.schema.names, F.monotonically_increasing_id().alias("_row")), f"numbered_{spec.source}")
+        sound, broken = _broken_rows(spec, accepted, rows)
+        rejected = store(broken, f"broken_{spec.source}")
         if spec.key:
-            winners = checked.where("reason is null").groupBy(*spec.key).agg(F.min("_row").alias("_winner")).select("_winner")
-            lost = F.col("reason").isNull() & F.col("_winner").isNull()
-            checked = (checked.join(winners, F.col("_row") == F.col("_winner"), "left")
-                       .withColumn("reason", F.when(lost, "duplicate").otherwise(F.col("reason"))))
-        checked = store(checked.drop("_row", "_winner"), f"judged_{spec.source}")
+            # Each key's lowest number wins, found without gathering a key's rows.
+            keyed = sound.select("_row", *spec.key).join(rejected, "_row", "left_anti")
+            repeated = store(keyed.groupBy(*spec.key).agg(F.min("_row").alias("_winner"), F.count(F.lit(1)).alias("_n"))
+                             .where("_n > 1").drop("_n"), f"repeated_{spec.source}")
+            lost = keyed.join(repeated, list(spec.key)).where("_row <> _winner").select("_row", F.lit("duplicate").alias("reason"))
+            rejected = rejected.unionByName(store(lost, f"duplicate_{spec.source}"))
         path, aside = f"{target.rstrip('/')}/{spec.source}", f"{target.rstrip('/')}/quarantine/{spec.source}"
-        write_table(checked.where("reason is null").drop("reason"), path)
-        write_table(checked.where("reason is not null"), aside)
+        n_accepted = write_table(rows.join(rejected, "_row", "left_anti").drop("_row"), path)
+        write_table(rows.join(rejected, "_row").drop("_row"), aside)
         accepted[spec.name] = m.spark.read.schema(spec.schema).parquet(path)
-        counts.append(checked.agg(
-            F.lit(spec.source).alias("table_name"), F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("reason").isNull()).alias("rows_accepted"),
+        counts.append(rejected.agg(
+            F.lit(spec.source).alias("table_name"), (F.count(F.lit(1)) + F.lit(n_accepted).cast("long")).alias("rows_read"),
+            F.lit(n_accepted).cast("long").alias("rows_accepted"),
             *(F.count_if(F.col("reason") == r).alias(f"{r}_rows") for r in ("null", "range", "orphan", "duplicate"))))
     return reduce(DataFrame.unionByName, counts)
 

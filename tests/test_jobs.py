@@ -1,6 +1,7 @@
 """Report exports, extracts, snapshots and view publication."""
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +132,32 @@ def test_constrained_load_sets_rows_aside_for_their_first_reason(spark, tmp_path
     assert rows["order_payments"] == (0, 0, 0, 0, 0, 0)
     aside = spark.read.parquet(f"{tmp_path}/quarantine/order_items")
     assert sorted(r.reason for r in aside.collect()) == ["duplicate", "orphan", "orphan"]
+
+
+def test_constrained_load_shuffles_keys_but_no_whole_rows(spark, tmp_path, monkeypatch):
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    m = make_market(spark, customers=[customer("c1")])
+    empty = {"orders": m.orders, "order_reviews": m.order_reviews}
+    given = {"orders": {"order_id": "id", "customer_id": "'c1'", "order_status": "'delivered'"},
+             "order_reviews": {"order_id": "id", "review_id": "id", "review_score": "5", "review_comment_message": "repeat(id, 9)"}}
+    m = replace(m, **{name: ids.select(*(F.expr(given[name].get(f.name, "null")).cast(f.dataType).alias(f.name) for f in df.schema))
+                      for name, df in empty.items()})
+    moved = []
+
+    def watched(step):
+        def run(df, *args):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            moved.append("Exchange hashpartitioning" in plan and "review_comment_message" in plan)
+            return step(df, *args)
+        return run
+
+    for step in ("store", "write_table"):
+        monkeypatch.setattr(jobs, step, watched(getattr(jobs, step)))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "32k")
+    try:
+        rows = {r.table_name: r.rows_accepted for r in jobs.load_with_constraints(m, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows["order_reviews"] == 20_000
+    assert moved and not any(moved)
