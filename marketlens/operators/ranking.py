@@ -2,9 +2,10 @@
 
 ``Window.orderBy`` with no partition key moves every row to a single task. That is
 fine for a few hundred months, states or categories, and wrong for people or
-sellers. ``with_ntiles`` counts instead: rows are counted per cell of equal sort
-value and equal start of the key, the cells' counts are added up in order, and
-each row is numbered within its own cell.
+sellers. ``with_ntiles`` looks for the first row of each tile instead: rows are counted
+per band of sort values, then, in bands where a tile begins, per cell of equal sort value
+and equal start of the key, and only rows of cells where a tile begins are numbered. Each
+row is then compared with the first rows, so no shuffle moves them all.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from ..session import store
+
 SORT_VALUE = DecimalType(38, 18)
 # Splits each doubling of a sort value into so many bands.
 BANDS_PER_DOUBLING = 1024
@@ -46,36 +49,48 @@ def tile_of(position: Column, total: Column, k: int | Column) -> Column:
         .otherwise(r + F.floor((position - big) / safe_q) + 1).cast("int")
 
 
+def _begins_tile(k: Column) -> Column:
+    """Whether a tile other than the first begins among the ``_n`` rows that ``_before`` others precede."""
+    last_before = F.greatest(F.col("_before") - 1, F.lit(0))
+    return tile_of(last_before, F.col("_total"), k) < tile_of(F.col("_before") + F.col("_n") - 1, F.col("_total"), k)
+
+
 def with_ntiles(df: DataFrame, key: str, tiles: Sequence[tuple[str, int, Column]]) -> DataFrame:
     """Add several ``ntile`` columns, each ``(name, k, sort value)``; ties go by ``key``.
 
     ``key`` is a unique string column; sort values come from ``rising`` or ``falling``.
-    Everything stays lazy. Bands follow the order of sort values and their number does
-    not grow with the rows, so only their totals are added up in one task.
+    ``df`` is stored once, as it is read several times. Bands follow the order of sort values and
+    their number does not grow with the rows, so only their totals are added up in one task.
     """
+    df = store(df, "tiled")
     values = F.array(*(F.struct(F.lit(i).alias("_tile"), value.alias("_value")) for i, (_, _, value) in enumerate(tiles)))
     size = F.log2(F.abs("_value").cast("double") + 1)
     rows = (df.select(F.col(key).alias("_key"), F.inline(values))
             .withColumns({"_band": F.signum("_value") * F.floor(size * BANDS_PER_DOUBLING),
                           "_start": F.coalesce(F.substring("_key", 1, KEY_START), F.lit(""))}))
-    cells = rows.groupBy("_tile", "_band", "_value", "_start").agg(F.count(F.lit(1)).alias("_n"))
-    bands = cells.groupBy("_tile", "_band").agg(F.sum("_n").alias("_n"))
+    k = F.array(*(F.lit(k) for _, k, _ in tiles))[F.col("_tile")]
     one_tile = Window.partitionBy("_tile")
-    bands = bands.select(
-        F.col("_tile").alias("_band_tile"), F.col("_band").alias("_band_of"),
-        (F.sum("_n").over(one_tile.orderBy("_band")) - F.col("_n")).alias("_before_band"),
-        F.sum("_n").over(one_tile).alias("_total"))
+    bands = (rows.groupBy("_tile", "_band").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumns({"_before": F.sum("_n").over(one_tile.orderBy("_band")) - F.col("_n"), "_total": F.sum("_n").over(one_tile)})
+             .where(_begins_tile(k)).drop("_n"))
     in_band = Window.partitionBy("_tile", "_band").orderBy("_value", "_start")
-    offsets = (cells.withColumn("_before_cell", F.sum("_n").over(in_band) - F.col("_n"))
-               .join(bands, (F.col("_tile") == F.col("_band_tile")) & (F.col("_band") == F.col("_band_of")))
-               .select("_tile", "_value", "_start", (F.col("_before_band") + F.col("_before_cell")).alias("_offset"), "_total"))
+    cells = (rows.join(F.broadcast(bands), ["_tile", "_band"])
+             .groupBy("_tile", "_band", "_value", "_start", "_before", "_total").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.col("_before") + F.sum("_n").over(in_band) - F.col("_n"))
+             .where(_begins_tile(k)).drop("_n", "_band"))
     in_cell = Window.partitionBy("_tile", "_value", "_start").orderBy("_key")
-    position = F.col("_offset") + F.row_number().over(in_cell) - 1
-    k = F.array(*(F.lit(k) for _, k, _ in tiles))[F.col("_tile")]
-    numbered = rows.join(offsets, ["_tile", "_value", "_start"]).select("_key", "_tile", tile_of(position, F.col("_total"), k).alias("_t"))
-    found = numbered.groupBy("_key").agg(
-        *(F.max(F.when(F.col("_tile") == i, F.col("_t"))).alias(name) for i, (name, _, _) in enumerate(tiles)))
-    return df.join(found, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    position = F.col("_before") + F.row_number().over(in_cell) - 1
+    firsts = (rows.join(F.broadcast(cells), ["_tile", "_value", "_start"])
+              .select("_tile", tile_of(position, F.col("_total"), k).alias("_t"), F.struct("_value", "_key").alias("_row"))
+              .where("_t > 1").groupBy("_tile", "_t").agg(F.min("_row").alias("_first"))
+              .agg(*(F.collect_list(F.when(F.col("_tile") == i, F.col("_first"))).alias(f"_firsts_{i}") for i in range(len(tiles)))))
+
+    def tile(i: int, value: Column) -> Column:
+        row = F.struct(value.alias("_value"), F.col(key).alias("_key"))
+        return F.size(F.filter(f"_firsts_{i}", lambda first: first <= row)) + 1
+
+    return (df.crossJoin(F.broadcast(firsts))
+            .select(*df.columns, *(tile(i, value).alias(name) for i, (name, _, value) in enumerate(tiles))))
 
 
 def small_rank(order: Sequence[Column]) -> Column:
