@@ -35,6 +35,8 @@ LEAST_WEIGHT = 3
 MANY = 8
 #: Texts are searched for seeds in groups of about so many bytes.
 GROUP_BYTES = 1 << 22
+#: Seeds are shuffled by so many bits of their hash. The rare chance match is no passage, as words are compared later.
+MEET_BITS = 48
 #: Source words travel in chunks of so many words.
 CHUNK = 128
 #: An alignment is carried on so many words beyond its outer seeds; a longer match most likely holds another seed.
@@ -121,7 +123,7 @@ def _seeds(batches):
         meet = seeds.copy()
         meet[later] = mix(seeds[later] ^ mix(ids[later].view(np.uint64)) + later.astype(np.uint64))
         yield pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate((meet, meet[later])).view(np.int64)), pa.array(np.concatenate((ids, ids[sources]))),
+            pa.array((np.concatenate((meet, meet[later])) >> np.uint64(64 - MEET_BITS)).view(np.int64)), pa.array(np.concatenate((ids, ids[sources]))),
             pa.array(np.concatenate((marks, marks[sources])), pa.int32())], ["meet", "doc_id", "mark"])
 
 
