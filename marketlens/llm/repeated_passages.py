@@ -35,8 +35,9 @@ LEAST_WEIGHT = 3
 MANY = 8
 #: Texts are searched for seeds in groups of about so many bytes.
 GROUP_BYTES = 1 << 22
-#: Seeds are shuffled by so many bits of their hash. The rare chance match is no passage, as words are compared later.
-MEET_BITS = 48
+#: Seeds meet by 48 bits of their hash: so many choose the part they are shuffled to, 32 more tell them apart there.
+#: The rare chance match is no passage, as words are compared later.
+PART_BITS = 16
 #: Source words travel in chunks of so many words.
 CHUNK = 128
 #: An alignment is carried on so many words beyond its outer seeds; a longer match most likely holds another seed.
@@ -96,8 +97,58 @@ def _groups(batches):
             at = end
 
 
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The lowest bytes of some 64-bit values, a row each, as many as the largest value needs."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+
+
+def _wide(rows: np.ndarray) -> np.ndarray:
+    """The values that ``_narrow`` made ``rows`` of."""
+    values = np.zeros((len(rows), 8), np.uint8)
+    values[:, :rows.shape[1]] = rows
+    return values.view("<u8").ravel()
+
+
+def pack_seeds(meet: np.ndarray, ids: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
+    """One row for each part of the seeds, with the rest of their hashes, their documents and marks in few bytes.
+
+    Documents are counted from ``least_id``, which keeps them short.
+    """
+    order = np.argsort(meet, kind="stable")
+    parts = meet[order] >> np.uint64(64 - PART_BITS)
+    rest = (meet[order] >> np.uint64(32 - PART_BITS)).astype("<u4").view(np.uint8).reshape(-1, 4)
+    least = ids.min(initial=np.iinfo(np.int64).max)
+    documents, marks = _narrow(ids[order].view(np.uint64) - least.view(np.uint64)), _narrow(marks[order])
+    seeds = np.concatenate((rest, documents, marks), axis=1)
+    starts = np.flatnonzero(np.concatenate((np.ones(min(1, len(parts)), bool), parts[1:] != parts[:-1])))
+    offsets = (np.concatenate((starts, [len(parts)])) * seeds.shape[1]).astype(np.int32)
+    return pa.RecordBatch.from_arrays([
+        pa.array(parts[starts].astype(np.int32)), pa.array(np.full(len(starts), least)),
+        pa.array(np.full(len(starts), documents.shape[1], np.int32)), pa.array(np.full(len(starts), marks.shape[1], np.int32)),
+        pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(seeds)])],
+        ["part", "least_id", "id_bytes", "mark_bytes", "seeds"])
+
+
+def unpack_seeds(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Meeting hash, document and mark of each seed in rows of ``pack_seeds``."""
+    parts, least, id_bytes, mark_bytes, packed = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+    sizes = pc.binary_length(batch.column(4)).to_numpy(zero_copy_only=False)
+    found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    for layout in np.unique(16 * id_bytes + mark_bytes).tolist():
+        rows = np.flatnonzero(16 * id_bytes + mark_bytes == layout)
+        after_id = 4 + layout // 16
+        width = after_id + layout % 16
+        seeds = np.frombuffer(b"".join(packed[rows]), np.uint8).reshape(-1, width)
+        counts = sizes[rows] // width
+        meet = np.repeat(parts[rows].astype(np.uint64) << np.uint64(32), counts) | _wide(seeds[:, :4])
+        ids = _wide(seeds[:, 4:after_id]) + np.repeat(least[rows].view(np.uint64), counts)
+        found.append((meet, ids.view(np.int64), _wide(seeds[:, after_id:]).view(np.int64)))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def _seeds(batches):
-    """Rows of ``meet``, document and mark: those with an equal ``meet`` hold the same seed.
+    """The seeds of each group of texts, packed by part; those with an equal meeting hash are the same seed.
 
     That is the seed's hash. Where many texts of a group have a seed, only the first document meets the other
     groups; each of the others meets the first one under a number of its own. So no
@@ -122,9 +173,7 @@ def _seeds(batches):
         sources = sources[later]
         meet = seeds.copy()
         meet[later] = mix(seeds[later] ^ mix(ids[later].view(np.uint64)) + later.astype(np.uint64))
-        yield pa.RecordBatch.from_arrays([
-            pa.array((np.concatenate((meet, meet[later])) >> np.uint64(64 - MEET_BITS)).view(np.int64)), pa.array(np.concatenate((ids, ids[sources]))),
-            pa.array(np.concatenate((marks, marks[sources])), pa.int32())], ["meet", "doc_id", "mark"])
+        yield pack_seeds(*(np.concatenate(pair) for pair in ((meet, meet[later]), (ids, ids[sources]), (marks, marks[sources]))))
 
 
 def _first_of_each(values: np.ndarray) -> np.ndarray:
@@ -133,22 +182,39 @@ def _first_of_each(values: np.ndarray) -> np.ndarray:
     return np.repeat(starts, np.diff(np.concatenate((starts, [len(values)]))))
 
 
-def _matches(batches):
-    """Rows in order of ``meet``, document and mark to matches of the later documents with the first."""
-    last = None
+def _whole_parts(batches):
+    """Packed seeds in order of their part, cut so that no part is split."""
+    waiting: list[pa.RecordBatch] = []
     for batch in batches:
-        seeds, ids, marks = (batch.column(i).to_numpy() for i in range(3))
-        if not len(seeds):
+        if not batch.num_rows:
             continue
+        parts = batch.column("part").to_numpy()
+        if waiting and waiting[-1].column("part")[0].as_py() != parts[0]:
+            yield pa.concat_batches(waiting)
+            waiting = []
+        last = int(np.searchsorted(parts, parts[-1]))
+        if last:
+            yield pa.concat_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _matches(batches):
+    """Packed seeds in order of their part to matches of the later documents with the first that has the seed."""
+    for batch in _whole_parts(batches):
+        seeds, ids, marks = unpack_seeds(batch)
+        order = np.argsort(seeds)
+        equal = np.concatenate(([False], np.diff(seeds[order]) == 0, [False]))
+        order = order[equal[1:] | equal[:-1]]  # most seeds are in one place only
+        order = order[np.lexsort((marks[order], ids[order], seeds[order]))]
+        seeds, ids, marks = seeds[order], ids[order], marks[order]
         first = _first_of_each(seeds)
-        sources, source_marks = ids[first], marks[first]
-        if last and last[0] == seeds[0]:  # the first document came in an earlier batch
-            sources[first == 0], source_marks[first == 0] = last[1:]
-        last = (seeds[-1], sources[-1], source_marks[-1])
-        later = ids != sources
+        later = ids != ids[first]
         yield pa.RecordBatch.from_arrays([
-            pa.array(ids[later], pa.int64()), pa.array(marks[later], pa.int32()),
-            pa.array(sources[later], pa.int64()), pa.array(source_marks[later], pa.int32())], ["doc_id", "mark", "source_id", "source_mark"])
+            pa.array(ids[later]), pa.array(marks[later].astype(np.int32)),
+            pa.array(ids[first][later]), pa.array(marks[first][later].astype(np.int32))], ["doc_id", "mark", "source_id", "source_mark"])
 
 
 def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -157,7 +223,7 @@ def runs(marks: np.ndarray, source_marks: np.ndarray) -> tuple[np.ndarray, ...]:
     A short seed weighs 1 and a long one 2.
     """
     places, shifts = marks >> 1, (source_marks >> 1) - (marks >> 1)
-    order = np.lexsort((places, shifts))
+    order = np.lexsort((marks, shifts))  # at one place the long seed comes last and counts whole
     x, shifts, long = places[order], shifts[order], marks[order] & 1
     first = np.flatnonzero(np.concatenate(([True], (np.diff(x) > NEAR) | (np.diff(shifts) != 0))))
     sizes = np.where(long, LONG_WORDS, SEED_WORDS)
@@ -406,12 +472,12 @@ def _texts(documents: DataFrame) -> DataFrame:
 def _evidence(documents: DataFrame) -> DataFrame:
     """``evidence_id, evidence``: each document's chains with the source words around them."""
     texts = _texts(documents)
-    matches = (texts.mapInArrow(_seeds, "meet long, doc_id long, mark int")
-               .repartition("meet").sortWithinPartitions("meet", "doc_id", "mark")
+    matches = (texts.mapInArrow(_seeds, "part int, least_id long, id_bytes int, mark_bytes int, seeds binary")
+               .repartition("part").sortWithinPartitions("part")
                .mapInArrow(_matches, "doc_id long, mark int, source_id long, source_mark int")
                .groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "source_mark", "mark")).alias("matches")))
     chains = store(matches.mapInArrow(
-        _chains, "doc_id long, source_id long, places binary, source_places binary, first_chunk int, last_chunk int"), "chains")
+        _chains, "doc_id long, source_id long, places binary, source_places binary, first_chunk int, last_chunk int"), "chains", free_shuffles=True)
     parts = chains.withColumn("chunk", F.explode(F.sequence("first_chunk", "last_chunk")))
     wanted = parts.groupBy("source_id").agg(F.collect_set("chunk").alias("chunks"))
     words = (texts.join(wanted, F.col("doc_id") == F.col("source_id")).select("doc_id", "text", "chunks")

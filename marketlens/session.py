@@ -26,6 +26,9 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+#: Whether the shuffle files of a query go when it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", app_name: str = "marketlens",
                   shuffle_partitions: int | None = None,
@@ -78,12 +81,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/marketlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, free_shuffles: bool = False) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and read it back.
 
     Later steps neither repeat the work nor depend on the executors that did it. The
-    files stay until the checkpoint folder is cleared.
+    files stay until the checkpoint folder is cleared. With ``free_shuffles`` the shuffle files
+    of the work go once it is written; otherwise they stay until Spark finds them unused.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    if free_shuffles:
+        spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if free_shuffles:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)

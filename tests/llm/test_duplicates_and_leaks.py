@@ -1,13 +1,17 @@
 """Near duplicates, repeated passages and benchmark leaks against plain brute force."""
 
 import random
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 
 from corpus import SCHEMA, frame, words
 from marketlens.llm.decontamination import contaminated_passages, drop_contaminated
 from marketlens.llm.near_duplicates import MINWISE, _leaves, keep_one_of_each_group, near_duplicate_groups
-from marketlens.llm.repeated_passages import chain, cut_repeated_passages, fewest_spans, repeated_passages
+from marketlens.llm.repeated_passages import (
+    _whole_parts, chain, cut_repeated_passages, fewest_spans, pack_seeds, repeated_passages, runs, unpack_seeds,
+)
 from marketlens.llm.tables import connected_components
 
 
@@ -130,6 +134,42 @@ def test_odd_documents_have_no_passages(spark):
     assert {(r.doc_id, r.source_id, r.first_word, r.end_word) for r in found} == {(3, 1, 0, 120_000)}
 
 
+def _shuffle_files(spark) -> set[Path]:
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*")}
+
+
+def test_seeds_leave_the_disk_once_chains_are_stored(spark):
+    passage = words(70, 80)
+    docs = frame(spark, {i: f"{words(71 + i, 50)} {passage}" for i in range(4)})
+    before = _shuffle_files(spark)
+    found = repeated_passages(docs)
+    assert _shuffle_files(spark) <= before
+    assert {(r.doc_id, r.source_id) for r in found.collect()} == {(1, 0), (2, 0), (3, 0)}
+
+
+def test_packed_seeds_are_small_and_come_back_whole():
+    random = np.random.default_rng(3)
+    batches, seeds = [], []
+    for low, high, most in ((10**12, 10**12 + 2000, 3000), (-2**63, 2**63 - 1, 2**31 - 1), (7, 8, 1)):
+        meet, ids, marks = random.integers(0, 2**64 - 1, 300_000, np.uint64), random.integers(low, high, 300_000), random.integers(0, most, 300_000)
+        batches.append(pack_seeds(meet, ids, marks))
+        seeds += zip((meet >> np.uint64(16)).tolist(), ids.tolist(), marks.tolist())
+    assert sum(len(b) for b in batches[0].column("seeds").to_pylist()) == 8 * 300_000
+    rows = pa.Table.from_batches(batches).sort_by("part").to_batches(max_chunksize=1000)
+    parts = [set(b.column("part").to_pylist()) for b in _whole_parts(iter(rows))]
+    assert sum(map(len, parts)) == len(set().union(*parts)) == 2**16
+    back = [zip(*(c.tolist() for c in unpack_seeds(b))) for b in _whole_parts(iter(rows))]
+    assert sorted(seed for part in back for seed in part) == sorted(seeds)
+    assert pack_seeds(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)).num_rows == 0
+
+
+def test_runs_do_not_depend_on_the_order_of_matches():
+    marks, sources = np.array([20, 21, 36]), np.array([120, 121, 136])  # a short and a long seed at one place
+    results = [[part.tolist() for part in runs(marks[order], sources[order])] for order in ([0, 1, 2], [1, 0, 2], [2, 1, 0])]
+    assert results[0] == results[1] == results[2]
+
+
 def test_fewest_spans_cover_all_words():
     pick = random.Random(7)
     for _ in range(200):
